@@ -172,10 +172,11 @@ def basic_vocabulary(tables: Sequence[DataFrame]) -> StringIndexerModel:
 def basic_pair_vectors(master: DataFrame, vocabulary: StringIndexerModel,
                        keep: Sequence[str] = ("itemID_1", "itemID_2"),
                        label: str | None = "isDuplicate") -> DataFrame:
-    """``keep..., label, features``: the 8 category codes in slot order."""
+    """``keep..., label, features``: the 8 category codes in slot order; ``label`` is
+    the ``label`` column as it is (the forest codes it by frequency)."""
     cast = master.withColumns({c: F.col(c).cast("string") for c in CATEGORICAL})
     coded = vocabulary.transform(cast)
-    label_cols = [F.col(label).cast("double").alias("label")] if label else []
+    label_cols = [F.col(label).alias("label")] if label else []
     return coded.select(*keep, *label_cols,
                         vectorize([c + "Indexed" for c in CATEGORICAL]).alias("features"))
 
@@ -191,5 +192,5 @@ def rich_pair_vectors(master: DataFrame) -> DataFrame:
     df = df.withColumns({t: F.col(f).cast("string") for f, t in zip(FLAGS, flag_text)})
     coded = index_columns(df, CATEGORICAL + flag_text).transform(df)
     slots = [c + "Indexed" for c in CATEGORICAL + flag_text] + NUMERIC_SLOTS
-    return coded.select("itemID_1", "itemID_2", F.col("isDuplicate").cast("double").alias("label"),
+    return coded.select("itemID_1", "itemID_2", F.col("isDuplicate").alias("label"),
                         vectorize(slots).alias("features"))

@@ -46,11 +46,19 @@ class ForestRun:
     candidates: DataFrame | None = None  # numTrees, maxDepth, maxBins, metric, best
 
 
-def encode_for_forest(data: DataFrame, max_categories: int = 100,
-                      checkpoint: bool = True) -> tuple[DataFrame, StringIndexerModel, object]:
-    """Code labels and decide categorical slots over all rows; checkpoint the result."""
+def encode_for_forest(data: DataFrame, max_categories: int = 100, checkpoint: bool = True,
+                      index_on: DataFrame | None = None) -> tuple[DataFrame, StringIndexerModel, object]:
+    """Code labels and decide categorical slots over all rows; checkpoint the result.
+
+    ``index_on`` adds rows (for example the rows to be scored later) whose
+    ``features`` take part in deciding and coding the categorical slots, so
+    that scoring never meets an unseen slot value.
+    """
     lab = label_indexer(data)
-    vec = vector_indexer(data, max_categories=max_categories)
+    slots = data.select("features")
+    if index_on is not None:
+        slots = slots.unionByName(index_on.select("features"))
+    vec = vector_indexer(slots, max_categories=max_categories)
     encoded = vec.transform(lab.transform(data))
     if checkpoint:
         encoded = encoded.checkpoint(eager=True)
@@ -77,14 +85,14 @@ def _score_metric(pred: DataFrame, metric: str) -> float:
 def fit_forest(data: DataFrame, keys: Sequence[str], train_ratio: float = 0.8,
                num_trees: int = 10, max_depth: int = 5, max_bins: int = 100,
                seed: int = DEFAULT_SEED, metric: str = "precision",
-               max_categories: int = 100) -> ForestRun:
+               max_categories: int = 100, index_on: DataFrame | None = None) -> ForestRun:
     """Holdout split, label and vector coding, a seeded forest and the label decoder.
 
     ``data`` has ``label`` and a ``features`` vector plus the ``keys`` that
     identify a row for the split.  Binary metrics score the decoded hard
     prediction against the label, so ROC area equals balanced accuracy.
     """
-    encoded, lab, vec = encode_for_forest(data, max_categories)
+    encoded, lab, vec = encode_for_forest(data, max_categories, index_on=index_on)
     train, test = _split(encoded, keys, train_ratio, seed)
     est = _forest(num_trees, max_depth, max_bins, seed)
     rf = est.fit(train)
@@ -101,6 +109,13 @@ def _finish(rf, est, lab, vec, train, test, metric, candidates=None) -> ForestRu
                      test_metric=_score_metric(pred_test, metric), candidates=candidates)
 
 
+def score_rows(run: ForestRun, vectors: DataFrame) -> DataFrame:
+    """Apply a fitted forest run to unlabeled ``features`` rows: adds ``prediction``
+    (label code) and ``predictedLabel``.  Each row is scored on its own."""
+    vec, rf, decoder = run.model.stages[1], run.model.stages[2], run.model.stages[3]
+    return decoder.transform(rf.transform(vec.transform(vectors)))
+
+
 def _grid_table(spark: SparkSession, rows: list[tuple], names: list[tuple[str, object]]) -> DataFrame:
     schema = StructType([StructField(n, t, True) for n, t in names])
     return spark.createDataFrame(rows, schema)
