@@ -123,6 +123,21 @@ def job_pair_rich_cv(spark: SparkSession, master: DataFrame, output: str | None
     return run
 
 
+def fit_submit_model(master: DataFrame, scoring: DataFrame | None, train_ratio: float = 0.8,
+                     num_trees: int = 10, max_depth: int = 5, max_bins: int = 100,
+                     metric: str = "areaUnderROC", seed: int = DEFAULT_SEED):
+    """Fit the baseline forest with codes and categorical slots fitted on training
+    and scoring rows together.  Returns the run, the category vocabulary and the
+    scoring vectors (None without scoring rows)."""
+    vocab = basic_vocabulary([master] + ([scoring] if scoring is not None else []))
+    train_vec = basic_pair_vectors(master, vocab)
+    score_vec = (basic_pair_vectors(scoring, vocab, keep=("id",), label=None)
+                 if scoring is not None else None)
+    run = fit_forest(train_vec, KEYS, train_ratio, num_trees, max_depth, max_bins, seed, metric,
+                     index_on=score_vec)
+    return run, vocab, score_vec
+
+
 def job_pair_submit(spark: SparkSession, master: DataFrame, scoring: DataFrame | None = None,
                     output: str | None = None, train_ratio: float = 0.8, num_trees: int = 10,
                     max_depth: int = 5, max_bins: int = 100, metric: str = "areaUnderROC",
@@ -131,14 +146,12 @@ def job_pair_submit(spark: SparkSession, master: DataFrame, scoring: DataFrame |
 
     Category codes and categorical slots are fitted on training and scoring rows
     together, so scoring never meets an unseen value.  The submission holds
-    ``id, probability``, where probability is the predicted label.
+    ``id, probability``, where probability is the predicted label.  Without
+    ``scoring`` only the training outputs are written.
     """
-    vocab = basic_vocabulary([master] + ([scoring] if scoring is not None else []))
-    train_vec = basic_pair_vectors(master, vocab)
-    score_vec = (basic_pair_vectors(scoring, vocab, keep=("id",), label=None)
-                 if scoring is not None else None)
-    run = fit_forest(train_vec, KEYS, train_ratio, num_trees, max_depth, max_bins, seed, metric,
-                     index_on=score_vec)
+    run, _, score_vec = fit_submit_model(master, scoring, train_ratio, num_trees, max_depth,
+                                         max_bins, metric, seed)
+    print(metric_line(metric, run.test_metric))
     forest_outputs(spark, run, output)
     if score_vec is None:
         return run, None
