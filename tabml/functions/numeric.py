@@ -23,7 +23,7 @@ def safe_double(value: Column | str, default: float, is_text: bool = False) -> C
     v = _col(value)
     if not is_text:
         return F.coalesce(v.cast("double"), F.lit(float(default)))
-    parsed = F.try_cast(v, "double")
+    parsed = v.try_cast("double")
     missing = v.isNull() | (v == F.lit("null"))
     return (
         F.when(missing, F.lit(float(default)))
@@ -103,7 +103,7 @@ def vectorize(values: Sequence[Column | str], text_slots: Sequence[int] = ()) ->
     for i, v in enumerate(values):
         c = _col(v)
         if i in text_slots:
-            parsed = F.try_cast(c, "double")
+            parsed = c.try_cast("double")
             c = F.when(c.isNotNull() & parsed.isNull(),
                        F.raise_error(F.concat(F.lit("not a number: "), c))).otherwise(parsed)
         elems.append(c.cast("double"))

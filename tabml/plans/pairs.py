@@ -26,17 +26,24 @@ ITEM_TYPES = {"itemID": "bigint", "categoryID": "bigint", "locationID": "bigint"
               "price": "double", "metroID": "double", "lat": "double", "lon": "double"}
 
 
+# Marker written for null, so that a null and an empty string stay apart
+# (an empty field would read back as null for both).
+NULL_MARKER = "\\N"
+
+
 def write_pair_table(df: DataFrame, path: str, partitions: int = 128) -> None:
     """CSV with a header, at most ``partitions`` files, replacing the folder.
-    Text with line breaks and quotes reads back with ``multiLine`` and ``escape='"'``."""
+    Quotes are doubled and nulls written as ``\\N``, so text with line breaks,
+    quotes and empty strings reads back unchanged with ``read_pair_table``."""
     sink_table(df, path, fmt="csv", partitions=partitions,
-               options={"header": "true", "escape": '"'})
+               options={"header": "true", "escape": '"', "nullValue": NULL_MARKER,
+                        "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"})
 
 
 def read_pair_table(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read a table written by ``write_pair_table`` with its declared schema."""
     return (spark.read.schema(schema).option("header", True).option("multiLine", True)
-            .option("escape", '"').csv(path))
+            .option("escape", '"').option("nullValue", NULL_MARKER).csv(path))
 
 
 def job_pair_master(spark: SparkSession, pairs: DataFrame, info: DataFrame, category: DataFrame,

@@ -42,10 +42,12 @@ def sink_single_csv(df: DataFrame, path: str, sep: str = ",", mode: str = "overw
                     options: dict[str, str] | None = None) -> None:
     """Write ``df`` as one delimited file with a header row.
 
-    Quotes inside values are escaped by doubling, so text with line breaks,
-    commas and quotes reads back unchanged with ``multiLine`` and ``escape='"'``.
+    Quotes inside values are escaped by doubling and surrounding white space is
+    kept, so text with line breaks, commas and quotes reads back unchanged with
+    ``multiLine`` and ``escape='"'``.
     """
-    opts = {"header": "true", "sep": sep, "escape": '"'}
+    opts = {"header": "true", "sep": sep, "escape": '"',
+            "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
     opts.update(options or {})
     _one_partition(df, order_by).write.mode(mode).options(**opts).csv(path)
 
