@@ -89,12 +89,14 @@ def assign_records(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) ->
 
 
 def repair_csv(lines: DataFrame, max_open_lines: int = DEFAULT_MAX_OPEN_LINES,
-               chunk_lines: int = DEFAULT_CHUNK_LINES) -> RepairResult:
+               chunk_lines: int = DEFAULT_CHUNK_LINES, materialize: bool = False) -> RepairResult:
     """Reassemble multi-line records and validate them.
 
     Record text is the record's lines joined with no separator, then every
     ``""`` deleted.  The final record of a file whose quote never closes is
-    rejected as unfinished and not returned as a record.
+    rejected as unfinished and not returned as a record.  With ``materialize``
+    the judged records are checkpointed once, so the valid and rejected outputs
+    read the saved copy instead of repeating the reassembly.
     """
     tagged, file_info = assign_records(lines, chunk_lines)
     headers = file_headers(lines).select("file", field_count_kept("header").alias("ncols"))
@@ -114,39 +116,51 @@ def repair_csv(lines: DataFrame, max_open_lines: int = DEFAULT_MAX_OPEN_LINES,
 
     closed = tagged.where(F.length("line") > 0).join(unfinished.select("file", "first_line"),
                                                      ["file", "first_line"], "left_anti")
-    records = (
-        closed.groupBy("file", "first_line")
-        .agg(F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("parts"))
-        .select(
-            "file", "first_line",
-            F.replace(F.array_join(F.transform("parts", lambda p: p["line"]), ""),
-                      F.lit('""'), F.lit("")).alias("record"),
-        )
-        .where((F.col("first_line") != 1) & (F.length("record") > 0))
-    )
+    too_long = too_long.join(unfinished.select("file", "first_line"), ["file", "first_line"], "left_anti")
+    # Every closed record, for callers that want the repaired text of all of them.
+    records = _assemble(closed)
+    # Validation never assembles records already rejected as open too long, so
+    # no group here holds a field open across maxOpenLines lines or more.
+    short = _assemble(closed.join(too_long.select("file", "first_line"), ["file", "first_line"], "left_anti"))
 
     fields = split_outside_quotes("record")
     bad_quote = F.exists(
         fields, lambda f: (F.instr(f, '"') > 0) & ~f.rlike('^"[^"]*"$')
     )
     n = F.size(fields)
-    checked = records.join(F.broadcast(headers), "file").join(
-        too_long.select("file", "first_line", F.lit(True).alias("long")), ["file", "first_line"], "left"
-    )
     reason = (
-        F.when(F.col("long"), F.lit("open_too_long"))
-        .when(bad_quote, F.lit("quote_in_field"))
+        F.when(bad_quote, F.lit("quote_in_field"))
         .when(n > F.col("ncols"), F.lit("too_many_fields"))
         .when(n < F.col("ncols"), F.lit("too_few_fields"))
     )
-    judged = checked.select("file", "first_line", "record", reason.alias("reason"))
-    rejected = unfinished.unionByName(
+    judged = short.join(F.broadcast(headers), "file").select(
+        "file", "first_line", "record", reason.alias("reason"))
+    if materialize:
+        judged = judged.checkpoint(eager=True)
+        unfinished = unfinished.checkpoint(eager=True)
+        too_long = too_long.checkpoint(eager=True)
+    rejected = unfinished.unionByName(too_long).unionByName(
         judged.where(F.col("reason").isNotNull()).select("file", "first_line", "reason")
     )
     valid = judged.where(F.col("reason").isNull()).select("file", "first_line", "record")
     return RepairResult(records=records, rejected=rejected, valid=valid)
 
 
+def _assemble(lines: DataFrame) -> DataFrame:
+    """``file, first_line, record``: each record's lines in order, joined with no
+    separator, every ``""`` deleted; the header record and empty records dropped."""
+    return (
+        lines.groupBy("file", "first_line")
+        .agg(F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("parts"))
+        .select(
+            "file", "first_line",
+            F.replace(F.array_join(F.transform("parts", lambda p: p["line"]), ""),
+                      F.lit('""'), F.lit("")).alias("record"),
+        )
+        .where((F.col("first_line") != 1) & (F.length("record") > 0))
+    )
+
+
 def parse_records(records: DataFrame, names: list[str], types: dict[str, str]) -> DataFrame:
     """Read repaired records as CSV rows: fields split at commas outside quotes,
     outer quotes removed, an empty field null, then cast to ``types``."""

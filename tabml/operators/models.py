@@ -48,20 +48,22 @@ class ForestRun:
 
 def encode_for_forest(data: DataFrame, max_categories: int = 100, checkpoint: bool = True,
                       index_on: DataFrame | None = None) -> tuple[DataFrame, StringIndexerModel, object]:
-    """Code labels and decide categorical slots over all rows; checkpoint the result.
+    """Code labels and decide categorical slots over all rows.
 
+    ``data`` is checkpointed first, so the encoder fits, the split and every
+    forest pass read the saved copy instead of recomputing its plan.
     ``index_on`` adds rows (for example the rows to be scored later) whose
     ``features`` take part in deciding and coding the categorical slots, so
     that scoring never meets an unseen slot value.
     """
+    if checkpoint:
+        data = data.checkpoint(eager=True)
     lab = label_indexer(data)
     slots = data.select("features")
     if index_on is not None:
         slots = slots.unionByName(index_on.select("features"))
     vec = vector_indexer(slots, max_categories=max_categories)
     encoded = vec.transform(lab.transform(data))
-    if checkpoint:
-        encoded = encoded.checkpoint(eager=True)
     return encoded, lab, vec
 
 

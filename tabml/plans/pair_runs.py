@@ -171,7 +171,8 @@ def area_under_pr(spark: SparkSession, d: str) -> DataFrame:
 
 
 def forest_binary(spark: SparkSession, d: str) -> DataFrame:
-    run = fit_forest(rich_pair_vectors(_master(spark, d)), jobs.KEYS, 0.8, 10, 5, 100,
+    rich = rich_pair_vectors(jobs.narrow(_master(spark, d), jobs.RICH_INPUTS))
+    run = fit_forest(rich, jobs.KEYS, 0.8, 10, 5, 100,
                      DEFAULT_SEED, "areaUnderROC")
     return run.test.select("itemID_1", "itemID_2", F.col("label").cast("double").alias("label"),
                            "prediction", "predictedLabel")

@@ -14,7 +14,7 @@ from tabml.operators.models import (
     fit_forest,
     score_rows,
 )
-from tabml.operators.pairs import ITEM_COLUMNS, pair_master
+from tabml.operators.pairs import CATEGORICAL, ITEM_COLUMNS, pair_master
 from tabml.operators.reports import forest_description, metric_line, parameter_lines
 from tabml.plans.cleaning import job_clean_item_csv
 from tabml.plans.common import out_path
@@ -91,7 +91,18 @@ def forest_outputs(spark: SparkSession, run: ForestRun, output: str | None) -> N
     sink_single_csv(run.test.select("predictedLabel", "label"), out_path(output, "TestPredictions"))
 
 
+def narrow(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Checkpoint only ``columns`` of a pair table: the encoder fits and the
+    vectors then read the saved narrow copy instead of redoing the joins."""
+    return df.select(*columns).checkpoint(eager=True)
+
+
+LABELED_CATEGORICAL = [*KEYS, "isDuplicate", *CATEGORICAL]
+RICH_INPUTS = [*LABELED_CATEGORICAL, "price_1", "lat_1", "lon_1", "price_2", "lat_2", "lon_2"]
+
+
 def _basic(master: DataFrame) -> DataFrame:
+    master = narrow(master, LABELED_CATEGORICAL)
     return basic_pair_vectors(master, basic_vocabulary([master]))
 
 
@@ -123,7 +134,7 @@ def job_pair_rich_cv(spark: SparkSession, master: DataFrame, output: str | None
                      max_bins_opts=(100,), num_folds: int = 5, metric: str = "areaUnderROC",
                      seed: int = DEFAULT_SEED) -> ForestRun:
     """A classifier on 22 features (codes, match flags, prices, coordinates), tuned by k folds."""
-    run = cross_validate_forest(rich_pair_vectors(master), KEYS, train_ratio, num_trees_opts,
+    run = cross_validate_forest(rich_pair_vectors(narrow(master, RICH_INPUTS)), KEYS, train_ratio, num_trees_opts,
                                 max_depth_opts, max_bins_opts, num_folds, seed, metric)
     print(metric_line(metric, run.test_metric))
     forest_outputs(spark, run, output)
@@ -136,6 +147,8 @@ def fit_submit_model(master: DataFrame, scoring: DataFrame | None, train_ratio:
     """Fit the baseline forest with codes and categorical slots fitted on training
     and scoring rows together.  Returns the run, the category vocabulary and the
     scoring vectors (None without scoring rows)."""
+    master = narrow(master, LABELED_CATEGORICAL)
+    scoring = narrow(scoring, ["id", *CATEGORICAL]) if scoring is not None else None
     vocab = basic_vocabulary([master] + ([scoring] if scoring is not None else []))
     train_vec = basic_pair_vectors(master, vocab)
     score_vec = (basic_pair_vectors(scoring, vocab, keep=("id",), label=None)
