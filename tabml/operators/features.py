@@ -23,7 +23,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, IntegerType, StringType, StructField, StructType
 
 from tabml.functions.numeric import vectorize
-from tabml.operators.pairs import CATEGORICAL, FLAGS, NUMERIC_SLOTS, rich_numeric_columns
+from tabml.operators.pairs import (
+    CATEGORICAL,
+    FLAGS,
+    NUMERIC_SLOTS,
+    pair_match_flags,
+    rich_numeric_columns,
+)
 
 # Incident feature slots of the prepared table, in order.  All are nominal
 # except the two coordinates.
@@ -184,8 +190,6 @@ def basic_pair_vectors(master: DataFrame, vocabulary: StringIndexerModel,
 def rich_pair_vectors(master: DataFrame) -> DataFrame:
     """``itemID_1, itemID_2, label, features``: 8 category codes, 4 flag codes and
     10 numeric slots; codes fitted on ``master`` itself."""
-    from tabml.operators.pairs import pair_match_flags
-
     df = rich_numeric_columns(pair_match_flags(master))
     flag_text = [f + "Text" for f in FLAGS]
     df = df.withColumns({c: F.col(c).cast("string") for c in CATEGORICAL})

@@ -17,12 +17,12 @@ from tabml.operators.features import (
     basic_pair_vectors,
     basic_vocabulary,
     rich_pair_vectors,
+    vocabulary_table,
 )
 from tabml.operators.metrics import area_under_pr as area_pr
 from tabml.operators.metrics import area_under_roc as area_roc
 from tabml.operators.models import DEFAULT_SEED, fit_forest
 from tabml.operators.profile import category_histogram, label_balance, match_shares
-from tabml.operators.reports import forest_description as tree_lines
 from tabml.operators.reports import parameter_table
 from tabml.plans import pairs as jobs
 from tabml.plans.common import out_path
@@ -138,24 +138,23 @@ def pair_rich_features(spark: SparkSession, d: str) -> DataFrame:
                       vector_to_array("features").alias("features"))
 
 
-def _first_side(master: DataFrame) -> object:
+def _first_side():
+    """The four side-one attributes as an unscaled, unindexed vector."""
     return vectorize_expr(["categoryID_1", "locationID_1", "regionID_1", "parentCategoryID_1"])
 
 
 def assemble_labeled(spark: SparkSession, d: str) -> DataFrame:
     master = _master(spark, d)
     return master.select(F.col("isDuplicate").alias("label"),
-                         vector_to_array(_first_side(master)).alias("features"))
+                         vector_to_array(_first_side()).alias("features"))
 
 
 def assemble_unlabeled(spark: SparkSession, d: str) -> DataFrame:
     scoring = _scoring(spark, d)
-    return scoring.select("id", vector_to_array(_first_side(scoring)).alias("features"))
+    return scoring.select("id", vector_to_array(_first_side()).alias("features"))
 
 
 def index_shared_vocabulary(spark: SparkSession, d: str) -> DataFrame:
-    from tabml.operators.features import vocabulary_table
-
     model = basic_vocabulary([_master(spark, d), _scoring(spark, d)])
     return vocabulary_table(spark, model, P.CATEGORICAL).where(F.col("value").isNotNull())
 

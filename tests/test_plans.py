@@ -11,7 +11,7 @@ def plan(df) -> str:
 
 
 def test_lookups_are_broadcast(spark, sf001):
-    text = plan(pair_runs.job_pair_master(spark, sf001) if False else pair_runs.pair_match_flags(spark, sf001))
+    text = plan(pair_runs.pair_match_flags(spark, sf001))
     assert "BroadcastHashJoin" in text or "BroadcastExchange" in text
 
 
@@ -30,9 +30,9 @@ def test_no_python_udfs(spark, sf001):
 
 
 def test_pushdown_and_pruning(spark, sf001):
-    df = pair_runs.pair_match_flags(spark, sf001)
-    text = df._jdf.queryExecution().executedPlan().toString()
-    # descriptions and titles are never read for the flags
-    assert "description" not in text.split("ReadSchema")[1] if "ReadSchema" in text else True
-    scan = [line for line in text.splitlines() if "ad_items" in line and "ReadSchema" in line]
-    assert all("description" not in line for line in scan)
+    text = plan(pair_runs.pair_match_flags(spark, sf001))
+    # the item scan reads only the columns the flags need, never the long texts
+    scans = [line for line in text.splitlines() if "ad_items" in line and "ReadSchema" in line]
+    assert scans
+    assert all("description" not in line and "title" not in line for line in scans)
+    assert all("IsNotNull(itemID)" in line for line in scans)
