@@ -118,6 +118,16 @@ def score_rows(run: ForestRun, vectors: DataFrame) -> DataFrame:
     return decoder.transform(rf.transform(vec.transform(vectors)))
 
 
+def forest_grid(num_trees_opts: Sequence[int], max_depth_opts: Sequence[int],
+                max_bins_opts: Sequence[int], seed: int = DEFAULT_SEED):
+    """The cartesian grid numTrees x maxDepth x maxBins (numTrees varies slowest),
+    as the estimator and its list of parameter maps."""
+    est = _forest(num_trees_opts[0], max_depth_opts[0], max_bins_opts[0], seed)
+    grid = (ParamGridBuilder().addGrid(est.numTrees, list(num_trees_opts))
+            .addGrid(est.maxDepth, list(max_depth_opts)).addGrid(est.maxBins, list(max_bins_opts)).build())
+    return est, grid
+
+
 def _grid_table(spark: SparkSession, rows: list[tuple], names: list[tuple[str, object]]) -> DataFrame:
     schema = StructType([StructField(n, t, True) for n, t in names])
     return spark.createDataFrame(rows, schema)
@@ -134,9 +144,7 @@ def cross_validate_forest(data: DataFrame, keys: Sequence[str], train_ratio: flo
     encoded, lab, vec = encode_for_forest(data, max_categories)
     train, test = _split(encoded, keys, train_ratio, seed)
     train = train.withColumn("fold", fold_column(keys, num_folds, seed))
-    est = _forest(num_trees_opts[0], max_depth_opts[0], max_bins_opts[0], seed)
-    grid = (ParamGridBuilder().addGrid(est.numTrees, list(num_trees_opts))
-            .addGrid(est.maxDepth, list(max_depth_opts)).addGrid(est.maxBins, list(max_bins_opts)).build())
+    est, grid = forest_grid(num_trees_opts, max_depth_opts, max_bins_opts, seed)
     if metric in BINARY_METRICS:
         ev = binary_evaluator(metric, "indexedLabel", "prediction")
     else:

@@ -213,3 +213,13 @@ def multiclass_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     guess_coder = lab.copy().setInputCol("guess").setOutputCol("guessIndex")
     coded = guess_coder.transform(coded)
     return multiclass_metric_rows(coded, "indexedLabel", "guessIndex")
+
+
+def incident_yearly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reports per year (of the rolled-over report date) and category, with the
+    category's share of that year: shows how the label mix moves over time."""
+    df = records._labeled(_lines(spark, data_dir), records.INCIDENT_LABEL, ("Dates",))
+    dates = F.element_at(F.split("row", ",", -1), F.col("pos_Dates") + 1)
+    year = records.report_year(dates)
+    counts = df.groupBy(year.alias("year"), "label").agg(F.count(F.lit(1)).alias("reports"))
+    return counts.withColumn("share", F.col("reports") / F.sum("reports").over(Window.partitionBy("year")))

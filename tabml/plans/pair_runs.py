@@ -21,7 +21,8 @@ from tabml.operators.features import (
 )
 from tabml.operators.metrics import area_under_pr as area_pr
 from tabml.operators.metrics import area_under_roc as area_roc
-from tabml.operators.models import DEFAULT_SEED, fit_forest
+from tabml.operators.features import vector_indexer
+from tabml.operators.models import DEFAULT_SEED, fit_forest, forest_grid
 from tabml.operators.profile import category_histogram, label_balance, match_shares
 from tabml.operators.reports import parameter_table
 from tabml.plans import pairs as jobs
@@ -259,3 +260,30 @@ def job_clean_item_csv(spark: SparkSession, d: str) -> DataFrame:
 
     out = fresh_folder(spark, "clean-item-csv")
     return clean(spark, _t(spark, d, "ad_item_lines"), output=out).valid
+
+
+def parameter_grid(spark: SparkSession, d: str) -> DataFrame:
+    """Candidates of a forest grid for the basic pair model, each checked against
+    the data: a forest needs maxBins at least the number of values of its widest
+    categorical slot, so candidates with fewer bins cannot be trained."""
+    master = jobs.narrow(_master(spark, d), jobs.LABELED_CATEGORICAL)
+    vectors = basic_pair_vectors(master, basic_vocabulary([master]))
+    widest = max([len(m) for m in vector_indexer(vectors, max_categories=100).categoryMaps.values()] or [0])
+    est, grid = forest_grid((10, 20), (5, 8), (32, 100))
+    rows = [(int(pm[est.numTrees]), int(pm[est.maxDepth]), int(pm[est.maxBins]), int(widest),
+             int(pm[est.maxBins]) >= widest) for pm in grid]
+    return spark.createDataFrame(rows, "numTrees int, maxDepth int, maxBins int, "
+                                       "widest_categorical int, bins_cover boolean")
+
+
+def pair_category_duplicate_rate(spark: SparkSession, d: str) -> DataFrame:
+    """Per parent category of side one: pairs, duplicates, their share, and the
+    share of pairs whose two ads share the parent category."""
+    flags = P.pair_match_flags(_master(spark, d))
+    return flags.groupBy(F.col("parentCategoryID_1").alias("parentCategoryID")).agg(
+        F.count(F.lit(1)).alias("pairs"),
+        F.sum("isDuplicate").cast("long").alias("duplicates"),
+        (F.sum("isDuplicate") / F.count(F.lit(1))).alias("duplicate_share"),
+        (F.sum(F.when(F.col("parentCategoryIDMatch"), 1).otherwise(0)) / F.count(F.lit(1)))
+        .alias("same_parent_share"),
+    )

@@ -108,3 +108,10 @@ def multiclass_submission(spark: SparkSession, d: str) -> DataFrame:
     out = fresh_folder(spark, "pixel-submission")
     _, sub = _tvs(spark, d, out)
     return sub
+
+
+def pixel_confusion(spark: SparkSession, d: str) -> DataFrame:
+    """Holdout confusion counts of the tuned perceptron: ``label, prediction, n``.
+    The diagonal over the total is the reported holdout accuracy."""
+    run, _ = _tvs(spark, d, None)
+    return run.test.groupBy("label", "prediction").agg(F.count(F.lit(1)).alias("n"))

@@ -132,3 +132,25 @@ def test_pixel_tvs_writes_reports_and_submission(spark, sf001, scratch):
     assert ids == list(range(len(ids)))
     with open(glob.glob(scratch + "/Predictions/part-*")[0]) as fh:
         assert fh.readline().strip() == "ImageId\tLabel"
+
+
+def test_confusion_counts_match_accuracy(spark, sf001):
+    from tabml.plans import pixel_runs
+
+    rows = pixel_runs.pixel_confusion(spark, sf001).collect()
+    total = sum(r.n for r in rows)
+    run, _ = pixels.job_pixel_mlp_tvs(spark, _t(spark, sf001, "pixel_train_lines"),
+                                      hidden_layer_opts="32,64", iteration_opts="30",
+                                      block_size_opts="128")
+    assert total == run.test.count()
+    assert sum(r.n for r in rows if r.label == r.prediction) / total == pytest.approx(run.accuracy)
+
+
+def test_parameter_grid_flags_untrainable_bins(spark, sf001):
+    from tabml.plans import pair_runs
+
+    rows = pair_runs.parameter_grid(spark, sf001).collect()
+    assert len(rows) == 8
+    assert [(r.numTrees, r.maxDepth, r.maxBins) for r in rows][:2] == [(10, 5, 32), (10, 5, 100)]
+    for r in rows:
+        assert r.bins_cover == (r.maxBins >= r.widest_categorical)
