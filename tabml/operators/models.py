@@ -140,11 +140,21 @@ def cross_validate_forest(data: DataFrame, keys: Sequence[str], train_ratio: flo
                           max_categories: int = 100, parallelism: int = 2) -> ForestRun:
     """k-fold grid search on the training side, refit of the best candidate on the
     whole training side, evaluation on the holdout.  Ties go to the first
-    candidate in grid order (numTrees slowest, maxBins fastest)."""
+    candidate in grid order (numTrees slowest, maxBins fastest).  A grid of one
+    candidate is not searched, since its winner is known: only the refit runs,
+    and its candidate row has no metric."""
     encoded, lab, vec = encode_for_forest(data, max_categories)
     train, test = _split(encoded, keys, train_ratio, seed)
     train = train.withColumn("fold", fold_column(keys, num_folds, seed))
     est, grid = forest_grid(num_trees_opts, max_depth_opts, max_bins_opts, seed)
+    spark = data.sparkSession
+    schema = [("numTrees", IntegerType()), ("maxDepth", IntegerType()), ("maxBins", IntegerType()),
+              ("metric", DoubleType()), ("best", BooleanType())]
+    if len(grid) == 1:
+        chosen = est.copy(grid[0])
+        row = (int(num_trees_opts[0]), int(max_depth_opts[0]), int(max_bins_opts[0]), None, True)
+        return _finish(chosen.fit(train), chosen, lab, vec, train, test, metric,
+                       _grid_table(spark, [row], schema))
     if metric in BINARY_METRICS:
         ev = binary_evaluator(metric, "indexedLabel", "prediction")
     else:
@@ -156,10 +166,7 @@ def cross_validate_forest(data: DataFrame, keys: Sequence[str], train_ratio: flo
     best = max(range(len(metrics)), key=lambda i: (metrics[i], -i))
     rows = [(int(pm[est.numTrees]), int(pm[est.maxDepth]), int(pm[est.maxBins]), float(m), i == best)
             for i, (pm, m) in enumerate(zip(grid, metrics))]
-    spark = data.sparkSession
-    cands = _grid_table(spark, rows, [("numTrees", IntegerType()), ("maxDepth", IntegerType()),
-                                      ("maxBins", IntegerType()), ("metric", DoubleType()),
-                                      ("best", BooleanType())])
+    cands = _grid_table(spark, rows, schema)
     chosen = est.copy(grid[best])
     return _finish(cvm.bestModel, chosen, lab, vec, train.drop("fold"), test, metric, cands)
 
@@ -234,8 +241,8 @@ def _mlp_grid(hidden_opts, iter_opts, block_opts):
 
 
 def _candidate_table(spark, grid, metrics) -> DataFrame:
-    best = max(range(len(metrics)), key=lambda i: (metrics[i], -i))
-    rows = [(",".join(str(h) for h in hid), int(it), int(bs), float(m), i == best)
+    best = 0 if len(metrics) == 1 else max(range(len(metrics)), key=lambda i: (metrics[i], -i))
+    rows = [(",".join(str(h) for h in hid), int(it), int(bs), None if m is None else float(m), i == best)
             for i, ((hid, it, bs), m) in enumerate(zip(grid, metrics))]
     schema = [("hidden", StringType()), ("maxIter", IntegerType()), ("blockSize", IntegerType()),
               ("metric", DoubleType()), ("best", BooleanType())]
@@ -251,7 +258,8 @@ def tune_mlp(data: DataFrame, keys: Sequence[str], train_ratio: float = 0.8,
     With ``num_folds`` each candidate is scored by mean k-fold accuracy
     (``CrossValidator`` over keyed folds); otherwise on one keyed inner split,
     ``tv_ratio`` for fitting and the rest for validation.  Ties go to the first
-    candidate in grid order.
+    candidate in grid order.  A grid of one candidate is not searched, since its
+    winner is known: only the refit runs, and its candidate row has no metric.
     """
     data = data.checkpoint(eager=True)
     u = hash_unit(keys, seed)
@@ -260,7 +268,9 @@ def tune_mlp(data: DataFrame, keys: Sequence[str], train_ratio: float = 0.8,
     grid = _mlp_grid([list(h) for h in hidden_opts], list(iter_opts), list(block_opts))
     ests = [_mlp([n_in, *h, n_out], it, bs, seed) for h, it, bs in grid]
     spark = data.sparkSession
-    if num_folds:
+    if len(ests) == 1:
+        metrics = [None]
+    elif num_folds:
         proto = ests[0]
         maps = [{proto.layers: e.getLayers(), proto.maxIter: e.getMaxIter(),
                  proto.blockSize: e.getBlockSize()} for e in ests]

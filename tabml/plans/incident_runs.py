@@ -160,9 +160,7 @@ def job_incident_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def job_incident_forest_cv(spark: SparkSession, data_dir: str) -> DataFrame:
     out = fresh_folder(spark, "incident-forest-cv")
-    run = incidents.job_incident_forest_cv(spark, _lines(spark, data_dir), output=out,
-                                           num_trees_opts=(5, 10), max_depth_opts=(5,),
-                                           num_folds=3)
+    run = incidents.job_incident_forest_cv(spark, _lines(spark, data_dir), output=out)
     return incidents.holdout_rows(run)
 
 

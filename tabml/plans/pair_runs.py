@@ -189,14 +189,12 @@ def job_pair_forest(spark: SparkSession, d: str) -> DataFrame:
 
 def job_pair_forest_cv(spark: SparkSession, d: str) -> DataFrame:
     out = fresh_folder(spark, "pair-forest-cv")
-    return _holdout(jobs.job_pair_forest_cv(spark, _master(spark, d), output=out,
-                                            num_trees_opts=(5, 10), num_folds=3))
+    return _holdout(jobs.job_pair_forest_cv(spark, _master(spark, d), output=out))
 
 
 def job_pair_rich_cv(spark: SparkSession, d: str) -> DataFrame:
     out = fresh_folder(spark, "pair-rich-cv")
-    return _holdout(jobs.job_pair_rich_cv(spark, _master(spark, d), output=out,
-                                          num_trees_opts=(5, 10), num_folds=3))
+    return _holdout(jobs.job_pair_rich_cv(spark, _master(spark, d), output=out))
 
 
 def _submit(spark: SparkSession, d: str, output: str | None):

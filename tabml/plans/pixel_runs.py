@@ -60,9 +60,7 @@ def job_pixel_mlp(spark: SparkSession, d: str) -> DataFrame:
 
 
 def _tvs(spark: SparkSession, d: str, output: str | None):
-    return pixels.job_pixel_mlp_tvs(spark, _train(spark, d), predict=_test(spark, d), output=output,
-                                    hidden_layer_opts="32,64", iteration_opts="30",
-                                    block_size_opts="128")
+    return pixels.job_pixel_mlp_tvs(spark, _train(spark, d), predict=_test(spark, d), output=output)
 
 
 def job_pixel_mlp_tvs(spark: SparkSession, d: str) -> DataFrame:
@@ -72,9 +70,7 @@ def job_pixel_mlp_tvs(spark: SparkSession, d: str) -> DataFrame:
 
 def job_pixel_mlp_cv(spark: SparkSession, d: str) -> DataFrame:
     run, _ = pixels.job_pixel_mlp_cv(spark, _train(spark, d), predict=_test(spark, d),
-                                     output=fresh_folder(spark, "pixel-mlp-cv"), num_folds=3,
-                                     hidden_layer_opts="32,64", iteration_opts="30",
-                                     block_size_opts="128")
+                                     output=fresh_folder(spark, "pixel-mlp-cv"))
     return run.test.select("file", "line_no", "label", "prediction")
 
 

@@ -139,9 +139,7 @@ def test_confusion_counts_match_accuracy(spark, sf001):
 
     rows = pixel_runs.pixel_confusion(spark, sf001).collect()
     total = sum(r.n for r in rows)
-    run, _ = pixels.job_pixel_mlp_tvs(spark, _t(spark, sf001, "pixel_train_lines"),
-                                      hidden_layer_opts="32,64", iteration_opts="30",
-                                      block_size_opts="128")
+    run, _ = pixels.job_pixel_mlp_tvs(spark, _t(spark, sf001, "pixel_train_lines"))
     assert total == run.test.count()
     assert sum(r.n for r in rows if r.label == r.prediction) / total == pytest.approx(run.accuracy)
 
