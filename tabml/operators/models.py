@@ -46,8 +46,26 @@ class ForestRun:
     candidates: DataFrame | None = None  # numTrees, maxDepth, maxBins, metric, best
 
 
+def stable_layout(data: DataFrame, keys: Sequence[str], partitions: int | None = None) -> DataFrame:
+    """Fix how rows are spread and ordered: hash-partition by ``keys`` and sort
+    within partitions by the keys, the label and a hash of the features.
+
+    Forest bootstraps and perceptron blocks follow partition and row order, which
+    after a shuffle varies from run to run; with this layout the same seed and
+    input give the same model.
+    """
+    n = partitions or int(data.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    order = [F.col(k) for k in keys]
+    if "label" in data.columns:
+        order.append(F.col("label"))
+    if "features" in data.columns:
+        order.append(F.xxhash64(vector_to_array("features")))
+    return data.repartition(n, *[F.col(k) for k in keys]).sortWithinPartitions(*order)
+
+
 def encode_for_forest(data: DataFrame, max_categories: int = 100, checkpoint: bool = True,
-                      index_on: DataFrame | None = None) -> tuple[DataFrame, StringIndexerModel, object]:
+                      index_on: DataFrame | None = None,
+                      keys: Sequence[str] = ()) -> tuple[DataFrame, StringIndexerModel, object]:
     """Code labels and decide categorical slots over all rows.
 
     ``data`` is checkpointed first, so the encoder fits, the split and every
@@ -56,6 +74,8 @@ def encode_for_forest(data: DataFrame, max_categories: int = 100, checkpoint: bo
     ``features`` take part in deciding and coding the categorical slots, so
     that scoring never meets an unseen slot value.
     """
+    if keys:
+        data = stable_layout(data, keys)
     if checkpoint:
         data = data.checkpoint(eager=True)
     lab = label_indexer(data)
@@ -67,7 +87,7 @@ def encode_for_forest(data: DataFrame, max_categories: int = 100, checkpoint: bo
     return encoded, lab, vec
 
 
-def _forest(num_trees: int, max_depth: int, max_bins: int, seed: int) -> RandomForestClassifier:
+def forest_estimator(num_trees: int, max_depth: int, max_bins: int, seed: int) -> RandomForestClassifier:
     return RandomForestClassifier(labelCol="indexedLabel", featuresCol="indexedFeatures",
                                   numTrees=num_trees, maxDepth=max_depth, maxBins=max_bins,
                                   seed=seed)
@@ -94,9 +114,9 @@ def fit_forest(data: DataFrame, keys: Sequence[str], train_ratio: float = 0.8,
     identify a row for the split.  Binary metrics score the decoded hard
     prediction against the label, so ROC area equals balanced accuracy.
     """
-    encoded, lab, vec = encode_for_forest(data, max_categories, index_on=index_on)
+    encoded, lab, vec = encode_for_forest(data, max_categories, index_on=index_on, keys=keys)
     train, test = _split(encoded, keys, train_ratio, seed)
-    est = _forest(num_trees, max_depth, max_bins, seed)
+    est = forest_estimator(num_trees, max_depth, max_bins, seed)
     rf = est.fit(train)
     return _finish(rf, est, lab, vec, train, test, metric)
 
@@ -122,7 +142,7 @@ def forest_grid(num_trees_opts: Sequence[int], max_depth_opts: Sequence[int],
                 max_bins_opts: Sequence[int], seed: int = DEFAULT_SEED):
     """The cartesian grid numTrees x maxDepth x maxBins (numTrees varies slowest),
     as the estimator and its list of parameter maps."""
-    est = _forest(num_trees_opts[0], max_depth_opts[0], max_bins_opts[0], seed)
+    est = forest_estimator(num_trees_opts[0], max_depth_opts[0], max_bins_opts[0], seed)
     grid = (ParamGridBuilder().addGrid(est.numTrees, list(num_trees_opts))
             .addGrid(est.maxDepth, list(max_depth_opts)).addGrid(est.maxBins, list(max_bins_opts)).build())
     return est, grid
@@ -143,7 +163,7 @@ def cross_validate_forest(data: DataFrame, keys: Sequence[str], train_ratio: flo
     candidate in grid order (numTrees slowest, maxBins fastest).  A grid of one
     candidate is not searched, since its winner is known: only the refit runs,
     and its candidate row has no metric."""
-    encoded, lab, vec = encode_for_forest(data, max_categories)
+    encoded, lab, vec = encode_for_forest(data, max_categories, keys=keys)
     train, test = _split(encoded, keys, train_ratio, seed)
     train = train.withColumn("fold", fold_column(keys, num_folds, seed))
     est, grid = forest_grid(num_trees_opts, max_depth_opts, max_bins_opts, seed)
@@ -227,7 +247,7 @@ def train_mlp(data: DataFrame, keys: Sequence[str], train_ratio: float = 0.7,
               hidden: Sequence[int] = (64,), max_iter: int = 100, block_size: int = 128,
               seed: int = DEFAULT_SEED) -> MlpRun:
     """Holdout split, one perceptron, holdout accuracy."""
-    data = data.checkpoint(eager=True)
+    data = stable_layout(data, keys).checkpoint(eager=True)
     u = hash_unit(keys, seed)
     train, test = data.where(u < F.lit(train_ratio)), data.where(u >= F.lit(train_ratio))
     model, layers = fit_mlp(train, hidden, max_iter, block_size, seed)
@@ -261,7 +281,7 @@ def tune_mlp(data: DataFrame, keys: Sequence[str], train_ratio: float = 0.8,
     candidate in grid order.  A grid of one candidate is not searched, since its
     winner is known: only the refit runs, and its candidate row has no metric.
     """
-    data = data.checkpoint(eager=True)
+    data = stable_layout(data, keys).checkpoint(eager=True)
     u = hash_unit(keys, seed)
     train, test = data.where(u < F.lit(train_ratio)), data.where(u >= F.lit(train_ratio))
     n_in, n_out = layer_widths(data)

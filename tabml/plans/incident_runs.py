@@ -22,7 +22,7 @@ from tabml.operators.features import (
     vector_indexer,
 )
 from tabml.operators.metrics import multiclass_metrics as multiclass_metric_rows
-from tabml.operators.models import DEFAULT_SEED, _forest, cross_validate_forest
+from tabml.operators.models import DEFAULT_SEED, cross_validate_forest, encode_for_forest, forest_estimator
 from tabml.operators.sampling import split_side
 from tabml.plans import incidents
 from tabml.session import fresh_folder
@@ -165,11 +165,8 @@ def job_incident_forest_cv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forest_multiclass(spark: SparkSession, data_dir: str) -> DataFrame:
-    prepared = _prepared(spark, data_dir)
-    lab = label_indexer(prepared)
-    vec = vector_indexer(prepared, max_categories=100)
-    encoded = vec.transform(lab.transform(prepared)).checkpoint(eager=True)
-    rf = _forest(10, 5, 100, DEFAULT_SEED).fit(encoded)
+    encoded, lab, _ = encode_for_forest(_prepared(spark, data_dir), keys=incidents.KEYS)
+    rf = forest_estimator(10, 5, 100, DEFAULT_SEED).fit(encoded)
     decoder = IndexToString(inputCol="prediction", outputCol="predictedLabel", labels=lab.labels)
     return decoder.transform(rf.transform(encoded)).select(
         "file", "line_no", "label", "prediction", "predictedLabel")

@@ -152,3 +152,14 @@ def test_parameter_grid_flags_untrainable_bins(spark, sf001):
     assert [(r.numTrees, r.maxDepth, r.maxBins) for r in rows][:2] == [(10, 5, 32), (10, 5, 100)]
     for r in rows:
         assert r.bins_cover == (r.maxBins >= r.widest_categorical)
+
+
+def test_same_seed_and_input_give_same_predictions(spark, sf001):
+    from tabml.plans import incident_runs, pair_runs
+
+    a = incident_runs.forest_multiclass(spark, sf001).collect()
+    b = incident_runs.forest_multiclass(spark, sf001).collect()
+    assert as_bag(a) == as_bag(b)
+    c = pair_runs.job_pair_submit(spark, sf001).collect()
+    d = pair_runs.job_pair_submit(spark, sf001).collect()
+    assert as_bag(c) == as_bag(d)
