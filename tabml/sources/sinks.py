@@ -31,9 +31,16 @@ def _one_partition(df: DataFrame, order_by: Sequence[str] | None) -> DataFrame:
 def sink_table(df: DataFrame, path: str, fmt: str = "parquet", partitions: int = 128,
                options: dict[str, str] | None = None, mode: str = "overwrite") -> None:
     """Write ``df`` in format ``fmt``, replacing the folder, in at most ``partitions``
-    files (0 means no limit).  The limit is met with a shuffle, not a coalesce, so
-    the stage computing ``df`` keeps its own parallelism."""
-    out = df.repartition(partitions) if partitions > 0 else df
+    files (0 means no limit).
+
+    A rebalancing shuffle lets adaptive execution size the output partitions
+    from the data (no tiny files for a small table), and the stage computing
+    ``df`` keeps its own parallelism; the coalesce after it only caps the
+    number of written files.
+    """
+    out = df.hint("rebalance")
+    if partitions > 0:
+        out = out.coalesce(partitions)
     out.write.mode(mode).format(fmt).options(**(options or {})).save(path)
 
 
