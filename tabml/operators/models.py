@@ -46,15 +46,34 @@ class ForestRun:
     candidates: DataFrame | None = None  # numTrees, maxDepth, maxBins, metric, best
 
 
-def stable_layout(data: DataFrame, keys: Sequence[str], partitions: int | None = None) -> DataFrame:
+# Rows per partition of a perceptron's training table: a 784-value dense row
+# takes about 6.3 KB, so 20,000 rows make partitions of about 125 MB.
+MLP_ROWS_PER_PARTITION = 20_000
+# Fewest rows worth a partition of their own: below this, per-task overhead
+# outweighs the extra parallelism.
+MIN_ROWS_PER_PARTITION = 500
+
+
+def stable_layout(data: DataFrame, keys: Sequence[str], partitions: int | None = None,
+                  rows_per_partition: int | None = None) -> DataFrame:
     """Fix how rows are spread and ordered: hash-partition by ``keys`` and sort
     within partitions by the keys, the label and a hash of the features.
 
     Forest bootstraps and perceptron blocks follow partition and row order, which
     after a shuffle varies from run to run; with this layout the same seed and
-    input give the same model.
+    input give the same model.  The partition count is ``partitions``; else,
+    with ``rows_per_partition``, one partition per that many rows (counted) but
+    at least one per core as long as each keeps ``MIN_ROWS_PER_PARTITION``
+    rows; else the session's shuffle partition count.
     """
-    n = partitions or int(data.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if partitions:
+        n = partitions
+    elif rows_per_partition:
+        rows = data.count()
+        cores = data.sparkSession.sparkContext.defaultParallelism
+        n = max(1, -(-rows // rows_per_partition), min(cores, rows // MIN_ROWS_PER_PARTITION))
+    else:
+        n = int(data.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     order = [F.col(k) for k in keys]
     if "label" in data.columns:
         order.append(F.col("label"))
@@ -247,7 +266,7 @@ def train_mlp(data: DataFrame, keys: Sequence[str], train_ratio: float = 0.7,
               hidden: Sequence[int] = (64,), max_iter: int = 100, block_size: int = 128,
               seed: int = DEFAULT_SEED) -> MlpRun:
     """Holdout split, one perceptron, holdout accuracy."""
-    data = stable_layout(data, keys).checkpoint(eager=True)
+    data = stable_layout(data, keys, rows_per_partition=MLP_ROWS_PER_PARTITION).checkpoint(eager=True)
     u = hash_unit(keys, seed)
     train, test = data.where(u < F.lit(train_ratio)), data.where(u >= F.lit(train_ratio))
     model, layers = fit_mlp(train, hidden, max_iter, block_size, seed)
@@ -281,7 +300,7 @@ def tune_mlp(data: DataFrame, keys: Sequence[str], train_ratio: float = 0.8,
     candidate in grid order.  A grid of one candidate is not searched, since its
     winner is known: only the refit runs, and its candidate row has no metric.
     """
-    data = stable_layout(data, keys).checkpoint(eager=True)
+    data = stable_layout(data, keys, rows_per_partition=MLP_ROWS_PER_PARTITION).checkpoint(eager=True)
     u = hash_unit(keys, seed)
     train, test = data.where(u < F.lit(train_ratio)), data.where(u >= F.lit(train_ratio))
     n_in, n_out = layer_widths(data)

@@ -7,7 +7,13 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tabml.operators.models import DEFAULT_SEED, fit_mlp, stable_layout, tune_mlp
+from tabml.operators.models import (
+    DEFAULT_SEED,
+    MLP_ROWS_PER_PARTITION,
+    fit_mlp,
+    stable_layout,
+    tune_mlp,
+)
 from tabml.operators.reports import mlp_details_table
 from tabml.operators.sampling import assign_row_ids as row_ids
 from tabml.plans import pixels
@@ -75,7 +81,8 @@ def job_pixel_mlp_cv(spark: SparkSession, d: str) -> DataFrame:
 
 
 def mlp_classifier(spark: SparkSession, d: str) -> DataFrame:
-    data = stable_layout(pixels.labeled_vectors(spark, _train(spark, d)), pixels.KEYS).checkpoint(eager=True)
+    data = stable_layout(pixels.labeled_vectors(spark, _train(spark, d)), pixels.KEYS,
+                         rows_per_partition=MLP_ROWS_PER_PARTITION).checkpoint(eager=True)
     model, _ = fit_mlp(data, [64], 100, 128, DEFAULT_SEED)
     return model.transform(data).select("file", "line_no", "label", "prediction")
 
