@@ -66,7 +66,9 @@ def _field(row: Column, pos_col: str) -> Column:
     return F.element_at(F.split(row, ",", -1), F.col(pos_col) + 1)
 
 
-def _labeled(lines: DataFrame, label: str, names: Sequence[str]) -> DataFrame:
+def labeled_lines(lines: DataFrame, label: str, names: Sequence[str]) -> DataFrame:
+    """Labeled lines with their header columns: ``row`` (masked line), ``label``,
+    ``header``, ``width`` and ``pos_<name>`` for ``label`` and each of ``names``."""
     withh = with_headers(lines, [label, *names])
     masked = withh.where(F.col("line") != F.col("header")).withColumn(
         "row", mask_quoted_delimiters("line")
@@ -78,11 +80,12 @@ def _labeled(lines: DataFrame, label: str, names: Sequence[str]) -> DataFrame:
 def label_rows(lines: DataFrame, label: str = INCIDENT_LABEL) -> DataFrame:
     """``file, line_no, label, row``: header lines dropped, quoted commas masked,
     lines of the header's width kept, labeled by the ``label`` field."""
-    return _labeled(lines, label, ()).select("file", "line_no", "label", "row")
+    return labeled_lines(lines, label, ()).select("file", "line_no", "label", "row")
 
 
-def _labeled_fields(lines: DataFrame, label: str) -> DataFrame:
-    df = _labeled(lines, label, INCIDENT_FIELDS)
+def labeled_fields(lines: DataFrame, label: str = INCIDENT_LABEL) -> DataFrame:
+    """Labeled lines with ``district, dayOfWeek, xCoord, yCoord`` and the raw ``dates`` text."""
+    df = labeled_lines(lines, label, INCIDENT_FIELDS)
     return df.select(
         "file", "line_no", "label", "row",
         _field(F.col("row"), "pos_PdDistrict").alias("district"),
@@ -98,7 +101,7 @@ def extract_fields(lines: DataFrame, label: str = INCIDENT_LABEL) -> DataFrame:
 
     Text fields are kept as written; a coordinate that is not a number fails the job.
     """
-    return _labeled_fields(lines, label).select(
+    return labeled_fields(lines, label).select(
         "file", "line_no", "district", "dayOfWeek", "xCoord", "yCoord"
     )
 
@@ -117,7 +120,7 @@ def report_year(dates: Column) -> Column:
 
 def incident_date_parts(lines: DataFrame, label: str = INCIDENT_LABEL) -> DataFrame:
     """``file, line_no, dayOfMonth, month, hr`` from the ``Dates`` field."""
-    df = _labeled(lines, label, ("Dates",)).withColumn("dates", _field(F.col("row"), "pos_Dates"))
+    df = labeled_lines(lines, label, ("Dates",)).withColumn("dates", _field(F.col("row"), "pos_Dates"))
     parts = date_parts("dates")
     return df.select("file", "line_no", *[c.alias(n) for n, c in parts.items()])
 
@@ -126,7 +129,7 @@ def incident_features(lines: DataFrame, label: str = INCIDENT_LABEL) -> DataFram
     """Raw time and place features of every labeled incident line:
     ``file, line_no, label, district, dayOfWeek, xCoord, yCoord, dayOfMonth,
     month, hr, quarter, weekend``."""
-    df = _labeled_fields(lines, label)
+    df = labeled_fields(lines, label)
     parts = date_parts("dates")
     return df.select(
         "file", "line_no", "label", "district", "dayOfWeek", "xCoord", "yCoord",

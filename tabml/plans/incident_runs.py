@@ -180,7 +180,7 @@ def forest_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incident_category_district_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    feats = records._labeled_fields(_lines(spark, data_dir), records.INCIDENT_LABEL)
+    feats = records.labeled_fields(_lines(spark, data_dir), records.INCIDENT_LABEL)
     return feats.groupBy("district", "label").agg(F.count(F.lit(1)).alias("reports"))
 
 
@@ -213,7 +213,7 @@ def multiclass_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def incident_yearly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reports per year (of the rolled-over report date) and category, with the
     category's share of that year: shows how the label mix moves over time."""
-    df = records._labeled(_lines(spark, data_dir), records.INCIDENT_LABEL, ("Dates",))
+    df = records.labeled_lines(_lines(spark, data_dir), records.INCIDENT_LABEL, ("Dates",))
     dates = F.element_at(F.split("row", ",", -1), F.col("pos_Dates") + 1)
     year = records.report_year(dates)
     counts = df.groupBy(year.alias("year"), "label").agg(F.count(F.lit(1)).alias("reports"))

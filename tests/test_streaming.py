@@ -22,6 +22,6 @@ def test_incident_counts_restart(spark, sf001, scratch):
     assert first.count() > 0
     parts.where("part >= 2").drop("part").repartition(3).write.mode("append").parquet(source)
     final = incident_counts(spark, source, header, ck, out)
-    batch = (records._labeled_fields(lines, "Category")
+    batch = (records.labeled_fields(lines, "Category")
              .groupBy("district", "label").agg(F.count(F.lit(1)).alias("reports")))
     assert as_bag(final.collect()) == as_bag(batch.collect())
