@@ -163,3 +163,24 @@ def test_same_seed_and_input_give_same_predictions(spark, sf001):
     c = pair_runs.job_pair_submit(spark, sf001).collect()
     d = pair_runs.job_pair_submit(spark, sf001).collect()
     assert as_bag(c) == as_bag(d)
+
+
+def _accuracy_and_majority(rows, label="label", pred="predictedLabel"):
+    acc = sum(r[label] == r[pred] for r in rows) / len(rows)
+    labels = [r[label] for r in rows]
+    top = max(labels.count(v) for v in set(labels)) / len(rows)
+    return acc, top
+
+
+def test_training_fits_beat_majority_and_repeat(spark, sf001):
+    from tabml.plans import incident_runs, pixel_runs
+
+    rows = incident_runs.forest_multiclass(spark, sf001).collect()
+    acc, top = _accuracy_and_majority(rows)
+    assert acc > top
+    assert all(r.predictedLabel is not None for r in rows)
+    a = pixel_runs.mlp_classifier(spark, sf001).collect()
+    acc, top = _accuracy_and_majority(a, pred="prediction")
+    assert acc > top
+    b = pixel_runs.mlp_classifier(spark, sf001).collect()
+    assert as_bag(a) == as_bag(b)
