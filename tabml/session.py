@@ -25,6 +25,13 @@ RECOMMENDED_CONF = {
 }
 
 
+# Settings that must be given when the session starts: checkpoint files of
+# training tables are removed once nothing refers to them any more.
+STARTUP_CONF = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+
+
 def apply_recommended_conf(spark: SparkSession) -> None:
     """Set the runtime SQL options in ``RECOMMENDED_CONF`` on ``spark``."""
     for key, value in RECOMMENDED_CONF.items():
