@@ -24,6 +24,7 @@ def run(spark, files, **kw):
     return records, rejected, valid
 
 
+# A made-up export for the test, deliberately broken in the ways real exports are.
 CASES = [
     HEADER,
     '1,"a',             # 2: record spans two lines; words fuse
@@ -54,6 +55,7 @@ def test_repair_cases(spark, chunk):
 
 @pytest.mark.parametrize("chunk", [1 << 18, 2])
 def test_unfinished_and_open_too_long(spark, chunk):
+    # made-up exports: one ends inside a quote, one holds a field open for three lines
     files = {
         "g": [HEADER, '9,"open', "more"],
         "h": [HEADER, '10,"a', "b", "c", 'd",x', "11,ok,y"],

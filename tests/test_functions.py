@@ -76,6 +76,7 @@ def test_split_outside_quotes_matches_csv_module(spark, records):
 
 
 def test_date_parts_roll_over_and_buckets(spark):
+    # made-up report dates, two of them impossible calendar days
     df = spark.createDataFrame([("2015-05-13 23:53:00",), ("2015-01-03 02:59:59",),
                                 ("2014-04-31 10:00:00",), ("2016-02-30 21:00:00",)], "d string")
     parts = date_parts("d")

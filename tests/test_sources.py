@@ -26,6 +26,7 @@ from tests.helpers import as_bag
 
 def test_line_numbers_across_splits(spark, scratch):
     expected = {}
+    # made-up text files for the test: numbered lines, some with quotes, one blank
     for name, n in (("a.txt", 3000), ("b.txt", 5)):
         lines = [f"{name} line {i}" + ("" if i % 7 else " ,\"x\"") for i in range(1, n + 1)]
         lines[10 % n] = ""  # a blank line keeps its number
@@ -69,7 +70,7 @@ def test_sink_table_bounded_files_and_overwrite(spark, sf001, scratch):
 
 
 def test_single_csv_keeps_text_with_breaks_and_quotes(spark, scratch):
-    rows = [(1, 'say "hi",\nthen go', None), (2, "", "x")]
+    rows = [(1, 'say "hi",\nthen go', None), (2, "", "x")]  # made-up text with a quote and a break
     df = spark.createDataFrame(rows, "id long, text string, tag string")
     path = scratch + "/s"
     sink_single_csv(df, path, order_by=["id"], options={"nullValue": "\\N"})
