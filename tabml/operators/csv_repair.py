@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabml.functions.text import count_char, field_count_kept, split_outside_quotes
+from tabml.sources.sinks import cut_lineage
 from tabml.sources.text import file_headers
 
 DEFAULT_CHUNK_LINES = 1 << 18
@@ -38,14 +39,19 @@ class RepairResult:
     valid: DataFrame        # file, first_line, record: records not rejected
 
 
-def assign_records(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> tuple[DataFrame, DataFrame]:
+def assign_records(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES,
+                   materialize: bool = False) -> tuple[DataFrame, DataFrame]:
     """Tag each line with ``first_line`` (its record's start line) and ``field_id``
     (the line where the quoted field open at its end began).
 
-    Returns the tagged lines and a per-file table ``file, total_quotes, last_start``.
+    The tags are narrow (no text): ``file, line_no, nonempty, open_end,
+    first_line, field_id``.  With ``materialize`` they are checkpointed, so the
+    windows run once and later steps read the saved tags instead of scanning
+    the text again.  Also returns a per-file table ``file, total_quotes, last_start``.
     """
     base = lines.select(
-        "file", "line_no", "line",
+        "file", "line_no",
+        (F.length("line") > 0).alias("nonempty"),
         count_char("line", '"').alias("q"),
         # Quotes that open or close a field: escaped pairs "" do neither.
         count_char(F.replace(F.col("line"), F.lit('""'), F.lit("")), '"').alias("qn"),
@@ -67,6 +73,10 @@ def assign_records(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) ->
     upto = inner.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     tagged = tagged.withColumn("start_in_chunk", F.max(F.when(F.col("start"), F.col("line_no"))).over(upto))
     tagged = tagged.withColumn("fstart_in_chunk", F.max(F.when(F.col("fstart"), F.col("line_no"))).over(upto))
+    tagged = tagged.select("file", "chunk", "line_no", "nonempty", "open_end", "start", "fstart",
+                           "start_in_chunk", "fstart_in_chunk")
+    if materialize:
+        tagged = cut_lineage(tagged)
 
     chunk_marks = tagged.groupBy("file", "chunk").agg(
         F.max(F.when(F.col("start"), F.col("line_no"))).alias("cs"),
@@ -78,7 +88,7 @@ def assign_records(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) ->
         F.max("cf").over(prior).alias("carry_fstart"),
     )
     out = tagged.join(F.broadcast(carry), ["file", "chunk"]).select(
-        "file", "line_no", "line", "q", "open_end",
+        "file", "line_no", "nonempty", "open_end",
         F.coalesce("start_in_chunk", "carry_start").alias("first_line"),
         F.coalesce("fstart_in_chunk", "carry_fstart").alias("field_id"),
     )
@@ -89,16 +99,19 @@ def assign_records(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) ->
 
 
 def repair_csv(lines: DataFrame, max_open_lines: int = DEFAULT_MAX_OPEN_LINES,
-               chunk_lines: int = DEFAULT_CHUNK_LINES, materialize: bool = False) -> RepairResult:
+               chunk_lines: int = DEFAULT_CHUNK_LINES, materialize: bool = False,
+               materialize_judged: bool = False) -> RepairResult:
     """Reassemble multi-line records and validate them.
 
     Record text is the record's lines joined with no separator, then every
     ``""`` deleted.  The final record of a file whose quote never closes is
     rejected as unfinished and not returned as a record.  With ``materialize``
-    the judged records are checkpointed once, so the valid and rejected outputs
-    read the saved copy instead of repeating the reassembly.
+    the narrow line tags are checkpointed once, so the text is scanned three
+    times in all (chunk quote counts, tags, assembly).  With
+    ``materialize_judged`` the judged records are checkpointed too, for callers
+    that read both the valid and the rejected records.
     """
-    tagged, file_info = assign_records(lines, chunk_lines)
+    tagged, file_info = assign_records(lines, chunk_lines, materialize)
     headers = file_headers(lines).select("file", field_count_kept("header").alias("ncols"))
 
     unfinished = file_info.where(F.col("total_quotes") % 2 == 1).select(
@@ -106,7 +119,7 @@ def repair_csv(lines: DataFrame, max_open_lines: int = DEFAULT_MAX_OPEN_LINES,
     )
     # Ends of non-empty lines inside each quoted field; an aggregate, not a collection.
     open_runs = (
-        tagged.where(F.col("open_end") & (F.length("line") > 0))
+        tagged.where(F.col("open_end") & F.col("nonempty"))
         .groupBy("file", "first_line", "field_id").agg(F.count(F.lit(1)).alias("open_lines"))
         .groupBy("file", "first_line").agg(F.max("open_lines").alias("open_lines"))
     )
@@ -114,8 +127,11 @@ def repair_csv(lines: DataFrame, max_open_lines: int = DEFAULT_MAX_OPEN_LINES,
         "file", "first_line", F.lit("open_too_long").alias("reason")
     )
 
-    closed = tagged.where(F.length("line") > 0).join(unfinished.select("file", "first_line"),
-                                                     ["file", "first_line"], "left_anti")
+    # Text enters only here: non-empty lines joined with their record tags.
+    record_of = tagged.where(F.col("nonempty")).select("file", "line_no", "first_line")
+    closed = (lines.where(F.length("line") > 0).select("file", "line_no", "line")
+              .join(record_of, ["file", "line_no"])
+              .join(unfinished.select("file", "first_line"), ["file", "first_line"], "left_anti"))
     too_long = too_long.join(unfinished.select("file", "first_line"), ["file", "first_line"], "left_anti")
     # Every closed record, for callers that want the repaired text of all of them.
     records = _assemble(closed)
@@ -135,10 +151,10 @@ def repair_csv(lines: DataFrame, max_open_lines: int = DEFAULT_MAX_OPEN_LINES,
     )
     judged = short.join(F.broadcast(headers), "file").select(
         "file", "first_line", "record", reason.alias("reason"))
-    if materialize:
-        judged = judged.checkpoint(eager=True)
-        unfinished = unfinished.checkpoint(eager=True)
-        too_long = too_long.checkpoint(eager=True)
+    if materialize_judged:
+        judged = cut_lineage(judged)
+        unfinished = cut_lineage(unfinished)
+        too_long = cut_lineage(too_long)
     rejected = unfinished.unionByName(too_long).unionByName(
         judged.where(F.col("reason").isNotNull()).select("file", "first_line", "reason")
     )

@@ -26,6 +26,7 @@ from pyspark.sql.types import BooleanType, DoubleType, IntegerType, StringType,
 from tabml.operators.features import label_indexer, vector_indexer
 from tabml.operators.metrics import BINARY_METRICS, binary_evaluator, evaluate, multiclass_evaluator
 from tabml.operators.sampling import fold_column, hash_unit
+from tabml.sources.sinks import cut_lineage
 
 DEFAULT_SEED = 13309
 
@@ -96,7 +97,7 @@ def encode_for_forest(data: DataFrame, max_categories: int = 100, checkpoint: bo
     if keys:
         data = stable_layout(data, keys)
     if checkpoint:
-        data = data.checkpoint(eager=True)
+        data = cut_lineage(data)
     lab = label_indexer(data)
     slots = data.select("features")
     if index_on is not None:
@@ -266,7 +267,7 @@ def train_mlp(data: DataFrame, keys: Sequence[str], train_ratio: float = 0.7,
               hidden: Sequence[int] = (64,), max_iter: int = 100, block_size: int = 128,
               seed: int = DEFAULT_SEED) -> MlpRun:
     """Holdout split, one perceptron, holdout accuracy."""
-    data = stable_layout(data, keys, rows_per_partition=MLP_ROWS_PER_PARTITION).checkpoint(eager=True)
+    data = cut_lineage(stable_layout(data, keys, rows_per_partition=MLP_ROWS_PER_PARTITION))
     u = hash_unit(keys, seed)
     train, test = data.where(u < F.lit(train_ratio)), data.where(u >= F.lit(train_ratio))
     model, layers = fit_mlp(train, hidden, max_iter, block_size, seed)
@@ -300,7 +301,7 @@ def tune_mlp(data: DataFrame, keys: Sequence[str], train_ratio: float = 0.8,
     candidate in grid order.  A grid of one candidate is not searched, since its
     winner is known: only the refit runs, and its candidate row has no metric.
     """
-    data = stable_layout(data, keys, rows_per_partition=MLP_ROWS_PER_PARTITION).checkpoint(eager=True)
+    data = cut_lineage(stable_layout(data, keys, rows_per_partition=MLP_ROWS_PER_PARTITION))
     u = hash_unit(keys, seed)
     train, test = data.where(u < F.lit(train_ratio)), data.where(u >= F.lit(train_ratio))
     n_in, n_out = layer_widths(data)

@@ -246,11 +246,11 @@ def holdout_predictions(spark: SparkSession, d: str) -> DataFrame:
 
 
 def repair_multiline_csv(spark: SparkSession, d: str) -> DataFrame:
-    return repair_csv(_t(spark, d, "ad_item_lines")).records
+    return repair_csv(_t(spark, d, "ad_item_lines"), materialize=True).records
 
 
 def validate_csv_records(spark: SparkSession, d: str) -> DataFrame:
-    return repair_csv(_t(spark, d, "ad_item_lines")).rejected
+    return repair_csv(_t(spark, d, "ad_item_lines"), materialize=True).rejected
 
 
 def job_clean_item_csv(spark: SparkSession, d: str) -> DataFrame:

@@ -18,7 +18,7 @@ from tabml.operators.pairs import CATEGORICAL, ITEM_COLUMNS, pair_master
 from tabml.operators.reports import forest_description, metric_line, parameter_lines
 from tabml.plans.cleaning import job_clean_item_csv
 from tabml.plans.common import out_path
-from tabml.sources.sinks import sink_single_csv, sink_table, sink_text_report
+from tabml.sources.sinks import cut_lineage, sink_single_csv, sink_table, sink_text_report
 
 KEYS = ("itemID_1", "itemID_2")
 # Column types of an item record read from a repaired CSV export.
@@ -94,7 +94,7 @@ def forest_outputs(spark: SparkSession, run: ForestRun, output: str | None) -> N
 def narrow(df: DataFrame, columns: list[str]) -> DataFrame:
     """Checkpoint only ``columns`` of a pair table: the encoder fits and the
     vectors then read the saved narrow copy instead of redoing the joins."""
-    return df.select(*columns).checkpoint(eager=True)
+    return cut_lineage(df.select(*columns))
 
 
 LABELED_CATEGORICAL = [*KEYS, "isDuplicate", *CATEGORICAL]

@@ -18,7 +18,7 @@ from tabml.operators.reports import mlp_details_table
 from tabml.operators.sampling import assign_row_ids as row_ids
 from tabml.plans import pixels
 from tabml.session import fresh_folder
-from tabml.sources.sinks import sink_parquet
+from tabml.sources.sinks import cut_lineage, sink_parquet
 from tabml.sources.tables import read_table
 from tabml.sources.vectors import filter_field_count as width_filter
 
@@ -81,8 +81,8 @@ def job_pixel_mlp_cv(spark: SparkSession, d: str) -> DataFrame:
 
 
 def mlp_classifier(spark: SparkSession, d: str) -> DataFrame:
-    data = stable_layout(pixels.labeled_vectors(spark, _train(spark, d)), pixels.KEYS,
-                         rows_per_partition=MLP_ROWS_PER_PARTITION).checkpoint(eager=True)
+    data = cut_lineage(stable_layout(pixels.labeled_vectors(spark, _train(spark, d)), pixels.KEYS,
+                                     rows_per_partition=MLP_ROWS_PER_PARTITION))
     model, _ = fit_mlp(data, [64], 100, 128, DEFAULT_SEED)
     return model.transform(data).select("file", "line_no", "label", "prediction")
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 import time
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -92,6 +93,20 @@ def report_lines_frame(lines: DataFrame, order_col: str, text_col: str, path: st
     return True
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` into the session's checkpoint folder and continue from it.
+
+    The rows are cached while the checkpoint is written, so the plan runs once
+    (a reliable checkpoint alone computes it twice: once to count, once to
+    write).  Partitioning and row order are kept exactly, and the cache is
+    released once the files are written.
+    """
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    saved = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return saved
+
+
 def checkpoint_table(df: DataFrame, out_path: str, fmt: str = "parquet") -> DataFrame:
     """Write ``df`` to a new folder ``<out_path>/dfCp<millis>`` and continue from the copy.
 

@@ -3,6 +3,8 @@ that cross chunk borders."""
 
 from __future__ import annotations
 
+import glob
+
 import pytest
 
 from tabml.operators.csv_repair import repair_csv
@@ -77,8 +79,12 @@ def test_strict_stops_at_first_rejected(spark):
 
 def test_clean_job_writes_header_then_valid_records(spark, scratch):
     job_clean_item_csv(spark, lines_df(spark, {"dir/f.csv": CASES}), output=scratch)
-    text = spark.read.text(f"{scratch}/clean/source=dir_f.csv").collect()
-    assert [r.value for r in text] == [HEADER, '1,"ab, c",x', '2,"{k:v}",x', "3,,x", "4,a,"]
+    # the cleaned file is the folder's part files read in name order
+    text = []
+    for part in sorted(glob.glob(f"{scratch}/clean/source=dir_f.csv/part-*")):
+        with open(part, encoding="utf-8") as fh:
+            text.extend(fh.read().splitlines())
+    assert text == [HEADER, '1,"ab, c",x', '2,"{k:v}",x', "3,,x", "4,a,"]
     quarantine = spark.read.option("header", True).csv(f"{scratch}/quarantine").collect()
     assert len(quarantine) == 4
     # a rerun replaces the output instead of adding to it
