@@ -184,3 +184,21 @@ def test_training_fits_beat_majority_and_repeat(spark, sf001):
     assert acc > top
     b = pixel_runs.mlp_classifier(spark, sf001).collect()
     assert as_bag(a) == as_bag(b)
+
+
+def test_prepare_reads_raw_text_files_like_the_line_table(spark, sf001, scratch):
+    lines = _t(spark, sf001, "incident_lines")
+    rows = lines.orderBy("file", "line_no").collect()
+    by_file = {}
+    for r in rows:
+        by_file.setdefault(r.file, []).append(r.line)
+    for i, (name, text) in enumerate(by_file.items()):
+        with open(f"{scratch}/export-{i}.csv", "w", encoding="utf-8") as fh:
+            fh.write("\n".join(text) + "\n")
+    from_files = incidents.job_incident_prepare(spark, scratch)
+    from_table = incidents.job_incident_prepare(spark, lines)
+
+    def keyed(df):
+        return as_bag(df.select("line_no", "label", vector_to_array("features")).collect())
+
+    assert keyed(from_files) == keyed(from_table)
