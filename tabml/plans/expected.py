@@ -1,4 +1,4 @@
-"""Reference SQL for the queries whose result plain SQL can state.
+"""Expected-result SQL for the queries whose result plain SQL can state.
 
 Each ``<name>.sql`` file in this folder, beside the runner of the query of that
 name, computes in DuckDB's dialect over the input tables (registered as views
@@ -11,7 +11,7 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql() -> dict[str, str]:
+def expected_sql() -> dict[str, str]:
     """``{query name: SQL text}`` for every ``.sql`` file of this folder."""
     out = {}
     for entry in resources.files(__package__).iterdir():

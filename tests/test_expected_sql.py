@@ -1,4 +1,4 @@
-"""Every query with reference SQL returns exactly what its SQL returns in DuckDB,
+"""Every query with expected-result SQL returns exactly what its SQL returns in DuckDB,
 on the sf0.01 tables and on the small table copy with nulls and repeats."""
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ import duckdb
 import pytest
 
 from tabml.plans import incident_runs, pair_runs, pixel_runs, storage_runs
-from tabml.plans.reference import reference_sql
+from tabml.plans.expected import expected_sql
 from tests.helpers import as_bag
 
 RUNNER_MODULES = (incident_runs, pair_runs, pixel_runs, storage_runs)
@@ -19,7 +19,7 @@ RENAMED = {"sink_parquet": pixel_runs.sink_parquet_vectors}
 # Queries whose input is first laid out as files by a stand-in; tested elsewhere.
 STAND_IN = {"scan_csv_inferred", "scan_text_lines"}
 
-SQL = reference_sql()
+SQL = expected_sql()
 
 
 def runner(name: str):

@@ -38,7 +38,7 @@ def test_mask_examples(spark):
     assert out == ["a,b__OR__ c,d,e__OR__f", 'a,"b,c', "", "plain,text"]
 
 
-def _mask_reference(line: str) -> str:
+def _mask_by_regex(line: str) -> str:
     return re.sub(r'"([^"]*)"', lambda m: m.group(1).replace(",", "__OR__"), line)
 
 
@@ -46,7 +46,7 @@ def _mask_reference(line: str) -> str:
 @given(st.lists(st.text(alphabet='ab ,"', max_size=12), min_size=1, max_size=8))
 def test_mask_matches_shortest_span_regex(spark, lines):
     out = one(spark, [(x,) for x in lines], "l string", mask_quoted_delimiters("l"))
-    assert out == [_mask_reference(x) for x in lines]
+    assert out == [_mask_by_regex(x) for x in lines]
 
 
 def test_replace_tokens_is_case_sensitive(spark):
