@@ -285,3 +285,25 @@ def pair_category_duplicate_rate(spark: SparkSession, d: str) -> DataFrame:
         (F.sum(F.when(F.col("parentCategoryIDMatch"), 1).otherwise(0)) / F.count(F.lit(1)))
         .alias("same_parent_share"),
     )
+
+
+def pair_price_gap_profile(spark: SparkSession, d: str) -> DataFrame:
+    """Per isDuplicate: pairs and approximate quartiles (relative error 1/10,000)
+    of the price-log gap ``|price1Log - price2Log|`` (null logs as 0.0) and of the
+    absolute latitude and longitude differences, to see which numeric slots
+    separate duplicates.  Quantile sketches merge across partitions, so no
+    group is collected."""
+    df = P.with_coordinate_diffs(P.with_price_logs(_master(spark, d)))
+    gap = F.abs(F.coalesce(F.col("price1Log"), F.lit(0.0)) - F.coalesce(F.col("price2Log"), F.lit(0.0)))
+    probs = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
+
+    def quartiles(col, name):
+        q = F.percentile_approx(col, probs, 10000)
+        return [q[i].alias(f"{name}_{p}") for i, p in enumerate(("q1", "median", "q3"))]
+
+    return df.groupBy("isDuplicate").agg(
+        F.count(F.lit(1)).alias("pairs"),
+        *quartiles(gap, "price_gap"),
+        *quartiles(F.abs("latDiff"), "lat_gap"),
+        *quartiles(F.abs("lonDiff"), "lon_gap"),
+    )

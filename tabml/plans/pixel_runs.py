@@ -118,3 +118,20 @@ def pixel_confusion(spark: SparkSession, d: str) -> DataFrame:
     The diagonal over the total is the reported holdout accuracy."""
     run, _ = _tvs(spark, d, None)
     return run.test.groupBy("label", "prediction").agg(F.count(F.lit(1)).alias("n"))
+
+
+def pixel_class_accuracy(spark: SparkSession, d: str) -> DataFrame:
+    """Per class, holdout rows, recall and precision of the tuned perceptron:
+    ``label, n, predicted, correct, recall, precision`` (precision 0 when the
+    class is never predicted)."""
+    run, _ = _tvs(spark, d, None)
+    test = run.test.select("label", "prediction")
+    actual = test.groupBy("label").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.when(F.col("label") == F.col("prediction"), 1).otherwise(0)).cast("long").alias("correct"))
+    predicted = test.groupBy(F.col("prediction").alias("label")).agg(F.count(F.lit(1)).alias("predicted"))
+    out = actual.join(predicted, "label", "left").fillna(0, ["predicted"])
+    return out.select(
+        "label", "n", "predicted", "correct",
+        (F.col("correct") / F.col("n")).alias("recall"),
+        F.when(F.col("predicted") > 0, F.col("correct") / F.col("predicted")).otherwise(0.0).alias("precision"))

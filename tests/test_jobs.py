@@ -202,3 +202,29 @@ def test_prepare_reads_raw_text_files_like_the_line_table(spark, sf001, scratch)
         return as_bag(df.select("line_no", "label", vector_to_array("features")).collect())
 
     assert keyed(from_files) == keyed(from_table)
+
+
+def test_class_accuracy_agrees_with_confusion(spark, sf001):
+    from tabml.plans import pixel_runs
+
+    per_class = pixel_runs.pixel_class_accuracy(spark, sf001).collect()
+    confusion = pixel_runs.pixel_confusion(spark, sf001).collect()
+    for r in per_class:
+        row = [c for c in confusion if c.label == r.label]
+        assert r.n == sum(c.n for c in row)
+        assert r.correct == sum(c.n for c in row if c.prediction == c.label)
+        assert r.predicted == sum(c.n for c in confusion if c.prediction == r.label)
+        assert 0.0 <= r.recall <= 1.0 and 0.0 <= r.precision <= 1.0
+
+
+def test_price_gap_quartiles_are_ordered(spark, sf001):
+    from tabml.plans import pair_runs
+
+    rows = pair_runs.pair_price_gap_profile(spark, sf001).collect()
+    assert sorted(r.isDuplicate for r in rows) == [0, 1]
+    master_rows = pair_runs.pair_match_flags(spark, sf001).count()
+    assert sum(r.pairs for r in rows) == master_rows
+    for r in rows:
+        for name in ("price_gap", "lat_gap", "lon_gap"):
+            q = [r[f"{name}_q1"], r[f"{name}_median"], r[f"{name}_q3"]]
+            assert q == sorted(q) and q[0] >= 0.0
