@@ -14,10 +14,10 @@ from tabml.plans.expected import expected_sql
 from tests.helpers import as_bag
 
 RUNNER_MODULES = (incident_runs, pair_runs, pixel_runs, storage_runs)
-# Queries whose runner has a longer name than the query.
-RENAMED = {"sink_parquet": pixel_runs.sink_parquet_vectors}
-# Queries whose input is first laid out as files by a stand-in; tested elsewhere.
-STAND_IN = {"scan_csv_inferred", "scan_text_lines"}
+# Queries whose runner has another name than the query.
+RENAMED = {"sink_parquet": pixel_runs.sink_parquet_vectors,
+           "feature_pipeline": incident_runs.feature_chain,
+           "job_clean_csv": pair_runs.job_clean_item_csv}
 
 SQL = expected_sql()
 
@@ -46,12 +46,11 @@ def cons(data_root):
 
 def test_every_sql_has_a_runner():
     for name in SQL:
-        if name not in STAND_IN:
-            assert callable(runner(name))
+        assert callable(runner(name))
 
 
 @pytest.mark.parametrize("sub", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", sorted(n for n in SQL if n not in STAND_IN))
+@pytest.mark.parametrize("name", sorted(SQL))
 def test_query_matches_sql(spark, data_root, cons, sub, name):
     df = runner(name)(spark, f"{data_root}/{sub}")
     rel = cons[sub].sql(SQL[name])
