@@ -138,7 +138,7 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def job_incident_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return incidents.job_incident_profile(spark, _lines(spark, data_dir), show=False)
+    return incidents.job_incident_profile(spark, _lines(spark, data_dir))
 
 
 def job_incident_prepare(spark: SparkSession, data_dir: str) -> DataFrame:
