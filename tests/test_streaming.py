@@ -25,3 +25,25 @@ def test_incident_counts_restart(spark, sf001, scratch):
     batch = (records.labeled_fields(lines, "Category")
              .groupBy("district", "label").agg(F.count(F.lit(1)).alias("reports")))
     assert as_bag(final.collect()) == as_bag(batch.collect())
+
+
+def test_pair_scoring_does_not_depend_on_batches(spark, sf001, scratch):
+    from tabml.plans import pairs as jobs
+    from tabml.sources.sinks import cut_lineage
+    from tabml.streaming.pair_scoring import pair_scoring
+
+    def t(name):
+        return read_table(spark, sf001, name)
+
+    cats, locs, pairs_test = t("ad_categories"), t("ad_locations"), t("ad_pairs_test")
+    master = jobs.job_pair_master(spark, t("ad_pairs"), t("ad_items"), cats, locs)
+    items = cut_lineage(jobs.scoring_items(spark, t("ad_item_lines")))
+    scoring = jobs.pair_master(pairs_test, items, cats, locs, key_columns=["id", "itemID_1", "itemID_2"])
+    run, vocab, _ = jobs.fit_submit_model(master, scoring)
+    pairs_test.repartition(5).write.parquet(scratch + "/in")
+    one = pair_scoring(spark, scratch + "/in", items, cats, locs, run, vocab,
+                       scratch + "/ck1", scratch + "/out1", files_per_batch=1)
+    all_at_once = pair_scoring(spark, scratch + "/in", items, cats, locs, run, vocab,
+                               scratch + "/ck2", scratch + "/out2", files_per_batch=100)
+    assert as_bag(one.collect()) == as_bag(all_at_once.collect())
+    assert one.count() == scoring.count()
