@@ -112,3 +112,20 @@ def test_checkpoint_new_folder_each_time(spark, sf001, scratch):
         assert copy.schema == items.schema
         assert copy.count() == items.count()
     assert "dfCp" in a.inputFiles()[0]
+
+
+def test_parquet_vectors_one_file(spark, sf001, scratch):
+    from pyspark.ml.functions import vector_to_array
+
+    from tabml.sources import scan_labeled_vectors, sink_parquet
+
+    vectors = scan_labeled_vectors(scan_table(spark, f"{sf001}/pixel_train_lines.parquet"))
+    sink_parquet(vectors, scratch + "/p", single_file=True)
+    assert len(glob.glob(scratch + "/p/part-*.parquet")) == 1
+    back = spark.read.parquet(scratch + "/p")
+    assert back.schema == vectors.schema
+
+    def arrays(df):
+        return as_bag(df.select("file", "line_no", "label", vector_to_array("features")).collect())
+
+    assert arrays(back) == arrays(vectors)
