@@ -1,11 +1,13 @@
-"""Apply a batch function to rows of a DataFrame and attach its result as one struct column."""
+"""Run batch functions over the rows of a DataFrame: attach a result, or count keys."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructField, StructType
 
@@ -36,3 +38,25 @@ def attach(df: DataFrame, inputs: Sequence[str], into: str, result: StructType,
                 yield pa.RecordBatch.from_arrays([*[part.column(c) for c in passed], made], [*passed, into])
 
     return source.mapInArrow(run, schema)
+
+
+def document_counts(df: DataFrame, text: str, keys: int,
+                    prepare: Callable[[], Callable[[str | None], np.ndarray]]) -> np.ndarray:
+    """In how many rows of ``df`` each of the keys 0..keys-1 occurs.
+
+    ``prepare`` runs once per task and returns the function from a text to the distinct
+    keys in it.  Each task adds up its own rows first, so what is shuffled and what reaches
+    the driver is bounded by the number of keys, whatever the size of the table.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, total = prepare(), np.zeros(keys, np.int64)
+        for batch in batches:
+            for value in batch.column(0):
+                total[found(value.as_py())] += 1
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["key", "n"])
+
+    counts = np.zeros(keys, np.int64)
+    for key, n in df.select(text).mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n")).collect():
+        counts[key] = n
+    return counts

@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabml.llm import personal_data as pii
-from tabml.llm import sharding, tokens
+from tabml.llm import decontamination, sharding, tokens
+from tabml.llm import toxicity as tox
 from tabml.sources import read_table
 
 
@@ -65,3 +66,30 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(_joined(F.filter(spans, lambda s: s["kind"].isin(basic))), 256).alias("base_sha256"),
         _joined(spans).alias("spans"), of("iban"),
         F.array_max(F.transform(spans, lambda s: s["score"])).alias("top_score"))
+
+
+def benchmark_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of every document that stand inside ten consecutive words of a benchmark item."""
+    found = decontamination.benchmark_hits(read_table(spark, data_dir, "documents").select("doc_id", "text"),
+                                           read_table(spark, data_dir, "benchmark"))
+    hits = F.aggregate("benchmark_hits.ranges", F.lit(0).cast("long"), lambda n, r: n + r["end"] - r["start"])
+    items = F.col("benchmark_hits.items")
+    return found.select("doc_id", F.col("benchmark_hits.n_words").cast("long").alias("n_words"), hits.alias("n_hit"),
+                        F.size(items).cast("long").alias("n_items"),
+                        F.sha2(F.array_join(items, ","), 256).alias("items_sha256"), (hits > 0).alias("contaminated"))
+
+
+def held_out(doc_id: str = "doc_id") -> Column:
+    """Whether a document is kept from training: one in five, by a checksum of its id."""
+    return F.crc32(F.coalesce(F.col(doc_id).cast("string"), F.lit("")).cast("binary")) % 5 == 0
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document by its nearest labelled examples; a fifth of the ids is
+    kept from the examples, so that the scores can be judged on it."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    scorer = tox.fit(documents, read_table(spark, data_dir, "labels"), usable=~held_out())
+    score = F.col("toxicity.score")
+    return tox.toxicity(documents, scorer).select(
+        "doc_id", held_out().alias("held_out"), score.alias("score"), (score >= 0.5).cast("int").alias("predicted"),
+        F.col("toxicity.neighbours.id").alias("nearest_examples"), F.col("toxicity.terms").alias("terms"))
