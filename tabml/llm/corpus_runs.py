@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabml.llm import personal_data as pii
-from tabml.llm import decontamination, sharding, tokens
+from tabml.llm import decontamination, secrets, sharding, tokens
 from tabml.llm import toxicity as tox
 from tabml.sources import read_table
 
@@ -93,3 +93,16 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return tox.toxicity(documents, scorer).select(
         "doc_id", held_out().alias("held_out"), score.alias("score"), (score >= 0.5).cast("int").alias("predicted"),
         F.col("toxicity.neighbours.id").alias("nearest_examples"), F.col("toxicity.terms").alias("terms"))
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets found in every document: counts of the known formats and all spans."""
+    found = secrets.find_secrets(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+    def of(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id", of("assign"), of("access"), of("hex"),
+        F.sha2(_joined(F.filter("secrets", lambda s: s["kind"] != "random")), 256).alias("base_sha256"),
+        _joined(F.col("secrets")).alias("spans"), of("random"))

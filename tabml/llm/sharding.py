@@ -10,12 +10,13 @@ on any of them skips most files by their min/max statistics.
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from tabml.llm.columns import bind
 from tabml.sources.sinks import cut_lineage
 
 
@@ -48,11 +49,6 @@ def levels(df: DataFrame, dimensions: Sequence[str], bits: int) -> list[Column]:
     return out
 
 
-def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with ``value`` computed once."""
-    return F.element_at(F.transform(F.array(value), use), 1)
-
-
 def hilbert_index(axes: Column, dimensions: int, bits: int) -> Column:
     """Position on the Hilbert curve of a point given as an array of ``dimensions`` integers
     below 2^bits (``bits`` of 2 or more).
@@ -83,11 +79,11 @@ def hilbert_index(axes: Column, dimensions: int, bits: int) -> Column:
         flip = F.aggregate(F.array(*[F.lit(q).cast("long") for q in high_bits]), zero,
                            lambda t, q: F.when(F.get(x, F.lit(dimensions - 1)).bitwiseAND(q) != 0,
                                                t.bitwiseXOR(q - 1)).otherwise(t))
-        return _bind(flip, lambda f: F.aggregate(
+        return bind(flip, lambda f: F.aggregate(
             steps([*high_bits, 1]), zero, lambda h, s: h * 2 + F.when(
                 F.get(x, s["i"]).bitwiseXOR(f).bitwiseAND(s["q"]) != 0, 1).otherwise(0)))
 
-    return _bind(F.aggregate(steps(high_bits), axes, turn, running_xor), read)
+    return bind(F.aggregate(steps(high_bits), axes, turn, running_xor), read)
 
 
 def hilbert_shards(df: DataFrame, dimensions: Sequence[str], tie_breakers: Sequence[str],

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, DoubleType, IntegerType, LongType, StringType, StructField, StructType)
 
 from tabml.llm.batches import attach, document_counts
+from tabml.llm.columns import lowered
 from tabml.llm.words import plain_words
 from tabml.sources.sinks import cut_lineage
 
@@ -161,8 +162,7 @@ def telling_terms(examples: DataFrame, limit: int, least: int = 4, strength: flo
     rows, positive = examples.agg(F.count("label"), F.sum("label")).first()
     if not positive or positive == rows:
         return []
-    lowered = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    words = F.array_distinct(F.split(lowered, r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"))
+    words = F.array_distinct(F.split(lowered(F.col("text")), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"))
     stems = F.transform(F.filter(words, lambda w: F.length(w) > STEM), lambda w: F.concat(F.left(w, F.lit(STEM)), F.lit("*")))
     held = (examples.select("label", F.explode(F.concat(words, F.array_distinct(stems))).alias("word")).where("word != ''")
             .groupBy("word").agg(F.count("label").alias("n"), F.sum("label").alias("y")).where(F.col("n") >= least))
