@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabml.llm import personal_data as pii
-from tabml.llm import decontamination, secrets, sharding, tokens
+from tabml.llm import decontamination, quality, secrets, sharding, tokens
 from tabml.llm import toxicity as tox
 from tabml.sources import read_table
 
@@ -106,3 +106,12 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", of("assign"), of("access"), of("hex"),
         F.sha2(_joined(F.filter("secrets", lambda s: s["kind"] != "random")), 256).alias("base_sha256"),
         _joined(F.col("secrets")).alias("spans"), of("random"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality counts of every document, and whether it is kept once lines that too many
+    documents of its source share are taken out."""
+    rows = quality.document_quality(read_table(spark, data_dir, "documents").select("doc_id", "source", "text"))
+    return rows.select("doc_id", *[f"quality.{c}" for c in (
+        "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
+        "boilerplate_words")])
