@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabml.llm import personal_data as pii
-from tabml.llm import decontamination, quality, secrets, sharding, tokens
+from tabml.llm import decontamination, licenses, quality, secrets, sharding, tokens
 from tabml.llm import toxicity as tox
 from tabml.sources import read_table
 
@@ -115,3 +115,13 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("doc_id", *[f"quality.{c}" for c in (
         "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
         "boilerplate_words")])
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence names and notices in every document."""
+    found = licenses.license_scan(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return found.select(
+        "doc_id", "license.n_words", F.col("license.n_exact").alias("n_base"),
+        F.col("license.first").alias("first_word"), F.col("license.last").alias("last_word"),
+        F.array_join("license.exact_labels", ",").alias("base_labels"),
+        F.array_join("license.labels", ",").alias("labels"), "license.score")

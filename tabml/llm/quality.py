@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabml.llm.columns import bind, lowered
+from tabml.llm.columns import bind, copy_key, lowered
 from tabml.sources.sinks import cut_lineage
 
 BLANK = r"[\x20\x09-\x0D]+"
@@ -57,7 +57,7 @@ def normalized_lines(text: Column) -> Column:
 
 def boilerplate(df: DataFrame, host: Column, text: Column, max_documents: int) -> DataFrame:
     """``(host, copy, boilerplate_words)`` of the texts that hold lines found in more than
-    ``max_documents`` different texts of their host; ``copy`` is the :func:`copy_key`."""
+    ``max_documents`` different texts of their host; ``copy`` is its ``copy_key``."""
     found = df.select(host.alias("host"), copy_key(text).alias("copy"), F.posexplode(normalized_lines(text)))
     # copies of a text fall together here; one very common line is still spread over its texts
     placed = found.select("host", "copy", "pos", "col.line", "col.words").distinct()
@@ -67,11 +67,6 @@ def boilerplate(df: DataFrame, host: Column, text: Column, max_documents: int) -
             .groupBy("host", "copy").agg(F.sum("words").alias("boilerplate_words")))
 
 
-def copy_key(text: Column) -> Column:
-    """A number that equal texts share."""
-    return F.xxhash64(text, F.length(text))
-
-
 def document_quality(df: DataFrame, host: str = "source", text: str = "text", into: str = "quality",
                      max_documents: int = 100, min_left: float = 0.3, min_words: int = 50) -> DataFrame:
     """``df`` with ``into``, a struct of counts and verdicts for each row.
