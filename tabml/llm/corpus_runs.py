@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tabml.llm import personal_data as pii
 from tabml.llm import decontamination, licenses, quality, secrets, sharding, tokens
+from tabml.llm import near_duplicates as dup
 from tabml.llm import toxicity as tox
 from tabml.sources import read_table
 
@@ -125,3 +126,9 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("license.first").alias("first_word"), F.col("license.last").alias("last_word"),
         F.array_join("license.exact_labels", ",").alias("base_labels"),
         F.array_join("license.labels", ",").alias("labels"), "license.score")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents linked by a Jaccard similarity of 0.85 or more over four-word shingles."""
+    found = dup.near_duplicates(read_table(spark, data_dir, "documents").select("doc_id", "text"), size=4, percent=85)
+    return found.select("doc_id", "n_shingles", F.col("component").alias("component_id"))
