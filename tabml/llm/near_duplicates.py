@@ -188,3 +188,12 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", size
     named = owner.join(lowest, "group").select("id", "component")
     return rows.join(named, "id", "left").select(key, F.col("n").cast("long").alias("n_shingles"), F.when(
         F.col("n") > 0, F.col("component")).otherwise(F.col(key)).alias("component"))
+
+
+def one_of_each(df: DataFrame, key: str = "doc_id", text: str = "text", size: int = 5,
+                percent: int = 80) -> DataFrame:
+    """The rows of ``df`` without near duplicates: of each component the document with the smallest
+    key stays.  Rows that repeat both key and text count as copies too."""
+    found = near_duplicates(df, key, text, size, percent)
+    extra = found.where(~F.col("component").eqNullSafe(F.col(key))).select(key).distinct()
+    return df.join(extra, key, "left_anti").select(*df.columns).dropDuplicates([key, text])
