@@ -12,6 +12,16 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructField, StructType
 
 
+def _rows(column: pa.Array) -> list:
+    """The values of a column; lists of numbers go through numpy, which is much faster."""
+    kind = column.type
+    if pa.types.is_list(kind) and pa.types.is_integer(kind.value_type) and not column.values.null_count:
+        values, edges = column.values.to_numpy(), column.offsets.to_numpy()
+        lists = [values[a:b].tolist() for a, b in zip(edges, edges[1:])]
+        return [x if known else None for x, known in zip(lists, column.is_valid().to_pylist(), strict=True)]
+    return column.to_pylist()
+
+
 def attach(df: DataFrame, inputs: Sequence[str], into: str, result: StructType,
            prepare: Callable[[], Callable[..., list[dict] | pa.Array]], chunk_rows: int = 256) -> DataFrame:
     """``df`` with a struct column ``into`` computed from the columns ``inputs``.
@@ -33,7 +43,7 @@ def attach(df: DataFrame, inputs: Sequence[str], into: str, result: StructType,
         for batch in batches:
             for start in range(0, batch.num_rows, chunk_rows):
                 part = batch.slice(start, chunk_rows)
-                rows = compute(*[part.column(c).to_pylist() for c in inputs])
+                rows = compute(*[_rows(part.column(c)) for c in inputs])
                 made = rows.cast(arrow_result) if isinstance(rows, pa.Array) else pa.array(rows, arrow_result)
                 yield pa.RecordBatch.from_arrays([*[part.column(c) for c in passed], made], [*passed, into])
 
