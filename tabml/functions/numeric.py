@@ -47,39 +47,42 @@ def coordinate_diff(a: Column | str, b: Column | str, missing: float = 0.0) -> C
     return F.coalesce(_col(a), fill) - F.coalesce(_col(b), fill)
 
 
-_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+_DATE_PATTERN = r"\A\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
+
+
+def _date_or_fail(text: Column, value: Column) -> Column:
+    """``value`` where ``text`` is a ``yyyy-MM-dd HH:mm:ss`` date; other text fails the job."""
+    return F.when(text.rlike(_DATE_PATTERN), value).otherwise(
+        F.raise_error(F.concat(F.lit("not a yyyy-MM-dd HH:mm:ss date: "), F.coalesce(text, F.lit("null")))))
+
+
+def _seconds(text: Column) -> Column:
+    hour, minute, second = (F.substring(text, start, 2).cast("int") for start in (12, 15, 18))
+    return hour * 3600 + minute * 60 + second
+
+
+def calendar_day(text: Column | str) -> Column:
+    """The date of ``yyyy-MM-dd HH:mm:ss`` wall-clock text, rolled over like a calendar:
+    ``2014-04-31 10:00:00`` is 1 May 2014.  Text not in the pattern fails the job."""
+    t = _col(text)
+    year, month, day = F.substring(t, 1, 4).cast("int"), F.substring(t, 6, 2).cast("int"), F.substring(t, 9, 2).cast("int")
+    rolled = F.date_add(F.add_months(F.make_date(year, F.lit(1), F.lit(1)), month - 1),
+                        day - 1 + F.floor(_seconds(t) / 86400).cast("int"))
+    return _date_or_fail(t, rolled)
 
 
 def date_parts(text: Column | str) -> dict[str, Column]:
     """Day of month (1-31), zero-based month (0-11) and hour (0-23) of
     ``yyyy-MM-dd HH:mm:ss`` wall-clock text, as doubles.
 
-    Parsing is lenient like a calendar that rolls over: ``2014-04-31 10:00:00`` is
-    1 May 2014.  Text not in the pattern fails the job.  No time zone applies.
+    Days and months roll over as in :func:`calendar_day`.  No time zone applies.
     """
     t = _col(text)
-
-    def part(start: int, length: int) -> Column:
-        return F.substring(t, start, length).cast("int")
-
-    y, mon, d = part(1, 4), part(6, 2), part(9, 2)
-    secs = part(12, 2) * 3600 + part(15, 2) * 60 + part(18, 2)
-    day = F.date_add(
-        F.add_months(F.make_date(y, F.lit(1), F.lit(1)), mon - 1),
-        d - 1 + F.floor(secs / 86400).cast("int"),
-    )
-    hour = F.floor((secs % 86400) / 3600)
-    ok = t.rlike(_DATE_PATTERN)
-
-    def guard(c: Column) -> Column:
-        return F.when(ok, c.cast("double")).otherwise(
-            F.raise_error(F.concat(F.lit("not a yyyy-MM-dd HH:mm:ss date: "), F.coalesce(t, F.lit("null"))))
-        )
-
+    day = calendar_day(t)
     return {
-        "dayOfMonth": guard(F.dayofmonth(day)),
-        "month": guard(F.month(day) - 1),
-        "hr": guard(hour),
+        "dayOfMonth": F.dayofmonth(day).cast("double"),
+        "month": (F.month(day) - 1).cast("double"),
+        "hr": _date_or_fail(t, F.floor((_seconds(t) % 86400) / 3600).cast("double")),
     }
 
 

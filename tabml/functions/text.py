@@ -60,7 +60,7 @@ def field_count_kept(line: Column | str, sep: str = ",") -> Column:
 def field_count_trimmed(line: Column | str, sep: str = ",") -> Column:
     """Number of pieces once empty pieces at the end are discarded (a blank line has 1)."""
     sep_re = _regex_literal(sep)
-    return F.size(F.split(F.regexp_replace(_col(line), f"(?:{sep_re})+$", ""), sep_re, -1))
+    return F.size(F.split(F.regexp_replace(_col(line), f"(?:{sep_re})+\\z", ""), sep_re, -1))
 
 
 def count_char(text: Column | str, ch: str) -> Column:
@@ -72,11 +72,12 @@ def count_char(text: Column | str, ch: str) -> Column:
 def split_outside_quotes(text: Column | str, sep: str = ",") -> Column:
     """Split at separators outside quotes; each ``"`` toggles inside/outside.
 
-    Quotes are kept in the pieces.  Separators inside quoted pieces are swapped
-    for a control character before the split and restored afterwards.
+    Quotes are kept in the pieces.  Separators inside quoted pieces are written as
+    an escape sequence before the split and restored afterwards; the escape
+    character itself is escaped first, so any text comes back unchanged.
     """
-    hidden = "\u0001"
-    pieces = F.split(_col(text), '"', -1)
+    escape, hidden, literal = "\u0001", "\u0001s", "\u0001e"
+    pieces = F.split(F.replace(_col(text), F.lit(escape), F.lit(literal)), '"', -1)
     protected = F.array_join(
         F.transform(
             pieces,
@@ -86,7 +87,7 @@ def split_outside_quotes(text: Column | str, sep: str = ",") -> Column:
     )
     return F.transform(
         F.split(protected, _regex_literal(sep), -1),
-        lambda f: F.replace(f, F.lit(hidden), F.lit(sep)),
+        lambda f: F.replace(F.replace(f, F.lit(hidden), F.lit(sep)), F.lit(literal), F.lit(escape)),
     )
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabml.functions.text import count_char, field_count_kept, split_outside_quotes
-from tabml.sources.sinks import cut_lineage
+from tabml.sources.sinks import broadcast_if_small, cut_lineage
 from tabml.sources.text import file_headers
 
 DEFAULT_CHUNK_LINES = 1 << 18
@@ -59,14 +59,13 @@ def assign_records(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES,
     )
     chunk_q = base.groupBy("file", "chunk").agg(F.sum("q").alias("cq"))
     prior = Window.partitionBy("file").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per chunk of lines: small, broadcast.
     q_off = chunk_q.select("file", "chunk", F.coalesce(F.sum("cq").over(prior), F.lit(0)).alias("q_off"))
 
     inner = Window.partitionBy("file", "chunk").orderBy("line_no")
     before = F.col("q_off") + F.coalesce(
         F.sum("q").over(inner.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
     )
-    tagged = base.join(F.broadcast(q_off), ["file", "chunk"]).withColumn("before", before)
+    tagged = base.join(q_off, ["file", "chunk"]).withColumn("before", before)
     tagged = tagged.withColumn("start", F.col("before") % 2 == 0)
     tagged = tagged.withColumn("open_end", (F.col("before") + F.col("q")) % 2 == 1)
     tagged = tagged.withColumn("fstart", F.col("start") | (F.col("qn") > 0))
@@ -87,7 +86,7 @@ def assign_records(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES,
         F.max("cs").over(prior).alias("carry_start"),
         F.max("cf").over(prior).alias("carry_fstart"),
     )
-    out = tagged.join(F.broadcast(carry), ["file", "chunk"]).select(
+    out = tagged.join(carry, ["file", "chunk"]).select(
         "file", "line_no", "nonempty", "open_end",
         F.coalesce("start_in_chunk", "carry_start").alias("first_line"),
         F.coalesce("fstart_in_chunk", "carry_fstart").alias("field_id"),
@@ -128,7 +127,10 @@ def repair_csv(lines: DataFrame, max_open_lines: int = DEFAULT_MAX_OPEN_LINES,
     )
 
     # Text enters only here: non-empty lines joined with their record tags.
-    record_of = tagged.where(F.col("nonempty")).select("file", "line_no", "first_line")
+    # A line that starts a record and ends outside quotes is the whole record.
+    record_of = tagged.where(F.col("nonempty")).select(
+        "file", "line_no", "first_line",
+        ((F.col("first_line") == F.col("line_no")) & ~F.col("open_end")).alias("alone"))
     closed = (lines.where(F.length("line") > 0).select("file", "line_no", "line")
               .join(record_of, ["file", "line_no"])
               .join(unfinished.select("file", "first_line"), ["file", "first_line"], "left_anti"))
@@ -141,7 +143,7 @@ def repair_csv(lines: DataFrame, max_open_lines: int = DEFAULT_MAX_OPEN_LINES,
 
     fields = split_outside_quotes("record")
     bad_quote = F.exists(
-        fields, lambda f: (F.instr(f, '"') > 0) & ~f.rlike('^"[^"]*"$')
+        fields, lambda f: (F.instr(f, '"') > 0) & ~f.rlike(r'\A"[^"]*"\z')
     )
     n = F.size(fields)
     reason = (
@@ -149,7 +151,7 @@ def repair_csv(lines: DataFrame, max_open_lines: int = DEFAULT_MAX_OPEN_LINES,
         .when(n > F.col("ncols"), F.lit("too_many_fields"))
         .when(n < F.col("ncols"), F.lit("too_few_fields"))
     )
-    judged = short.join(F.broadcast(headers), "file").select(
+    judged = short.join(broadcast_if_small(headers), "file").select(
         "file", "first_line", "record", reason.alias("reason"))
     if materialize_judged:
         judged = cut_lineage(judged)
@@ -164,17 +166,21 @@ def repair_csv(lines: DataFrame, max_open_lines: int = DEFAULT_MAX_OPEN_LINES,
 
 def _assemble(lines: DataFrame) -> DataFrame:
     """``file, first_line, record``: each record's lines in order, joined with no
-    separator, every ``""`` deleted; the header record and empty records dropped."""
-    return (
-        lines.groupBy("file", "first_line")
+    separator, every ``""`` deleted; the header record and empty records dropped.
+
+    A line that is a whole record passes straight through; only records that span
+    lines are grouped."""
+    body = lines.where(F.col("first_line") != 1)
+    whole = body.where("alone").select("file", "first_line", F.col("line").alias("record"))
+    spanning = (
+        body.where("not alone").groupBy("file", "first_line")
         .agg(F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("parts"))
-        .select(
-            "file", "first_line",
-            F.replace(F.array_join(F.transform("parts", lambda p: p["line"]), ""),
-                      F.lit('""'), F.lit("")).alias("record"),
-        )
-        .where((F.col("first_line") != 1) & (F.length("record") > 0))
+        .select("file", "first_line",
+                F.array_join(F.transform("parts", lambda p: p["line"]), "").alias("record"))
     )
+    return (whole.unionByName(spanning)
+            .withColumn("record", F.replace("record", F.lit('""'), F.lit("")))
+            .where(F.length("record") > 0))
 
 
 def parse_records(records: DataFrame, names: list[str], types: dict[str, str]) -> DataFrame:
@@ -184,7 +190,8 @@ def parse_records(records: DataFrame, names: list[str], types: dict[str, str]) -
     cols = []
     for i, name in enumerate(names):
         raw = fields.getItem(i)
-        text = F.when(raw.rlike('^".*"$'), F.substring(raw, F.lit(2), F.length(raw) - 2)).otherwise(raw)
+        quoted = raw.startswith('"') & raw.endswith('"') & (F.length(raw) > 1)
+        text = F.when(quoted, F.substring(raw, F.lit(2), F.length(raw) - 2)).otherwise(raw)
         value = F.when(raw == "", F.lit(None)).otherwise(text)
         cols.append(value.cast(types.get(name, "string")).alias(name))
     return records.select(*cols)

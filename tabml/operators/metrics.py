@@ -8,6 +8,8 @@ threshold).  Multiclass metrics come from one distributed confusion count of
 from __future__ import annotations
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,19 +19,23 @@ BINARY_METRICS = ("areaUnderROC", "areaUnderPR")
 
 
 def _binary_input(df: DataFrame, score_col: str, label_col: str) -> DataFrame:
-    return df.select(F.col(score_col).cast("double").alias("score"),
+    """Score and label as doubles; of a probability vector, the element for label 1."""
+    score = F.col(score_col)
+    if isinstance(df.schema[score_col].dataType, VectorUDT):
+        score = vector_to_array(score)[1]
+    return df.select(score.cast("double").alias("score"),
                      F.col(label_col).cast("double").alias("label"))
 
 
 def area_under_roc(df: DataFrame, score_col: str = "score", label_col: str = "label") -> float:
-    """ROC area of a double score against a 0/1 label (ties count one half)."""
+    """ROC area of a score (a number or a probability vector) against a 0/1 label (ties count one half)."""
     ev = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label",
                                        metricName="areaUnderROC", numBins=0)
     return float(ev.evaluate(_binary_input(df, score_col, label_col)))
 
 
 def area_under_pr(df: DataFrame, score_col: str = "score", label_col: str = "label") -> float:
-    """Precision-recall area of a double score against a 0/1 label."""
+    """Precision-recall area of a score (as above) against a 0/1 label."""
     ev = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label",
                                        metricName="areaUnderPR", numBins=0)
     return float(ev.evaluate(_binary_input(df, score_col, label_col)))
@@ -59,15 +65,16 @@ def evaluate(df: DataFrame, metric: str, label_col: str, prediction_col: str) ->
 
 
 def multiclass_metrics(df: DataFrame, label_col: str = "label",
-                       prediction_col: str = "prediction") -> DataFrame:
+                       prediction_col: str = "prediction", count_col: str | None = None) -> DataFrame:
     """``metric, value`` rows: accuracy, weightedPrecision, weightedRecall, f1.
+    With ``count_col`` a row stands for that many.
 
     Per class c: precision = correct c / predicted c (0 if never predicted),
     recall = correct c / actual c, f1 = 2pr / (p + r) (0 if both are 0); the
     weights are the actual class shares.
     """
     conf = df.groupBy(F.col(label_col).alias("l"), F.col(prediction_col).alias("p")).agg(
-        F.count(F.lit(1)).alias("n"))
+        F.sum(count_col if count_col else F.lit(1)).alias("n"))
     actual = conf.groupBy(F.col("l").alias("c")).agg(F.sum("n").alias("actual"))
     predicted = conf.groupBy(F.col("p").alias("c")).agg(F.sum("n").alias("predicted"))
     correct = conf.where(F.col("l") == F.col("p")).select(F.col("l").alias("c"), F.col("n").alias("correct"))

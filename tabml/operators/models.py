@@ -16,6 +16,7 @@ from dataclasses import dataclass, field
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import MultilayerPerceptronClassifier, RandomForestClassifier
+from pyspark.ml.evaluation import Evaluator
 from pyspark.ml.feature import IndexToString, StringIndexerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, IntegerType, StringType, StructField, StructType
 
 from tabml.operators.features import label_indexer, vector_indexer
-from tabml.operators.metrics import BINARY_METRICS, binary_evaluator, evaluate, multiclass_evaluator
+from tabml.operators.metrics import BINARY_METRICS, evaluate, multiclass_evaluator
 from tabml.operators.sampling import fold_column, hash_unit
 from tabml.sources.sinks import cut_lineage
 
@@ -47,34 +48,34 @@ class ForestRun:
     candidates: DataFrame | None = None  # numTrees, maxDepth, maxBins, metric, best
 
 
-# Rows per partition of a perceptron's training table: a 784-value dense row
-# takes about 6.3 KB, so 20,000 rows make partitions of about 125 MB.
-MLP_ROWS_PER_PARTITION = 20_000
-# Fewest rows worth a partition of their own: below this, per-task overhead
-# outweighs the extra parallelism.
-MIN_ROWS_PER_PARTITION = 500
+@dataclass(frozen=True)
+class Layout:
+    """Partition sizes of a training table.  Small tables are spread over up to ``spread``
+    partitions of at least ``least_rows``; larger ones get partitions of ``most_rows``."""
 
+    least_rows: int
+    most_rows: int
+    spread: int
 
-def stable_layout(data: DataFrame, keys: Sequence[str], partitions: int | None = None,
-                  rows_per_partition: int | None = None) -> DataFrame:
+    def partitions(self, rows: int) -> int:
+        return max(1, min(-(-rows // self.least_rows), max(self.spread, -(-rows // self.most_rows))))
+
+
+FOREST_LAYOUT = Layout(least_rows=5_000, most_rows=200_000, spread=64)
+# A dense row of 784 values takes about 6.3 KB, so 20,000 rows make about 125 MB.
+MLP_LAYOUT = Layout(least_rows=500, most_rows=20_000, spread=8)
+
+
+def stable_layout(data: DataFrame, keys: Sequence[str], layout: Layout = FOREST_LAYOUT) -> DataFrame:
     """Fix how rows are spread and ordered: hash-partition by ``keys`` and sort
     within partitions by the keys, the label and a hash of the features.
 
     Forest bootstraps and perceptron blocks follow partition and row order, which
     after a shuffle varies from run to run; with this layout the same seed and
-    input give the same model.  The partition count is ``partitions``; else,
-    with ``rows_per_partition``, one partition per that many rows (counted) but
-    at least one per core as long as each keeps ``MIN_ROWS_PER_PARTITION``
-    rows; else the session's shuffle partition count.
+    input give the same model.  The partition count follows from the row count
+    alone, never from cores or session settings.
     """
-    if partitions:
-        n = partitions
-    elif rows_per_partition:
-        rows = data.count()
-        cores = data.sparkSession.sparkContext.defaultParallelism
-        n = max(1, -(-rows // rows_per_partition), min(cores, rows // MIN_ROWS_PER_PARTITION))
-    else:
-        n = int(data.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = layout.partitions(data.count())
     order = [F.col(k) for k in keys]
     if "label" in data.columns:
         order.append(F.col("label"))
@@ -124,6 +125,22 @@ def _score_metric(pred: DataFrame, metric: str) -> float:
     return evaluate(pred, metric, "indexedLabel", "prediction")
 
 
+class DecodedEvaluator(Evaluator):
+    """Scores forest predictions as the holdout is scored: binary metrics take label 1, not
+    label code 1, as positive."""
+
+    def __init__(self, metric: str, labels: Sequence[str]):
+        super().__init__()
+        self.metric, self.labels = metric, list(labels)
+
+    def _evaluate(self, dataset: DataFrame) -> float:
+        decoder = IndexToString(inputCol="prediction", outputCol="predictedLabel", labels=self.labels)
+        return _score_metric(decoder.transform(dataset), self.metric)
+
+    def isLargerBetter(self) -> bool:
+        return self.metric in BINARY_METRICS or multiclass_evaluator(self.metric).isLargerBetter()
+
+
 def fit_forest(data: DataFrame, keys: Sequence[str], train_ratio: float = 0.8,
                num_trees: int = 10, max_depth: int = 5, max_bins: int = 100,
                seed: int = DEFAULT_SEED, metric: str = "precision",
@@ -173,6 +190,11 @@ def _grid_table(spark: SparkSession, rows: list[tuple], names: list[tuple[str, o
     return spark.createDataFrame(rows, schema)
 
 
+def _first_best(metrics: Sequence[float], larger_is_better: bool = True) -> int:
+    """Index of the best metric, the first of equals."""
+    return metrics.index(max(metrics) if larger_is_better else min(metrics))
+
+
 def cross_validate_forest(data: DataFrame, keys: Sequence[str], train_ratio: float = 0.8,
                           num_trees_opts: Sequence[int] = (10,), max_depth_opts: Sequence[int] = (5,),
                           max_bins_opts: Sequence[int] = (100,), num_folds: int = 5,
@@ -180,9 +202,7 @@ def cross_validate_forest(data: DataFrame, keys: Sequence[str], train_ratio: flo
                           max_categories: int = 100, parallelism: int = 2) -> ForestRun:
     """k-fold grid search on the training side, refit of the best candidate on the
     whole training side, evaluation on the holdout.  Ties go to the first
-    candidate in grid order (numTrees slowest, maxBins fastest).  A grid of one
-    candidate is not searched, since its winner is known: only the refit runs,
-    and its candidate row has no metric."""
+    candidate in grid order (numTrees slowest, maxBins fastest)."""
     encoded, lab, vec = encode_for_forest(data, max_categories, keys=keys)
     train, test = _split(encoded, keys, train_ratio, seed)
     train = train.withColumn("fold", fold_column(keys, num_folds, seed))
@@ -190,20 +210,12 @@ def cross_validate_forest(data: DataFrame, keys: Sequence[str], train_ratio: flo
     spark = data.sparkSession
     schema = [("numTrees", IntegerType()), ("maxDepth", IntegerType()), ("maxBins", IntegerType()),
               ("metric", DoubleType()), ("best", BooleanType())]
-    if len(grid) == 1:
-        chosen = est.copy(grid[0])
-        row = (int(num_trees_opts[0]), int(max_depth_opts[0]), int(max_bins_opts[0]), None, True)
-        return _finish(chosen.fit(train), chosen, lab, vec, train, test, metric,
-                       _grid_table(spark, [row], schema))
-    if metric in BINARY_METRICS:
-        ev = binary_evaluator(metric, "indexedLabel", "prediction")
-    else:
-        ev = multiclass_evaluator(metric)
+    ev = DecodedEvaluator(metric, lab.labels)
     cv = CrossValidator(estimator=est, estimatorParamMaps=grid, evaluator=ev, numFolds=num_folds,
                         seed=seed, foldCol="fold", parallelism=parallelism)
     cvm = cv.fit(train)
     metrics = list(cvm.avgMetrics)
-    best = max(range(len(metrics)), key=lambda i: (metrics[i], -i))
+    best = _first_best(metrics, ev.isLargerBetter())
     rows = [(int(pm[est.numTrees]), int(pm[est.maxDepth]), int(pm[est.maxBins]), float(m), i == best)
             for i, (pm, m) in enumerate(zip(grid, metrics))]
     cands = _grid_table(spark, rows, schema)
@@ -267,7 +279,7 @@ def train_mlp(data: DataFrame, keys: Sequence[str], train_ratio: float = 0.7,
               hidden: Sequence[int] = (64,), max_iter: int = 100, block_size: int = 128,
               seed: int = DEFAULT_SEED) -> MlpRun:
     """Holdout split, one perceptron, holdout accuracy."""
-    data = cut_lineage(stable_layout(data, keys, rows_per_partition=MLP_ROWS_PER_PARTITION))
+    data = cut_lineage(stable_layout(data, keys, MLP_LAYOUT))
     u = hash_unit(keys, seed)
     train, test = data.where(u < F.lit(train_ratio)), data.where(u >= F.lit(train_ratio))
     model, layers = fit_mlp(train, hidden, max_iter, block_size, seed)
@@ -281,8 +293,8 @@ def _mlp_grid(hidden_opts, iter_opts, block_opts):
 
 
 def _candidate_table(spark, grid, metrics) -> DataFrame:
-    best = 0 if len(metrics) == 1 else max(range(len(metrics)), key=lambda i: (metrics[i], -i))
-    rows = [(",".join(str(h) for h in hid), int(it), int(bs), None if m is None else float(m), i == best)
+    best = _first_best(metrics)
+    rows = [(",".join(str(h) for h in hid), int(it), int(bs), float(m), i == best)
             for i, ((hid, it, bs), m) in enumerate(zip(grid, metrics))]
     schema = [("hidden", StringType()), ("maxIter", IntegerType()), ("blockSize", IntegerType()),
               ("metric", DoubleType()), ("best", BooleanType())]
@@ -292,31 +304,28 @@ def _candidate_table(spark, grid, metrics) -> DataFrame:
 def tune_mlp(data: DataFrame, keys: Sequence[str], train_ratio: float = 0.8,
              hidden_opts: Sequence[Sequence[int]] = ((128,),), iter_opts: Sequence[int] = (100,),
              block_opts: Sequence[int] = (512,), seed: int = DEFAULT_SEED,
-             num_folds: int | None = None, tv_ratio: float = 0.7) -> MlpRun:
+             num_folds: int | None = None, tv_ratio: float = 0.7, parallelism: int = 4) -> MlpRun:
     """Grid search for the perceptron, then refit of the best on the training side.
 
     With ``num_folds`` each candidate is scored by mean k-fold accuracy
     (``CrossValidator`` over keyed folds); otherwise on one keyed inner split,
     ``tv_ratio`` for fitting and the rest for validation.  Ties go to the first
-    candidate in grid order.  A grid of one candidate is not searched, since its
-    winner is known: only the refit runs, and its candidate row has no metric.
+    candidate in grid order.  ``parallelism`` folds are fitted at a time.
     """
-    data = cut_lineage(stable_layout(data, keys, rows_per_partition=MLP_ROWS_PER_PARTITION))
+    data = cut_lineage(stable_layout(data, keys, MLP_LAYOUT))
     u = hash_unit(keys, seed)
     train, test = data.where(u < F.lit(train_ratio)), data.where(u >= F.lit(train_ratio))
     n_in, n_out = layer_widths(data)
     grid = _mlp_grid([list(h) for h in hidden_opts], list(iter_opts), list(block_opts))
     ests = [_mlp([n_in, *h, n_out], it, bs, seed) for h, it, bs in grid]
     spark = data.sparkSession
-    if len(ests) == 1:
-        metrics = [None]
-    elif num_folds:
+    if num_folds:
         proto = ests[0]
         maps = [{proto.layers: e.getLayers(), proto.maxIter: e.getMaxIter(),
                  proto.blockSize: e.getBlockSize()} for e in ests]
         cv = CrossValidator(estimator=proto, estimatorParamMaps=maps,
                             evaluator=multiclass_evaluator("accuracy", "label", "prediction"),
-                            numFolds=num_folds, seed=seed, foldCol="fold")
+                            numFolds=num_folds, seed=seed, foldCol="fold", parallelism=parallelism)
         cvm = cv.fit(train.withColumn("fold", fold_column(keys, num_folds, seed)))
         metrics = [float(m) for m in cvm.avgMetrics]
     else:

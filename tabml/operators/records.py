@@ -20,6 +20,7 @@ from tabml.functions.text import (
     mask_quoted_delimiters,
     replace_tokens,
 )
+from tabml.sources.sinks import broadcast_if_small
 from tabml.sources.text import file_headers
 
 # Column names of an incident export, as its header names them.
@@ -38,8 +39,8 @@ def with_headers(lines: DataFrame, names: Sequence[str] = ()) -> DataFrame:
         F.size(hsplit).alias("width"),
         *[(F.array_position(hsplit, n) - 1).cast("int").alias(f"pos_{n}") for n in names],
     )
-    # One row per file: small next to the lines, so it is broadcast.
-    return lines.join(F.broadcast(headers), "file")
+    # One row per file; joining on the file would put a whole file in one task.
+    return lines.join(broadcast_if_small(headers), "file")
 
 
 def drop_header_rows(lines: DataFrame) -> DataFrame:
@@ -106,18 +107,6 @@ def extract_fields(lines: DataFrame, label: str = INCIDENT_LABEL) -> DataFrame:
     )
 
 
-def report_year(dates: Column) -> Column:
-    """Calendar year of ``yyyy-MM-dd HH:mm:ss`` text after roll-over (31 December
-    24:00:00 would fall in the next year)."""
-    y, mon, d = (F.substring(dates, 1, 4).cast("int"), F.substring(dates, 6, 2).cast("int"),
-                 F.substring(dates, 9, 2).cast("int"))
-    secs = (F.substring(dates, 12, 2).cast("int") * 3600 + F.substring(dates, 15, 2).cast("int") * 60
-            + F.substring(dates, 18, 2).cast("int"))
-    day = F.date_add(F.add_months(F.make_date(y, F.lit(1), F.lit(1)), mon - 1),
-                     d - 1 + F.floor(secs / 86400).cast("int"))
-    return F.year(day)
-
-
 def incident_date_parts(lines: DataFrame, label: str = INCIDENT_LABEL) -> DataFrame:
     """``file, line_no, dayOfMonth, month, hr`` from the ``Dates`` field."""
     df = labeled_lines(lines, label, ("Dates",)).withColumn("dates", _field(F.col("row"), "pos_Dates"))

@@ -51,6 +51,6 @@ def assign_row_ids(df: DataFrame, file_col: str = "file", pos_col: str = "line_n
                             F.coalesce(F.sum("_n").over(order), F.lit(0)).alias("_offset"))
     inner = Window.partitionBy(file_col, "_chunk").orderBy(pos_col)
     numbered = chunked.withColumn("_rn", F.row_number().over(inner))
-    return numbered.join(F.broadcast(offsets), [file_col, "_chunk"]).withColumn(
+    return numbered.join(offsets, [file_col, "_chunk"]).withColumn(
         id_col, (F.col("_offset") + F.col("_rn") - 1).cast("long")
     ).drop("_chunk", "_rn", "_offset")

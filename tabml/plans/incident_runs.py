@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from tabml.functions.numeric import calendar_day
 from tabml.operators import records
 from tabml.operators.features import (
     FeatureCombiner,
@@ -26,6 +27,7 @@ from tabml.operators.models import DEFAULT_SEED, cross_validate_forest, encode_f
 from tabml.operators.sampling import split_side
 from tabml.plans import incidents
 from tabml.session import fresh_folder
+from tabml.sources.sinks import cut_lineage
 from tabml.sources.tables import read_table
 
 
@@ -198,16 +200,14 @@ def incident_time_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def multiclass_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    feats = records.incident_features(_lines(spark, data_dir))
-    lab = label_indexer(feats)
-    counts = feats.groupBy("district", "label").agg(F.count(F.lit(1)).alias("n"))
+    """Metrics of guessing each district's most frequent category.  The counts per district and
+    category, saved once, hold both the guesses and how often they are right."""
+    feats = records.labeled_fields(_lines(spark, data_dir))
+    counts = cut_lineage(feats.groupBy("district", "label").agg(F.count(F.lit(1)).alias("n")))
     top = counts.withColumn("rk", F.row_number().over(
         Window.partitionBy("district").orderBy(F.desc("n"), "label"))).where(F.col("rk") == 1)
     guess = top.select("district", F.col("label").alias("guess"))
-    coded = lab.transform(feats.join(guess, "district"))
-    guess_coder = lab.copy().setInputCol("guess").setOutputCol("guessIndex")
-    coded = guess_coder.transform(coded)
-    return multiclass_metric_rows(coded, "indexedLabel", "guessIndex")
+    return multiclass_metric_rows(counts.join(guess, "district"), "label", "guess", "n")
 
 
 def incident_yearly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -215,6 +215,6 @@ def incident_yearly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     category's share of that year: shows how the label mix moves over time."""
     df = records.labeled_lines(_lines(spark, data_dir), records.INCIDENT_LABEL, ("Dates",))
     dates = F.element_at(F.split("row", ",", -1), F.col("pos_Dates") + 1)
-    year = records.report_year(dates)
+    year = F.year(calendar_day(dates))
     counts = df.groupBy(year.alias("year"), "label").agg(F.count(F.lit(1)).alias("reports"))
     return counts.withColumn("share", F.col("reports") / F.sum("reports").over(Window.partitionBy("year")))

@@ -13,7 +13,7 @@ from tabml.operators.features import fit_incident_chain, vector_text
 from tabml.operators.models import DEFAULT_SEED, ForestRun, cross_validate_forest, fit_forest
 from tabml.operators.reports import forest_description, metric_line, parameter_lines
 from tabml.plans.common import as_lines, out_path
-from tabml.sources.sinks import sink_parquet, sink_single_csv, sink_text_report
+from tabml.sources.sinks import cut_lineage, sink_parquet, sink_single_csv, sink_text_report
 
 KEYS = ("file", "line_no")
 
@@ -39,8 +39,9 @@ def job_incident_profile(spark: SparkSession, data, show: bool = True) -> DataFr
 
 
 def prepare(spark: SparkSession, data) -> tuple[DataFrame, object]:
-    """Raw incident lines to ``file, line_no, label, features`` and the fitted chain."""
-    feats = records.incident_features(as_lines(spark, data))
+    """Raw incident lines to ``file, line_no, label, features`` and the fitted chain.  The parsed
+    fields are saved once for the fit and everything after it."""
+    feats = cut_lineage(records.incident_features(as_lines(spark, data)))
     chain = fit_incident_chain(feats)
     return chain.transform(feats).select("file", "line_no", "label", "features"), chain
 
@@ -82,7 +83,7 @@ def job_incident_stages(spark: SparkSession, data, output: str | None = None, st
     """Run preparation up to ``stages``, print the row count, and write the rows as
     Parquet under ``<output>/parquet`` and CSV under ``<output>/csv`` (one file
     each when ``coalesce``)."""
-    df = incident_stage(spark, data, stages)
+    df = cut_lineage(incident_stage(spark, data, stages))
     print(f"rows: {df.count()}")
     if output:
         flat = df

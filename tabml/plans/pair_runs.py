@@ -127,14 +127,14 @@ def select_features(spark: SparkSession, d: str) -> DataFrame:
 
 
 def pair_basic_features(spark: SparkSession, d: str) -> DataFrame:
-    master = _master(spark, d)
+    master = jobs.narrow(_master(spark, d), jobs.LABELED_CATEGORICAL)
     vec = basic_pair_vectors(master, basic_vocabulary([master]))
     return vec.select("itemID_1", "itemID_2", F.col("label").cast("double").alias("label"),
                       vector_to_array("features").alias("features"))
 
 
 def pair_rich_features(spark: SparkSession, d: str) -> DataFrame:
-    vec = rich_pair_vectors(_master(spark, d))
+    vec = rich_pair_vectors(jobs.narrow(_master(spark, d), jobs.RICH_INPUTS))
     return vec.select("itemID_1", "itemID_2", F.col("label").cast("double").alias("label"),
                       vector_to_array("features").alias("features"))
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tabml.operators.csv_repair import DEFAULT_MAX_OPEN_LINES, parse_records
 from tabml.operators.features import basic_pair_vectors, basic_vocabulary, rich_pair_vectors
@@ -34,23 +35,32 @@ NULL_MARKER = "\\N"
 def write_pair_table(df: DataFrame, path: str, partitions: int = 128) -> None:
     """CSV with a header, at most ``partitions`` files, replacing the folder.
     Quotes are doubled and nulls written as ``\\N``, so text with line breaks,
-    quotes and empty strings reads back unchanged with ``read_pair_table``."""
-    sink_table(df, path, fmt="csv", partitions=partitions,
+    quotes and empty strings reads back unchanged with ``read_pair_table``.  Text that
+    looks like the null marker gets one more backslash."""
+    marked = df.select(*[
+        F.when(F.col(f.name).rlike(r"\A\\+N\z"), F.concat(F.lit("\\"), f.name)).otherwise(F.col(f.name)).alias(f.name)
+        if isinstance(f.dataType, StringType) else F.col(f.name) for f in df.schema.fields])
+    sink_table(marked, path, fmt="csv", partitions=partitions,
                options={"header": "true", "escape": '"', "nullValue": NULL_MARKER,
                         "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"})
 
 
 def read_pair_table(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read a table written by ``write_pair_table`` with its declared schema."""
-    return (spark.read.schema(schema).option("header", True).option("multiLine", True)
-            .option("escape", '"').option("nullValue", NULL_MARKER).csv(path))
+    df = (spark.read.schema(schema).option("header", True).option("multiLine", True)
+          .option("escape", '"').option("nullValue", NULL_MARKER).csv(path))
+    return df.select(*[
+        F.when(F.col(f.name).rlike(r"\A\\\\+N\z"), F.substring(f.name, 2, 1 << 30)).otherwise(F.col(f.name)).alias(f.name)
+        if isinstance(f.dataType, StringType) else F.col(f.name) for f in df.schema.fields])
 
 
 def job_pair_master(spark: SparkSession, pairs: DataFrame, info: DataFrame, category: DataFrame,
                     location: DataFrame, output: str | None = None, partitions: int = 128) -> DataFrame:
-    """The 30-column labeled pair table; written as CSV to ``output`` when given."""
+    """The 30-column labeled pair table; written as CSV to ``output`` when given.  The joined
+    rows are then saved once, and both the file and the result come from that copy."""
     master = pair_master(pairs, info, category, location)
     if output:
+        master = cut_lineage(master)
         write_pair_table(master, output, partitions)
     return master
 
@@ -73,6 +83,7 @@ def job_pair_master_scoring(spark: SparkSession, item_lines, pairs_test: DataFra
                          key_columns=["id", "itemID_1", "itemID_2"])
     target = out_path(output, "pairs")
     if target:
+        master = cut_lineage(master)
         write_pair_table(master, target, partitions)
     return master
 

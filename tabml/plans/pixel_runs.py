@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tabml.operators.models import (
     DEFAULT_SEED,
-    MLP_ROWS_PER_PARTITION,
+    MLP_LAYOUT,
     fit_mlp,
     stable_layout,
     tune_mlp,
@@ -56,7 +56,7 @@ def pixel_class_balance(spark: SparkSession, d: str) -> DataFrame:
 
 def sink_parquet_vectors(spark: SparkSession, d: str) -> DataFrame:
     path = fresh_folder(spark, "pixel-parquet")
-    sink_parquet(pixels.labeled_vectors(spark, _train(spark, d)), path, single_file=True)
+    sink_parquet(pixels.labeled_vectors(spark, _train(spark, d)), path)
     return spark.read.parquet(path).withColumn("features", vector_to_array("features"))
 
 
@@ -81,8 +81,7 @@ def job_pixel_mlp_cv(spark: SparkSession, d: str) -> DataFrame:
 
 
 def mlp_classifier(spark: SparkSession, d: str) -> DataFrame:
-    data = cut_lineage(stable_layout(pixels.labeled_vectors(spark, _train(spark, d)), pixels.KEYS,
-                                     rows_per_partition=MLP_ROWS_PER_PARTITION))
+    data = cut_lineage(stable_layout(pixels.labeled_vectors(spark, _train(spark, d)), pixels.KEYS, MLP_LAYOUT))
     model, _ = fit_mlp(data, [64], 100, 128, DEFAULT_SEED)
     return model.transform(data).select("file", "line_no", "label", "prediction")
 

@@ -107,6 +107,12 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return saved
 
 
+def broadcast_if_small(df: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
+    """``df``, saved once and hinted for broadcast only if it has at most ``max_rows`` rows."""
+    saved = cut_lineage(df)
+    return F.broadcast(saved) if saved.count() <= max_rows else saved
+
+
 def checkpoint_table(df: DataFrame, out_path: str, fmt: str = "parquet") -> DataFrame:
     """Write ``df`` to a new folder ``<out_path>/dfCp<millis>`` and continue from the copy.
 

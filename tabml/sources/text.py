@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabml.functions.text import field_count_kept
+from tabml.sources.sinks import broadcast_if_small
 
 
 def read_text_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
@@ -18,7 +19,7 @@ def read_text_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
 
     The offsets table has one row of four longs per input split (one split per
     ``spark.sql.files.maxPartitionBytes`` of input, 128 MB by default), about
-    25 MB for 100 TB of text, so it is broadcast rather than shuffling the lines.
+    25 MB for 100 TB of text; it is broadcast after a check of its size.
     """
     paths = [path] if isinstance(path, str) else list(path)
     raw = spark.read.text(paths).select(
@@ -36,7 +37,7 @@ def read_text_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
         "file_key", "block",
         (F.coalesce(F.sum("n").over(w), F.lit(0)) - F.col("first_mid") + 1).alias("shift"),
     )
-    return raw.join(F.broadcast(offsets), ["file_key", "block"]).select(
+    return raw.join(broadcast_if_small(offsets), ["file_key", "block"]).select(
         "file", (F.col("mid") + F.col("shift")).alias("line_no"), "line",
     )
 

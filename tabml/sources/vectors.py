@@ -10,7 +10,7 @@ from tabml.functions.text import field_count_trimmed
 
 
 def _trimmed_fields(line: Column) -> Column:
-    return F.split(F.regexp_replace(line, ",+$", ""), ",", -1)
+    return F.split(F.regexp_replace(line, r",+\z", ""), ",", -1)
 
 
 def _numbers(fields: Column, start: int, length: int) -> Column:

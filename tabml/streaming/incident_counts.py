@@ -31,19 +31,38 @@ def label_with_header(lines: DataFrame, header: str, label: str = "Category",
 
 def _snapshot_writer(output: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        # Complete mode hands over the whole current table; replacing the folder
-        # makes a replayed batch idempotent.
-        batch.write.mode("overwrite").parquet(output)
+        # Complete mode hands over the whole current table.  Each batch has a folder of its
+        # own, so readers never meet a half-replaced one and a replayed batch is idempotent.
+        batch.write.mode("overwrite").parquet(f"{output}/batch={batch_id:012d}")
     return write
 
 
+def latest_counts(spark: SparkSession, output: str) -> DataFrame:
+    """The newest snapshot under ``output`` that was written to its end."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(f"{output}/batch=*/_SUCCESS")
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    complete = sorted(str(f.getPath().getParent().toString()) for f in found or [])
+    if not complete:
+        raise FileNotFoundError(f"no complete snapshot under {output}")
+    return spark.read.parquet(complete[-1])
+
+
+def file_stream(spark: SparkSession, schema: StructType, source: str, files_per_batch: int | None) -> DataFrame:
+    """Parquet files arriving in ``source``; each batch takes all that wait, or up to a limit."""
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(source)
+
+
 def start_incident_counts(spark: SparkSession, source: str, header: str, checkpoint: str,
-                          output: str, files_per_batch: int = 1,
+                          output: str, files_per_batch: int | None = None,
                           available_now: bool = True) -> StreamingQuery:
     """Start counting reports by ``district, label`` over the Parquet line files
-    arriving in ``source``; the current counts are kept in ``output``."""
-    lines = (spark.readStream.schema(LINE_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-             .parquet(source))
+    arriving in ``source``; every batch leaves the counts so far in a folder of its
+    own under ``output`` (see :func:`latest_counts`)."""
+    lines = file_stream(spark, LINE_SCHEMA, source, files_per_batch)
     labeled = label_with_header(lines, header)
     counts = labeled.groupBy(F.col("PdDistrict").alias("district"), "label").agg(
         F.count(F.lit(1)).alias("reports"))
@@ -54,7 +73,7 @@ def start_incident_counts(spark: SparkSession, source: str, header: str, checkpo
 
 
 def incident_counts(spark: SparkSession, source: str, header: str, checkpoint: str,
-                    output: str, files_per_batch: int = 1) -> DataFrame:
+                    output: str, files_per_batch: int | None = None) -> DataFrame:
     """Run the counting stream over everything in ``source`` and return the counts."""
     start_incident_counts(spark, source, header, checkpoint, output, files_per_batch).awaitTermination()
-    return spark.read.parquet(output)
+    return latest_counts(spark, output)

@@ -10,6 +10,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from tabml.operators.features import basic_pair_vectors
 from tabml.operators.models import ForestRun, score_rows
 from tabml.operators.pairs import pair_master
+from tabml.streaming.incident_counts import file_stream
 
 PAIR_SCHEMA = StructType([StructField("id", LongType()), StructField("itemID_1", LongType()),
                           StructField("itemID_2", LongType())])
@@ -17,7 +18,7 @@ PAIR_SCHEMA = StructType([StructField("id", LongType()), StructField("itemID_1",
 
 def start_pair_scoring(spark: SparkSession, source: str, items: DataFrame, categories: DataFrame,
                        locations: DataFrame, run: ForestRun, vocabulary, checkpoint: str,
-                       output: str, files_per_batch: int = 1,
+                       output: str, files_per_batch: int | None = None,
                        available_now: bool = True) -> StreamingQuery:
     """Score pairs arriving as Parquet files in ``source``; write ``id, probability``
     to ``output`` through the file sink (exactly once with the checkpoint).
@@ -25,7 +26,7 @@ def start_pair_scoring(spark: SparkSession, source: str, items: DataFrame, categ
     ``items`` should already be materialized (for example checkpointed): the
     static side of a stream-static join is re-read for every micro-batch.
     """
-    pairs = spark.readStream.schema(PAIR_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+    pairs = file_stream(spark, PAIR_SCHEMA, source, files_per_batch)
     master = pair_master(pairs, items, categories, locations, key_columns=["id", "itemID_1", "itemID_2"])
     vectors = basic_pair_vectors(master, vocabulary, keep=("id",), label=None)
     scored = score_rows(run, vectors).select(
@@ -38,7 +39,7 @@ def start_pair_scoring(spark: SparkSession, source: str, items: DataFrame, categ
 
 def pair_scoring(spark: SparkSession, source: str, items: DataFrame, categories: DataFrame,
                  locations: DataFrame, run: ForestRun, vocabulary, checkpoint: str, output: str,
-                 files_per_batch: int = 1) -> DataFrame:
+                 files_per_batch: int | None = None) -> DataFrame:
     """Run the scoring stream over everything in ``source`` and return the scores."""
     start_pair_scoring(spark, source, items, categories, locations, run, vocabulary, checkpoint,
                        output, files_per_batch).awaitTermination()

@@ -7,7 +7,7 @@ import glob
 
 import pytest
 
-from tabml.operators.csv_repair import repair_csv
+from tabml.operators.csv_repair import assign_records, parse_records, repair_csv
 from tabml.plans.cleaning import RejectedRecordError, job_clean_item_csv
 
 HEADER = "id,text,tag"
@@ -81,7 +81,7 @@ def test_clean_job_writes_header_then_valid_records(spark, scratch):
     job_clean_item_csv(spark, lines_df(spark, {"dir/f.csv": CASES}), output=scratch)
     # the cleaned file is the folder's part files read in name order
     text = []
-    for part in sorted(glob.glob(f"{scratch}/clean/source=dir_f.csv/part-*")):
+    for part in sorted(glob.glob(f"{scratch}/clean/source=dir%2Ff.csv/part-*")):
         with open(part, encoding="utf-8") as fh:
             text.extend(fh.read().splitlines())
     assert text == [HEADER, '1,"ab, c",x', '2,"{k:v}",x', "3,,x", "4,a,"]
@@ -90,3 +90,29 @@ def test_clean_job_writes_header_then_valid_records(spark, scratch):
     # a rerun replaces the output instead of adding to it
     job_clean_item_csv(spark, lines_df(spark, {"dir/f.csv": CASES}), output=scratch)
     assert spark.read.text(f"{scratch}/clean").count() == 5
+
+
+def test_line_breaks_other_than_newline_stay_inside_fields(spark):
+    # made-up records whose quoted text holds a carriage return, a next-line sign or U+0001
+    odd = ["a\rb", "a\u0085b", "a\u2028b", "a\u0001,b", "a\u0001sb"]
+    rows = spark.createDataFrame([(f'{i},"{text}",x',) for i, text in enumerate(odd)], "record string")
+    parsed = parse_records(rows, ["id", "text", "tag"], {"id": "int"})
+    assert {r["id"]: r["text"] for r in parsed.collect()} == dict(enumerate(odd))
+
+
+def test_text_after_a_closing_quote_is_rejected_even_if_it_is_a_carriage_return(spark):
+    # made-up export: the last field ends with a carriage return after its quote
+    _, rejected, valid = run(spark, {"f": [HEADER, '1,a,"x"\r', '2,a,"x"']})
+    assert rejected == {("f", 2): "quote_in_field"} and valid == {("f", 3)}
+
+
+def test_files_with_similar_names_keep_their_own_folders(spark, scratch):
+    files = {"a b.csv": [HEADER, "1,a,x"], "a_b.csv": [HEADER, "2,b,y"]}
+    job_clean_item_csv(spark, lines_df(spark, files), output=scratch)
+    back = spark.read.text(f"{scratch}/clean").groupBy("source").count().collect()
+    assert {r["source"]: r["count"] for r in back} == {"a b.csv": 2, "a_b.csv": 2}
+
+
+def test_chunk_tables_are_joined_without_broadcast_hints(spark):
+    tags, _ = assign_records(lines_df(spark, {"f": CASES}))
+    assert "broadcast" not in tags._jdf.queryExecution().logical().toString().lower()

@@ -115,3 +115,8 @@ def test_vectorize_parses_text_and_rejects_null(spark):
                vector_to_array(vectorize(["a", "b"], text_slots=(0,)))) == [[1.5, 2.0]]
     with pytest.raises(PySparkException):
         df.select(vectorize([F.lit(None).cast("double"), "b"])).collect()
+
+
+def test_a_carriage_return_is_a_field_of_its_own(spark):
+    row = spark.createDataFrame([("a,b,\r", "a,b,,")], "x string, y string")
+    assert tuple(row.select(field_count_trimmed("x"), field_count_trimmed("y")).first()) == (3, 2)
