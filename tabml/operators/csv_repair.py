@@ -99,11 +99,13 @@ def assign_records(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES,
 
 def repair_csv(lines: DataFrame, max_open_lines: int = DEFAULT_MAX_OPEN_LINES,
                chunk_lines: int = DEFAULT_CHUNK_LINES, materialize: bool = False,
-               materialize_judged: bool = False) -> RepairResult:
+               materialize_judged: bool = False, line_break: str = "",
+               keep_inner_quotes: bool = False) -> RepairResult:
     """Reassemble multi-line records and validate them.
 
-    Record text is the record's lines joined with no separator, then every
-    ``""`` deleted.  The final record of a file whose quote never closes is
+    Record text is the record's lines joined by ``line_break`` (by default nothing, which
+    joins the words at a break too), then every ``""`` deleted unless
+    ``keep_inner_quotes``.  The final record of a file whose quote never closes is
     rejected as unfinished and not returned as a record.  With ``materialize``
     the narrow line tags are checkpointed once, so the text is scanned three
     times in all (chunk quote counts, tags, assembly).  With
@@ -136,12 +138,13 @@ def repair_csv(lines: DataFrame, max_open_lines: int = DEFAULT_MAX_OPEN_LINES,
               .join(unfinished.select("file", "first_line"), ["file", "first_line"], "left_anti"))
     too_long = too_long.join(unfinished.select("file", "first_line"), ["file", "first_line"], "left_anti")
     # Every closed record, for callers that want the repaired text of all of them.
-    records = _assemble(closed)
+    records = _assemble(closed, line_break, keep_inner_quotes)
     # Validation never assembles records already rejected as open too long, so
     # no group here holds a field open across maxOpenLines lines or more.
-    short = _assemble(closed.join(too_long.select("file", "first_line"), ["file", "first_line"], "left_anti"))
+    short = _assemble(closed.join(too_long.select("file", "first_line"), ["file", "first_line"], "left_anti"),
+                      line_break, keep_inner_quotes)
 
-    fields = split_outside_quotes("record")
+    fields = split_outside_quotes(F.replace("record", F.lit('""'), F.lit("")))
     bad_quote = F.exists(
         fields, lambda f: (F.instr(f, '"') > 0) & ~f.rlike(r'\A"[^"]*"\z')
     )
@@ -164,9 +167,9 @@ def repair_csv(lines: DataFrame, max_open_lines: int = DEFAULT_MAX_OPEN_LINES,
     return RepairResult(records=records, rejected=rejected, valid=valid)
 
 
-def _assemble(lines: DataFrame) -> DataFrame:
-    """``file, first_line, record``: each record's lines in order, joined with no
-    separator, every ``""`` deleted; the header record and empty records dropped.
+def _assemble(lines: DataFrame, line_break: str, keep_inner_quotes: bool) -> DataFrame:
+    """``file, first_line, record``: each record's lines in order, joined by ``line_break``,
+    every ``""`` deleted unless kept; the header record and empty records dropped.
 
     A line that is a whole record passes straight through; only records that span
     lines are grouped."""
@@ -176,22 +179,25 @@ def _assemble(lines: DataFrame) -> DataFrame:
         body.where("not alone").groupBy("file", "first_line")
         .agg(F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("parts"))
         .select("file", "first_line",
-                F.array_join(F.transform("parts", lambda p: p["line"]), "").alias("record"))
+                F.array_join(F.transform("parts", lambda p: p["line"]), line_break).alias("record"))
     )
-    return (whole.unionByName(spanning)
-            .withColumn("record", F.replace("record", F.lit('""'), F.lit("")))
-            .where(F.length("record") > 0))
+    records = whole.unionByName(spanning)
+    if not keep_inner_quotes:
+        records = records.withColumn("record", F.replace("record", F.lit('""'), F.lit("")))
+    return records.where(F.length("record") > 0)
 
 
 def parse_records(records: DataFrame, names: list[str], types: dict[str, str]) -> DataFrame:
     """Read repaired records as CSV rows: fields split at commas outside quotes,
-    outer quotes removed, an empty field null, then cast to ``types``."""
+    outer quotes removed, inner pairs read as one quote, an empty field null, then
+    cast to ``types``."""
     fields = split_outside_quotes("record")
     cols = []
     for i, name in enumerate(names):
         raw = fields.getItem(i)
         quoted = raw.startswith('"') & raw.endswith('"') & (F.length(raw) > 1)
-        text = F.when(quoted, F.substring(raw, F.lit(2), F.length(raw) - 2)).otherwise(raw)
+        inner = F.replace(F.substring(raw, F.lit(2), F.length(raw) - 2), F.lit('""'), F.lit('"'))
+        text = F.when(quoted, inner).otherwise(raw)
         value = F.when(raw == "", F.lit(None)).otherwise(text)
         cols.append(value.cast(types.get(name, "string")).alias(name))
     return records.select(*cols)

@@ -30,6 +30,7 @@ from tabml.operators.pairs import (
     pair_match_flags,
     rich_numeric_columns,
 )
+from tabml.operators.records import INCIDENT_LABEL, incident_features
 
 # Incident feature slots of the prepared table, in order.  All are nominal
 # except the two coordinates.
@@ -80,8 +81,26 @@ class FeatureCombiner(Transformer, HasOutputCol, DefaultParamsReadable, DefaultP
         return dataset.select(*keep, label, vectorize(names).alias(self.getOutputCol()))
 
 
-def incident_chain() -> Pipeline:
-    """District coding, weekday coding, then the 9-slot combiner, as one chain."""
+class IncidentExtractor(Transformer, DefaultParamsReadable, DefaultParamsWritable):
+    """Raw export lines to the time and place features of every labeled report, as a stage, so
+    that a saved chain can start from the lines themselves."""
+
+    labelName = Param(Params._dummy(), "labelName", "header name of the label field",
+                      typeConverter=TypeConverters.toString)
+
+    @keyword_only
+    def __init__(self, labelName=INCIDENT_LABEL):
+        super().__init__()
+        self._setDefault(labelName=INCIDENT_LABEL)
+        self._set(**self._input_kwargs)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return incident_features(dataset, self.getOrDefault(self.labelName))
+
+
+def incident_chain(from_lines: bool = False) -> Pipeline:
+    """District coding, weekday coding, then the 9-slot combiner, as one chain; ``from_lines``
+    puts the extraction of the features from raw lines before them."""
     indexer = StringIndexer(inputCols=["district", "dayOfWeek"],
                             outputCols=["districtNum", "dayOfWeekNum"],
                             stringOrderType="frequencyDesc", handleInvalid="error")
@@ -89,7 +108,7 @@ def incident_chain() -> Pipeline:
                                nominal=[k for _, k in INCIDENT_SLOTS],
                                labelCol="label", keepCols=["file", "line_no"],
                                outputCol="features")
-    return Pipeline(stages=[indexer, combiner])
+    return Pipeline(stages=[*([IncidentExtractor()] if from_lines else []), indexer, combiner])
 
 
 def fit_incident_chain(features: DataFrame) -> PipelineModel:

@@ -116,3 +116,12 @@ def test_files_with_similar_names_keep_their_own_folders(spark, scratch):
 def test_chunk_tables_are_joined_without_broadcast_hints(spark):
     tags, _ = assign_records(lines_df(spark, {"f": CASES}))
     assert "broadcast" not in tags._jdf.queryExecution().logical().toString().lower()
+
+
+def test_line_breaks_can_be_replaced_and_inner_quotes_kept(spark):
+    # made-up export with a break and a quoted word inside a field
+    lines = lines_df(spark, {"f": [HEADER, '1,"a ""b""', 'c, d",x', '2,"",y']})
+    result = repair_csv(lines, line_break=" ", keep_inner_quotes=True)
+    assert {r.first_line: r.record for r in result.valid.collect()} == {2: '1,"a ""b"" c, d",x', 4: '2,"",y'}
+    parsed = parse_records(result.valid, ["id", "text", "tag"], {"id": "int"}).orderBy("id").collect()
+    assert [tuple(r) for r in parsed] == [(1, 'a "b" c, d', "x"), (2, "", "y")]

@@ -12,9 +12,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from tabml.operators import records
-from tabml.operators.features import fit_incident_chain
+from tabml.operators.features import fit_incident_chain, incident_chain
 from tabml.operators.metrics import area_under_roc
-from tabml.plans import incidents, pairs, pixels
+from tabml.plans import incidents, pair_runs, pairs, pixels
 from tabml.sources.tables import read_table
 from tests.helpers import as_bag
 
@@ -228,3 +228,61 @@ def test_price_gap_quartiles_are_ordered(spark, sf001):
         for name in ("price_gap", "lat_gap", "lon_gap"):
             q = [r[f"{name}_q1"], r[f"{name}_median"], r[f"{name}_q3"]]
             assert q == sorted(q) and q[0] >= 0.0
+
+
+def test_text_like_the_null_marker_survives_the_pair_table(spark, scratch):
+    # made-up texts around the marker that stands for null
+    rows = [(i, t) for i, t in enumerate(["\\N", "\\\\N", "N", "", None, "\\N\n", 'a"b,c\r\nd'])]
+    df = spark.createDataFrame(rows, "id int, title string")
+    pairs.write_pair_table(df, scratch + "/t")
+    assert sorted(map(tuple, pairs.read_pair_table(spark, scratch + "/t", df.schema).collect())) == rows
+
+
+def test_chain_from_lines_survives_save(spark, sf001, scratch):
+    lines = _t(spark, sf001, "incident_lines")
+    chain = incident_chain(from_lines=True).fit(lines)
+    chain.write().overwrite().save(scratch + "/lines-chain")
+    found = PipelineModel.load(scratch + "/lines-chain").transform(lines)
+    expected, _ = incidents.prepare(spark, lines)
+    assert as_bag(found.select("line_no", vector_to_array("features")).collect()) == as_bag(
+        expected.select("line_no", vector_to_array("features")).collect())
+
+
+def test_binary_forest_holdout(spark, sf001):
+    rows = pair_runs.forest_binary(spark, sf001).collect()
+    total = _master(spark, sf001).count()
+    assert 0.15 < len(rows) / total < 0.25
+    # the code is the label's rank by frequency; decoding it gives the label back
+    assert len({(r.prediction, r.predictedLabel) for r in rows}) == len({r.predictedLabel for r in rows})
+    scores = spark.createDataFrame([(float(r.predictedLabel), r.label) for r in rows], "score double, label double")
+    assert area_under_roc(scores) > 0.5
+
+
+def test_forest_reports_name_their_settings_and_rows(spark, sf001):
+    found = {r["name"]: r["value"] for r in pair_runs.forest_parameters(spark, sf001).collect()}
+    assert {k: found[k] for k in ("numTrees", "maxDepth", "maxBins", "seed")} == {
+        "numTrees": "10", "maxDepth": "5", "maxBins": "100", "seed": "13309"}
+    job = pair_runs.job_pair_forest(spark, sf001).collect()
+    written = pair_runs.holdout_predictions(spark, sf001).collect()
+    assert sorted((str(r.predictedLabel), int(r.label)) for r in written) == sorted(
+        (str(r.predictedLabel), int(r.label)) for r in job)
+
+
+@pytest.mark.parametrize("job", ["job_pair_forest_cv", "job_pair_rich_cv", "job_incident_forest_cv"])
+def test_tuning_jobs_score_their_default_candidate(spark, data_root, job):
+    small = f"{data_root}/sf0.001"
+    if job == "job_incident_forest_cv":
+        run = incidents.job_incident_forest_cv(spark, _t(spark, small, "incident_lines"))
+    else:
+        run = getattr(pairs, job)(spark, _master(spark, small))
+    found = run.candidates.collect()
+    assert [(r.numTrees, r.maxDepth, r.maxBins, r.best) for r in found] == [(10, 5, 100, True)]
+    assert 0 < found[0].metric <= 1
+
+
+@pytest.mark.parametrize("job", ["job_pixel_mlp_cv", "job_pixel_mlp_tvs"])
+def test_perceptron_tuning_jobs_score_a_single_candidate(spark, data_root, job):
+    lines = _t(spark, f"{data_root}/sf0.001", "pixel_train_lines")
+    run, _ = getattr(pixels, job)(spark, lines, iteration_opts="3", hidden_layer_opts="8")
+    found = run.candidates.collect()
+    assert len(found) == 1 and found[0].best and 0 <= found[0].metric <= 1

@@ -47,3 +47,24 @@ def test_pair_scoring_does_not_depend_on_batches(spark, sf001, scratch):
                                scratch + "/ck2", scratch + "/out2", files_per_batch=100)
     assert as_bag(one.collect()) == as_bag(all_at_once.collect())
     assert one.count() == scoring.count()
+
+
+def test_pair_scoring_restart_neither_loses_nor_repeats(spark, sf001, scratch):
+    from tabml.plans import pairs as jobs
+    from tabml.sources.sinks import cut_lineage
+    from tabml.streaming.pair_scoring import pair_scoring
+
+    def t(name):
+        return read_table(spark, sf001, name)
+
+    cats, locs, items = t("ad_categories"), t("ad_locations"), cut_lineage(t("ad_items"))
+    run, vocab, _ = jobs.fit_submit_model(jobs.job_pair_master(spark, t("ad_pairs"), items, cats, locs), None)
+    arriving = t("ad_pairs").select(F.monotonically_increasing_id().alias("id"), "itemID_1", "itemID_2").limit(2000).cache()
+    expected = jobs.pair_master(arriving, items, cats, locs, key_columns=["id", "itemID_1", "itemID_2"]).select("id")
+    source, ck, out = scratch + "/in", scratch + "/ck", scratch + "/out"
+    arriving.where("id % 3 = 0").write.mode("append").parquet(source)
+    first = pair_scoring(spark, source, items, cats, locs, run, vocab, ck, out).count()
+    assert 0 < first < expected.count()
+    arriving.where("id % 3 != 0").repartition(2).write.mode("append").parquet(source)
+    final = pair_scoring(spark, source, items, cats, locs, run, vocab, ck, out)
+    assert as_bag(final.select("id").collect()) == as_bag(expected.collect())
