@@ -1,12 +1,13 @@
 """Near-duplicate documents by an exact Jaccard join of their word n-grams.
 
 A document is its set of ``size``-word shingles; two documents link when their sets have a
-Jaccard similarity of ``percent`` or more.  Equal sets count as one.
+Jaccard similarity of ``percent`` or more.  Equal texts count as one.
 
-1. Shingles that only one set holds can match nothing.  A set keeps its shared shingles, and
-   stays only if they can reach the overlap that any link needs.
-2. Shingles are ordered by how many documents hold them, rarest first.  Linked sets have one
-   of their first shingles in common, so those join the sets into families; no link leaves one.
+1. Linked sets meet in at least m of their first shingles, in any order that all sets follow.
+   In order of hash, texts with fewer than m first shingles that other texts hold are done.
+2. For the others, shingles are ordered by how many of them hold each, rarest first.  Linked
+   sets have one of their first shingles in common, so those join the texts into families; no
+   link leaves one.
 3. Each family is searched through inverted lists for sets that occur on enough of a query's
    lists.  The short lists are merged; the long ones are only probed for the survivors.
    Large families are searched in pairs of blocks, and a block pair reports a chain
@@ -19,52 +20,64 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
-import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 
 from tabml.llm.batches import attach, document_counts
+from tabml.llm.columns import copy_key
 from tabml.llm.components import components
-from tabml.llm.words import spaced_words
 from tabml.sources.sinks import cut_lineage
 
-SETS = StructType([StructField("id", LongType()), StructField("n", IntegerType()),
-                   StructField("shingles", ArrayType(LongType()))])
+SETS = StructType([StructField("n", IntegerType()), StructField("shingles", ArrayType(LongType()))])
 BLOCK_SETS = 4096
 COUNTERS = 1 << 18
 # Share of the merge threshold left to probing falls with the length of the longest list.
 PROBE_COST = 0.1
 
+_BLANKS = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
+_LOWERED = np.frombuffer(bytes(range(256)).lower(), np.uint8).astype(np.uint64) + np.uint64(1)
+_BASE = 0x9E3779B97F4A7C13  # odd, so that its powers have inverses modulo 2^64
+_MIX = np.uint64(0xBF58476D1CE4E5B9)
 
-def shingle_set(text: str | None, size: int) -> np.ndarray:
-    """Sorted distinct 64-bit hashes of the ``size``-word shingles; fewer words are one shingle."""
-    words = spaced_words(text)
-    if len(words) < size:
-        return np.array([xxhash.xxh3_64_intdigest(b" ".join(words), 1)] if words else [], np.uint64)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-    mixed = np.zeros(len(words) - size + 1, np.uint64)
-    for i in range(size):
-        mixed = (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9) + hashes[i:i + len(mixed)]
-    mixed ^= mixed >> np.uint64(32)
-    return np.unique(mixed)
 
+def _powers(base: int, n: int) -> np.ndarray:
+    return np.cumprod(np.concatenate([np.ones(1, np.uint64), np.full(n, base, np.uint64)]))
 
-def shingle_sets(df: DataFrame, text: str, size: int, into: str, with_shingles: bool) -> DataFrame:
-    """``df`` with ``into``: the ``id`` that equal sets share, the set's size ``n`` and, if asked
-    for, its ``shingles``."""
-    def prepare() -> Callable[..., pa.Array]:
-        def run(texts: list[str | None]) -> pa.Array:
-            sets = [shingle_set(t, size) for t in texts]
-            ids = np.array([xxhash.xxh3_64_intdigest(s.tobytes()) for s in sets], np.uint64).view(np.int64)
-            lengths = np.array([len(s) for s in sets], np.int32)
-            kept = sets if with_shingles else [s[:0] for s in sets]
-            edges = np.cumsum([0, *map(len, kept)]).astype(np.int32)
-            shingles = pa.ListArray.from_arrays(edges, np.concatenate(kept).view(np.int64))
-            return pa.StructArray.from_arrays([pa.array(ids), pa.array(lengths), shingles], SETS.names)
-        return run
 
-    return attach(df, [text], into, SETS, prepare)
+def _mixed(x: np.ndarray) -> np.ndarray:
+    x = (x ^ (x >> np.uint64(31))) * _MIX
+    return x ^ (x >> np.uint64(29))
+
+
+def shingle_sets(texts: Sequence[str | None], size: int) -> list[np.ndarray]:
+    """Per text the sorted distinct 64-bit hashes of its ``size``-word shingles; fewer words are one
+    shingle, no words none.  Words are runs of anything but blanks, A-Z lower-cased.
+
+    All texts are hashed at once: a running sum of byte times power of the base gives the
+    polynomial hash of every word as a difference of two sums.
+    """
+    encoded = [(t or "").encode("utf-8") for t in texts]
+    data = np.frombuffer(b" ".join([*encoded, b""]), np.uint8)
+    blank = np.concatenate([[True], _BLANKS[data], [True]])
+    starts, ends = np.flatnonzero(blank[:-1] & ~blank[1:]), np.flatnonzero(~blank[:-1] & blank[1:])
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_LOWERED[data] * _powers(_BASE, len(data))[:len(data)])])
+    words = _mixed((sums[ends] - sums[starts]) * _powers(pow(_BASE, -1, 1 << 64), len(data))[starts])
+    borders = np.searchsorted(starts, np.cumsum([0, *[len(e) + 1 for e in encoded]]))
+    runs = np.zeros(max(0, len(words) - size + 1), np.uint64)
+    for i in range(size):
+        runs = _mixed(runs + words[i:i + len(runs)])
+    out = []
+    for a, b in zip(borders[:-1].tolist(), borders[1:].tolist(), strict=True):
+        if b - a >= size:
+            own = np.sort(runs[a:b - size + 1])
+            own = own[np.concatenate([[True], own[1:] != own[:-1]])]
+        else:
+            own = np.zeros(min(1, b - a), np.uint64)
+            for word in words[a:b]:
+                own = _mixed(own * _MIX + word)
+        out.append(own)
+    return out
 
 
 def least_overlap(n: int, percent: int) -> int:
@@ -72,6 +85,25 @@ def least_overlap(n: int, percent: int) -> int:
     return -(-percent * n // 100)
 
 
+def first_shingles(n: int, percent: int) -> int:
+    """How many first shingles of a set of ``n`` hold at least 1 + n // 10 common ones of any link."""
+    return n - least_overlap(n, percent) + 1 + n // 10
+
+
+def with_sets(df: DataFrame, text: str, size: int, into: str, kept: Callable[[int], int]) -> DataFrame:
+    """``df`` with ``into``: the size ``n`` of the set of ``text`` and its first ``kept(n)`` shingles."""
+    def prepare() -> Callable[..., pa.Array]:
+        def run(texts: list[str | None]) -> pa.Array:
+            sets = shingle_sets(texts, size)
+            first = [s[:kept(len(s))] for s in sets]
+            edges = np.cumsum([0, *map(len, first)]).astype(np.int32)
+            shingles = pa.ListArray.from_arrays(edges, np.concatenate(first).view(np.int64))
+            return pa.StructArray.from_arrays([pa.array([len(s) for s in sets], pa.int32()), shingles], SETS.names)
+        return run
+
+    return attach(df, [text], into, SETS, prepare)
+
+
 class InvertedLists:
     """For each shingle the sets that hold it, in order."""
 
@@ -120,40 +152,62 @@ def family_links(sets: Sequence[np.ndarray], sizes: np.ndarray, queries: Sequenc
     return [(i, top(i)) for i in range(len(sets)) if top(i) != i]
 
 
-def shared_shingles(df: DataFrame, text: str, size: int, percent: int) -> DataFrame:
-    """``(id, n, shingles, first)`` of the sets that may link to another one: their shingles that
-    other sets hold too, and how many of these, rarest first, a linked set must meet."""
-    # Shingles in very many documents would all meet in one task.  Counters shared by several
-    # shingles tell where they may be; such shingles count as shared without being gathered.
-    def counters(text: str | None) -> np.ndarray:
-        return np.unique(shingle_set(text, size) % np.uint64(COUNTERS)).astype(np.int64)
+def frequent_counters(df: DataFrame, text: str, size: int) -> DataFrame:
+    """``(counter, documents)`` of the counters where very frequent shingles fall.
+
+    Rows of such a shingle would all meet in one task.  A fixed number of counters, each
+    for the many shingles of one remainder, tells where they may be; these count as shared
+    by many without being gathered.
+    """
+    def counters() -> Callable[[str | None], np.ndarray]:
+        return lambda text: np.unique(shingle_sets([text], size)[0] % np.uint64(COUNTERS)).astype(np.int64)
 
-    held = document_counts(df, text, COUNTERS, lambda: counters)
+    held = document_counts(df, text, COUNTERS, counters)
     frequent = np.flatnonzero(held > held.mean() * 4 + df.count() / 500).tolist()
-    sets = shingle_sets(df.select(text), text, size, "s", True).select("s.*")
-    # a set this small can only link to an equal one
-    rows = sets.where(100 * F.col("n") >= percent * (F.col("n") + 1)).select("id", "n", F.explode("shingles").alias("shingle"))
-    marks = df.sparkSession.createDataFrame([(c, int(held[c])) for c in frequent], "counter int, documents long")
-    # the counter is the shingle's remainder as an unsigned number: its lowest bits
-    marked = rows.join(F.broadcast(marks), F.col("shingle").bitwiseAND(COUNTERS - 1) == F.col("counter"), "left")
-    common = (marked.where("counter is not null").select("id", "n", "shingle", "documents").distinct())
+    return df.sparkSession.createDataFrame([(c, int(held[c])) for c in frequent], "counter int, documents long")
+
+
+def shared(sets: DataFrame, frequent: DataFrame) -> DataFrame:
+    """``(id, n, shingle, documents)`` for the shingles of ``sets`` ``(id, n, shingles)`` that more than
+    one id holds, and how many rows hold them."""
+    rows = sets.select("id", "n", F.explode("shingles").alias("shingle"))
+    # a shingle's counter, its remainder as an unsigned number, is in its lowest bits;
+    # there are at most COUNTERS frequent ones
+    marked = rows.join(F.broadcast(frequent), F.col("shingle").bitwiseAND(COUNTERS - 1) == F.col("counter"), "left")
     same = Window.partitionBy("shingle")
-    rare = (marked.where("counter is null").select("id", "n", "shingle", F.count("id").over(same).alias("documents"),
-                                                   F.min("id").over(same).alias("_low"), F.max("id").over(same).alias("_high"))
-            .where("_low != _high").select("id", "n", "shingle", "documents").distinct())
+    rare = marked.where("counter is null").select(
+        "id", "n", "shingle", F.count("id").over(same).alias("documents"),
+        (F.min("id").over(same) != F.max("id").over(same)).alias("met")).where("met").drop("met")
+    return rare.distinct().unionByName(marked.where("counter is not null").select("id", "n", "shingle", "documents").distinct())
+
+
+def candidates(df: DataFrame, text: Column, size: int, percent: int) -> DataFrame:
+    """``(id, n, shingles, first)`` of the texts that may link to another one: their shingles that
+    other such texts hold, rarest first, and how many of these a linked set must meet.  ``id`` is
+    the text's ``copy_key``."""
+    texts = df.select(copy_key(text).alias("id"), text.alias("text"))
+    frequent = frequent_counters(texts, "text", size)
+    first = with_sets(texts, "text", size, "s", lambda n: first_shingles(n, percent))
+    # a set so small that one shingle more breaks the link can only link to an equal one
+    small = 100 * F.col("n") < percent * (F.col("n") + 1)
+    met = shared(first.select("id", "s.*"), frequent).groupBy("id", "n").agg(F.count("shingle").alias("met"))
+    # the smallest partner of a set is as large as their least overlap, and meets by its own size
     least = F.ceil(F.col("n") * percent / 100)
-    grouped = rare.unionByName(common).groupBy("id", "n").agg(F.sort_array(F.collect_list(F.struct("documents", "shingle"))).alias("s"))
+    likely = met.where(small | (F.col("met") >= 1 + F.floor(least / 10))).select("id")
+    whole = with_sets(texts.join(likely, "id", "left_semi"), "text", size, "s", lambda n: n).select("id", "s.*")
+    ranked = shared(whole, frequent).groupBy("id", "n").agg(
+        F.sort_array(F.collect_list(F.struct("documents", "shingle"))).alias("s"))
     first = F.size("s") - least + 1
-    return grouped.where(first > 0).select("id", "n", F.col("s.shingle").alias("shingles"), first.cast("int").alias("first"))
+    return ranked.where(first > 0).select("id", "n", F.col("s.shingle").alias("shingles"), first.cast("int").alias("first"))
 
 
-def set_links(shared: DataFrame, percent: int, block_sets: int = BLOCK_SETS) -> DataFrame:
-    """Links ``(a, b)`` that join up all sets of :func:`shared_shingles` with enough in common."""
-    met = shared.select("id", F.explode(F.slice("shingles", 1, F.col("first"))).alias("shingle"))
+def set_links(texts: DataFrame, percent: int, block_sets: int = BLOCK_SETS) -> DataFrame:
+    """Links ``(a, b)`` that join up all :func:`candidates` with enough in common."""
+    met = texts.select("id", F.explode(F.slice("shingles", 1, F.col("first"))).alias("shingle"))
     hubs = met.groupBy("shingle").agg(F.min("id").alias("b"))
     families = components(met.join(hubs, "shingle").select(F.col("id").alias("a"), "b"))
     sizes = families.groupBy("component").agg(F.ceil(F.count("node") / block_sets).cast("int").alias("blocks"))
-    placed = (shared.join(families, F.col("id") == F.col("node")).join(sizes, "component")
+    placed = (texts.join(families, F.col("id") == F.col("node")).join(sizes, "component")
               .withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")))
     paired = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
         "component", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"),
@@ -179,15 +233,16 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", size
     Texts without words, and null texts, have no shingles and link to nothing.  Rows with a
     null key take part; a component of such rows alone has none.
     """
-    links = set_links(cut_lineage(shared_shingles(df, text, size, percent)), percent)
-    groups = components(links)
-    rows = cut_lineage(shingle_sets(df.select(key, text), text, size, "s", False).select(key, "s.id", "s.n"))
-    owner = rows.where("n > 0").groupBy("id").agg(F.min(key).alias("low")).join(
+    whole = F.coalesce(F.col(text), F.lit(""))
+    groups = components(set_links(cut_lineage(candidates(df, whole, size, percent)), percent))
+    keyed = df.select(F.col(key).alias("key"), copy_key(whole).alias("id"), whole.alias("text"))
+    rows = cut_lineage(with_sets(keyed, "text", size, "s", lambda n: 0).select("key", "id", "s.n"))
+    owner = rows.where("n > 0").groupBy("id").agg(F.min("key").alias("low")).join(
         groups, F.col("id") == F.col("node"), "left").select("id", "low", F.coalesce("component", "id").alias("group"))
     lowest = owner.groupBy("group").agg(F.min("low").alias("component"))
     named = owner.join(lowest, "group").select("id", "component")
-    return rows.join(named, "id", "left").select(key, F.col("n").cast("long").alias("n_shingles"), F.when(
-        F.col("n") > 0, F.col("component")).otherwise(F.col(key)).alias("component"))
+    return rows.join(named, "id", "left").select(F.col("key").alias(key), F.col("n").cast("long").alias("n_shingles"), F.when(
+        F.col("n") > 0, F.col("component")).otherwise(F.col("key")).alias("component"))
 
 
 def one_of_each(df: DataFrame, key: str = "doc_id", text: str = "text", size: int = 5,
