@@ -28,8 +28,9 @@ def rows(spark):
     x = F.pmod(F.xxhash64("id"), F.lit(1000)) / 1000.0
     noise = F.pmod(F.xxhash64("id", F.lit(1)), F.lit(5)) == 0
     label = (x > 0.35).cast("int")
+    other = F.pmod(F.xxhash64("id", F.lit(2)), F.lit(997)) / 997.0
     return spark.range(1200).select("id", F.when(noise, 1 - label).otherwise(label).alias("label"),
-                                    array_to_vector(F.array(x, F.pmod(F.xxhash64("id", F.lit(2)), F.lit(997)) / 997.0)).alias("features")).cache()
+                                    array_to_vector(F.array(x, other)).alias("features")).cache()
 
 
 def mean_over_folds(rows, metric, folds, seed):
