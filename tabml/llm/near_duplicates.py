@@ -20,6 +20,7 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
@@ -32,6 +33,8 @@ from tabml.sources.sinks import cut_lineage
 SETS = StructType([StructField("n", IntegerType()), StructField("shingles", ArrayType(LongType()))])
 BLOCK_SETS = 4096
 COUNTERS = 1 << 18
+COUNTER_SHIFT = np.uint64(64 - 18)
+MANY = 1 << 62  # stands for the number of documents with a frequent shingle
 # Share of the merge threshold left to probing falls with the length of the longest list.
 PROBE_COST = 0.1
 
@@ -90,14 +93,21 @@ def first_shingles(n: int, percent: int) -> int:
     return n - least_overlap(n, percent) + 1 + n // 10
 
 
-def with_sets(df: DataFrame, text: str, size: int, into: str, kept: Callable[[int], int]) -> DataFrame:
-    """``df`` with ``into``: the size ``n`` of the set of ``text`` and its first ``kept(n)`` shingles."""
+def with_sets(df: DataFrame, text: str, size: int, into: str, kept: Callable[[int], int],
+              frequent: Broadcast | None = None) -> DataFrame:
+    """``df`` with ``into``: the size ``n`` of the set of ``text`` and its first ``kept(n)`` shingles.
+    The lowest bit of a shingle is set where its counter is among the ``frequent`` ones."""
     def prepare() -> Callable[..., pa.Array]:
+        def marked(shingles: np.ndarray) -> np.ndarray:
+            if frequent is None:
+                return shingles
+            return (shingles & ~np.uint64(1)) | frequent.value[shingles >> COUNTER_SHIFT].astype(np.uint64)
+
         def run(texts: list[str | None]) -> pa.Array:
             sets = shingle_sets(texts, size)
             first = [s[:kept(len(s))] for s in sets]
             edges = np.cumsum([0, *map(len, first)]).astype(np.int32)
-            shingles = pa.ListArray.from_arrays(edges, np.concatenate(first).view(np.int64))
+            shingles = pa.ListArray.from_arrays(edges, marked(np.concatenate(first)).view(np.int64))
             return pa.StructArray.from_arrays([pa.array([len(s) for s in sets], pa.int32()), shingles], SETS.names)
         return run
 
@@ -152,33 +162,30 @@ def family_links(sets: Sequence[np.ndarray], sizes: np.ndarray, queries: Sequenc
     return [(i, top(i)) for i in range(len(sets)) if top(i) != i]
 
 
-def frequent_counters(df: DataFrame, text: str, size: int) -> DataFrame:
-    """``(counter, documents)`` of the counters where very frequent shingles fall.
+def frequent_counters(df: DataFrame, text: str, size: int) -> np.ndarray:
+    """For each of a fixed number of counters, whether a very frequent shingle may fall there.
 
-    Rows of such a shingle would all meet in one task.  A fixed number of counters, each
-    for the many shingles of one remainder, tells where they may be; these count as shared
-    by many without being gathered.
+    Rows of such a shingle would all meet in one task.  A counter stands for the many shingles
+    of one range of hashes; those of a counter far above the mean count as shared by many
+    without being gathered.
     """
     def counters() -> Callable[[str | None], np.ndarray]:
-        return lambda text: np.unique(shingle_sets([text], size)[0] % np.uint64(COUNTERS)).astype(np.int64)
+        return lambda text: np.unique(shingle_sets([text], size)[0] >> COUNTER_SHIFT).astype(np.int64)
 
     held = document_counts(df, text, COUNTERS, counters)
-    frequent = np.flatnonzero(held > held.mean() * 4 + df.count() / 500).tolist()
-    return df.sparkSession.createDataFrame([(c, int(held[c])) for c in frequent], "counter int, documents long")
+    return held > held.mean() * 4 + df.count() / 500
 
 
-def shared(sets: DataFrame, frequent: DataFrame) -> DataFrame:
+def shared(sets: DataFrame) -> DataFrame:
     """``(id, n, shingle, documents)`` for the shingles of ``sets`` ``(id, n, shingles)`` that more than
-    one id holds, and how many rows hold them."""
+    one id holds, and how many rows hold them.  Copies of a text repeat their rows."""
     rows = sets.select("id", "n", F.explode("shingles").alias("shingle"))
-    # a shingle's counter, its remainder as an unsigned number, is in its lowest bits;
-    # there are at most COUNTERS frequent ones
-    marked = rows.join(F.broadcast(frequent), F.col("shingle").bitwiseAND(COUNTERS - 1) == F.col("counter"), "left")
-    same = Window.partitionBy("shingle")
-    rare = marked.where("counter is null").select(
-        "id", "n", "shingle", F.count("id").over(same).alias("documents"),
-        (F.min("id").over(same) != F.max("id").over(same)).alias("met")).where("met").drop("met")
-    return rare.distinct().unionByName(marked.where("counter is not null").select("id", "n", "shingle", "documents").distinct())
+    frequent = F.col("shingle").bitwiseAND(1) == 1
+    # frequent shingles stay spread as they were read
+    same = Window.partitionBy("shingle", F.when(frequent, F.spark_partition_id()).otherwise(-1))
+    return rows.select(
+        "id", "n", "shingle", F.when(frequent, F.lit(MANY)).otherwise(F.count("id").over(same)).alias("documents"),
+        (frequent | (F.min("id").over(same) != F.max("id").over(same))).alias("met")).where("met").drop("met")
 
 
 def candidates(df: DataFrame, text: Column, size: int, percent: int) -> DataFrame:
@@ -186,17 +193,18 @@ def candidates(df: DataFrame, text: Column, size: int, percent: int) -> DataFram
     other such texts hold, rarest first, and how many of these a linked set must meet.  ``id`` is
     the text's ``copy_key``."""
     texts = df.select(copy_key(text).alias("id"), text.alias("text"))
-    frequent = frequent_counters(texts, "text", size)
-    first = with_sets(texts, "text", size, "s", lambda n: first_shingles(n, percent))
+    frequent = df.sparkSession.sparkContext.broadcast(frequent_counters(texts, "text", size))
+    first = with_sets(texts, "text", size, "s", lambda n: first_shingles(n, percent), frequent)
     # a set so small that one shingle more breaks the link can only link to an equal one
     small = 100 * F.col("n") < percent * (F.col("n") + 1)
-    met = shared(first.select("id", "s.*"), frequent).groupBy("id", "n").agg(F.count("shingle").alias("met"))
+    met = shared(first.select("id", "s.*")).groupBy("id", "n").agg(F.size(F.collect_set("shingle")).alias("met"))
     # the smallest partner of a set is as large as their least overlap, and meets by its own size
     least = F.ceil(F.col("n") * percent / 100)
     likely = met.where(small | (F.col("met") >= 1 + F.floor(least / 10))).select("id")
-    whole = with_sets(texts.join(likely, "id", "left_semi"), "text", size, "s", lambda n: n).select("id", "s.*")
-    ranked = shared(whole, frequent).groupBy("id", "n").agg(
-        F.sort_array(F.collect_list(F.struct("documents", "shingle"))).alias("s"))
+    whole = with_sets(texts.join(likely, "id", "left_semi"), "text", size, "s", lambda n: n, frequent).select(
+        "id", "s.*")
+    ranked = shared(whole).groupBy("id", "n").agg(
+        F.sort_array(F.collect_set(F.struct("documents", "shingle"))).alias("s"))
     first = F.size("s") - least + 1
     return ranked.where(first > 0).select("id", "n", F.col("s.shingle").alias("shingles"), first.cast("int").alias("first"))
 
