@@ -17,6 +17,7 @@ Jaccard similarity of ``percent`` or more.  Equal texts count as one.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -44,8 +45,14 @@ _BASE = 0x9E3779B97F4A7C13  # odd, so that its powers have inverses modulo 2^64
 _MIX = np.uint64(0xBF58476D1CE4E5B9)
 
 
+@lru_cache(maxsize=4)
+def _power_table(base: int, size: int) -> np.ndarray:
+    return np.cumprod(np.concatenate([np.ones(1, np.uint64), np.full(size, base, np.uint64)]))
+
+
 def _powers(base: int, n: int) -> np.ndarray:
-    return np.cumprod(np.concatenate([np.ones(1, np.uint64), np.full(n, base, np.uint64)]))
+    """At least the first ``n + 1`` powers; tables of doubling sizes are kept for the next texts."""
+    return _power_table(base, 1 << max(20, n.bit_length()))
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
