@@ -92,7 +92,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     scorer = tox.fit(documents, read_table(spark, data_dir, "labels"), usable=~held_out())
     score = F.col("toxicity.score")
     return tox.toxicity(documents, scorer).select(
-        "doc_id", held_out().alias("held_out"), score.alias("score"), (score >= 0.5).cast("int").alias("predicted"),
+        "doc_id", held_out().alias("held_out"), score.alias("score"), (score > 0.5).cast("int").alias("predicted"),
         F.col("toxicity.neighbours.id").alias("nearest_examples"), F.col("toxicity.terms").alias("terms"))
 
 

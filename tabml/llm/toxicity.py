@@ -114,7 +114,9 @@ class NearestExamples:
         votes = [self._vote([n for n in self.index.nearest(v, k + 1) if n[0] != i][:k])
                  for i, v in enumerate(vectors)]
         bare = np.array([v is None for v in votes], bool)
-        self.without_terms = (self.labels[bare].sum() + 0.5) / (bare.sum() + 1) if bare.any() else 0.5
+        # few or no examples without neighbours: the rate of all examples counts as one more of them
+        rate = (self.labels.sum() + 0.5) / (len(self.labels) + 1)
+        self.without_terms = float((self.labels[bare].sum() + rate) / (bare.sum() + 1))
         self._calibrate(np.array([v for v in votes if v is not None]), self.labels[~bare])
         self.remembered: dict[tuple, tuple[float, list[dict]]] = {}
 
@@ -206,7 +208,8 @@ def toxicity(df: DataFrame, scorer: NearestExamples, text: str = "text", into: s
     """``df`` with ``into``: a ``score`` from 0 to 1, the nearest examples and the telling terms found.
 
     Texts without telling terms, null and empty ones included, score as the examples without
-    such terms do.
+    such terms do, or as all examples if each has some.  Without any examples every score is 0.5,
+    which speaks for neither label.
     """
     shared = df.sparkSession.sparkContext.broadcast(scorer)
 

@@ -3,6 +3,7 @@ from __future__ import annotations
 import corpus_pipeline
 from tabml.llm.words import plain_words
 from tabml.sources import read_table
+from tests.llm.rows import odd
 
 
 def test_every_stage_takes_effect(spark, data_root):
@@ -22,3 +23,10 @@ def test_every_stage_takes_effect(spark, data_root):
         own = plain_words(r["text"])
         assert not any(tuple(own[i:i + 10]) in windows for i in range(len(own) - 9))
         assert "@mail" not in r["text"]
+
+
+def test_without_usable_labels_no_document_counts_as_toxic(spark, scratch):
+    docs = odd(spark)
+    for name, rows in (("none", []), ("unknown", [(1000, 1), (1001, 0)])):
+        spark.createDataFrame(rows, "doc_id long, toxic int").write.parquet(f"{scratch}/{name}/labels.parquet")
+        assert corpus_pipeline.drop_toxic(spark, docs, f"{scratch}/{name}").count() == 9

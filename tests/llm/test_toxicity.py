@@ -52,3 +52,10 @@ def test_odd_rows_and_empty_tables(spark, labelled):
     nothing = tox.fit(empty(spark), labels.limit(0))
     assert [r["toxicity"]["score"] for r in tox.toxicity(odd(spark), nothing).collect()] == [0.5] * 9
     assert tox.toxicity(empty(spark), nothing).count() == 0
+
+
+def test_texts_without_telling_terms_score_as_all_examples_if_each_has_some():
+    examples = [(i, int(i % 4 == 0), {int(i % 4 == 0): 1}) for i in range(100)]
+    scorer = tox.NearestExamples(["calm", "grumbug"], np.array([75, 25]), 100, 15, examples)
+    assert [scorer(t)["score"] for t in ("neither word", "", None)] == [pytest.approx(25.5 / 101)] * 3
+    assert scorer("grumbug")["score"] > 0.5 > scorer("calm")["score"]
