@@ -29,7 +29,18 @@ MAIL_HOST = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 ADDRESS = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 DIGIT_GROUPS = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
+IBAN_HEAD = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?=\x20?[A-Z0-9])")
+# Characters of an account number, by the country code it begins with.
+IBAN_LENGTHS = {country: length for length, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV", 22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR",
+    27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA",
+    30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU"}.items() for country in countries.split()}
+IBAN_REST = {length: re.compile(rf"(?:\x20?[A-Z0-9]){{{length - 4}}}(?![A-Za-z0-9])") for length in IBAN_LENGTHS.values()}
+# With an unlisted country code, the longest run is the account number.
+IBAN_REST[None] = re.compile(r"(?:\x20?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
 
 # Words that, within CONTEXT_CHARS before or after a span, make its kind more likely.
 CONTEXT = {
@@ -79,6 +90,17 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", free)
 
 
+def _ibans(text: str) -> Iterator[tuple[int, int]]:
+    """From each country code and check digits on, as far as the country's account numbers reach,
+    so that a bank code, an amount or another account may follow."""
+    free = 0
+    for head in IBAN_HEAD.finditer(text):
+        rest = IBAN_REST[IBAN_LENGTHS.get(head[0][:2])].match(text, head.end()) if head.start() >= free else None
+        if rest and mod97((head[0] + rest[0]).replace(" ", "")):
+            yield head.start(), rest.end()
+            free = rest.end()
+
+
 def _matches(pattern: re.Pattern, valid: Callable[[str], bool]) -> Callable[[str], Iterator[tuple[int, int]]]:
     return lambda text: (m.span() for m in pattern.finditer(text) if valid(m[0]))
 
@@ -92,7 +114,7 @@ FINDERS: dict[str, Callable[[str], Iterator[tuple[int, int]]]] = {
     "ip": _matches(ADDRESS, lambda m: all(len(n := x.lstrip("0")) < 4 and int(n or 0) <= 255 for x in m.split("."))),
     "card": _matches(DIGIT_GROUPS, lambda m: 13 <= len(d := _digits(m)) <= 19 and luhn(d)),
     "phone": _matches(PHONE, lambda m: 9 <= len(_digits(m)) <= 15),
-    "iban": _matches(IBAN, lambda m: mod97(m.replace(" ", ""))),
+    "iban": _ibans,
 }
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -36,8 +37,20 @@ def test_kinds_context_and_masks(spark):
     assert rows.first()["t"] == "é mail <email>, card <card>, call <phone>, IBAN <iban>."
 
 
+@pytest.mark.parametrize(("text", "accounts"), [
+    ("IBAN DE89 3704 0044 0532 0130 00 BIC COBADEFFXXX", ["DE89 3704 0044 0532 0130 00"]),
+    ("from DE89370400440532013000 EUR 500", ["DE89370400440532013000"]),
+    ("GB82 WEST 1234 5698 7654 32 DE89 3704 0044 0532 0130 00",
+     ["GB82 WEST 1234 5698 7654 32", "DE89 3704 0044 0532 0130 00"]),
+    ("NR AB12 IBAN DE89 3704 0044 0532 0130 00", ["DE89 3704 0044 0532 0130 00"]),
+    ("DE89 3704 0044 0532 0130 00X, DE88 3704 0044 0532 0130 00", []),
+])
+def test_account_numbers_end_where_their_country_has_them_end(text, accounts):
+    assert [text[s["start"]:s["end"]] for s in find_spans(text) if s["kind"] == "iban"] == accounts
+
+
 def test_very_long_runs_take_linear_time():
-    for part in ("a", "1", "1.", "a@", "+1 "):
+    for part in ("a", "1", "1.", "a@", "+1 ", "DE89 "):
         find_spans(part * 300_000)
 
 
