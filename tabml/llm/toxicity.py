@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Callable, Sequence
 from itertools import chain
+from statistics import NormalDist
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -158,19 +159,22 @@ class NearestExamples:
         return {"score": score, "neighbours": near, "terms": [self.terms[t] for t in counts]}
 
 
-def telling_terms(examples: DataFrame, limit: int, least: int = 4, strength: float = 40.0) -> list[str]:
-    """Words and stems (``STEM`` letters and a star) found in at least ``least`` examples whose chi-squared association with the label
-    exceeds ``strength``; the ``limit`` strongest, which bounds the vectors."""
+def telling_terms(examples: DataFrame, limit: int, least: int = 4, chance: float = 0.05) -> list[str]:
+    """Words and stems (``STEM`` letters and a star) found in at least ``least`` examples whose
+    chi-squared association with the label is significant; the ``limit`` strongest, which bounds
+    the vectors.  ``chance`` is the level for all words together: how likely any word passes if none
+    has to do with the label."""
     rows, positive = examples.agg(F.count("label"), F.sum("label")).first()
     if not positive or positive == rows:
         return []
     words = F.array_distinct(F.split(lowered(F.col("text")), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"))
     stems = F.transform(F.filter(words, lambda w: F.length(w) > STEM), lambda w: F.concat(F.left(w, F.lit(STEM)), F.lit("*")))
-    held = (examples.select("label", F.explode(F.concat(words, F.array_distinct(stems))).alias("word")).where("word != ''")
-            .groupBy("word").agg(F.count("label").alias("n"), F.sum("label").alias("y")).where(F.col("n") >= least))
+    met = examples.select("label", F.explode(F.concat(words, F.array_distinct(stems))).alias("word")).where("word != ''")
+    held = cut_lineage(met.groupBy("word").agg(F.count("label").alias("n"), F.sum("label").alias("y")).where(F.col("n") >= least))
     n, y = F.col("n").cast("double"), F.col("y").cast("double")
     gap = y * (rows - positive) - (n - y) * positive
     chi = rows * gap * gap / (n * (rows - n + 1e-9) * positive * (rows - positive))
+    strength = NormalDist().inv_cdf(chance / 2 / max(1, held.count())) ** 2
     strong = held.withColumn("chi", chi).where(F.col("chi") > strength)
     return [r["word"] for r in strong.orderBy(F.desc("chi"), "word").limit(limit).collect()]
 

@@ -30,3 +30,12 @@ def test_without_usable_labels_no_document_counts_as_toxic(spark, scratch):
     for name, rows in (("none", []), ("unknown", [(1000, 1), (1001, 0)])):
         spark.createDataFrame(rows, "doc_id long, toxic int").write.parquet(f"{scratch}/{name}/labels.parquet")
         assert corpus_pipeline.drop_toxic(spark, docs, f"{scratch}/{name}").count() == 9
+
+
+def test_few_labels_are_enough_to_drop_toxic_documents(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    docs = read_table(spark, folder, "documents")
+    kept = corpus_pipeline.drop_toxic(spark, docs, folder)
+    dropped = docs.join(kept, "doc_id", "left_anti").collect()
+    assert 0 < len(dropped) < 0.2 * docs.count()
+    assert all({b"trash", b"scum", b"moron", b"loser", b"disgusting"} & set(plain_words(r["text"])) for r in dropped)

@@ -59,3 +59,9 @@ def test_texts_without_telling_terms_score_as_all_examples_if_each_has_some():
     scorer = tox.NearestExamples(["calm", "grumbug"], np.array([75, 25]), 100, 15, examples)
     assert [scorer(t)["score"] for t in ("neither word", "", None)] == [pytest.approx(25.5 / 101)] * 3
     assert scorer("grumbug")["score"] > 0.5 > scorer("calm")["score"]
+
+
+def test_a_few_balanced_examples_are_enough_to_tell_words(spark):
+    texts = [" ".join([*words(40, i, 3000), "grumbug" if i % 2 else "calm"]) for i in range(24)]
+    examples = spark.createDataFrame([(t, i % 2) for i, t in enumerate(texts)], "text string, label int")
+    assert {"grumbug", "calm"} <= set(tox.telling_terms(examples, 100))
