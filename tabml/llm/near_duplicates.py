@@ -240,6 +240,19 @@ def set_links(texts: DataFrame, percent: int, block_sets: int = BLOCK_SETS) -> D
     return paired.groupBy("component", "i", "j").applyInArrow(search, "a long, b long")
 
 
+def grouped(df: DataFrame, key: str, text: str, size: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """``(key, id, n)`` for every row of ``df``: the :func:`copy_key` of its text and the size of its
+    shingle set; and ``(id, low, group)`` for every text with shingles: its smallest key and the
+    group that links join it to."""
+    whole = F.coalesce(F.col(text), F.lit(""))
+    groups = components(set_links(cut_lineage(candidates(df, whole, size, percent)), percent))
+    keyed = df.select(F.col(key).alias("key"), copy_key(whole).alias("id"), whole.alias("text"))
+    rows = cut_lineage(with_sets(keyed, "text", size, "s", lambda n: 0).select("key", "id", "s.n"))
+    owner = rows.where("n > 0").groupBy("id").agg(F.min("key").alias("low")).join(
+        groups, F.col("id") == F.col("node"), "left").select("id", "low", F.coalesce("component", "id").alias("group"))
+    return rows, owner
+
+
 def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", size: int = 5,
                     percent: int = 80) -> DataFrame:
     """``(key, n_shingles, component)`` for every row of ``df``: the size of its shingle set and the
@@ -248,12 +261,7 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", size
     Texts without words, and null texts, have no shingles and link to nothing.  Rows with a
     null key take part; a component of such rows alone has none.
     """
-    whole = F.coalesce(F.col(text), F.lit(""))
-    groups = components(set_links(cut_lineage(candidates(df, whole, size, percent)), percent))
-    keyed = df.select(F.col(key).alias("key"), copy_key(whole).alias("id"), whole.alias("text"))
-    rows = cut_lineage(with_sets(keyed, "text", size, "s", lambda n: 0).select("key", "id", "s.n"))
-    owner = rows.where("n > 0").groupBy("id").agg(F.min("key").alias("low")).join(
-        groups, F.col("id") == F.col("node"), "left").select("id", "low", F.coalesce("component", "id").alias("group"))
+    rows, owner = grouped(df, key, text, size, percent)
     lowest = owner.groupBy("group").agg(F.min("low").alias("component"))
     named = owner.join(lowest, "group").select("id", "component")
     return rows.join(named, "id", "left").select(F.col("key").alias(key), F.col("n").cast("long").alias("n_shingles"), F.when(
@@ -262,8 +270,13 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", size
 
 def one_of_each(df: DataFrame, key: str = "doc_id", text: str = "text", size: int = 5,
                 percent: int = 80) -> DataFrame:
-    """The rows of ``df`` without near duplicates: of each component the document with the smallest
-    key stays.  Rows that repeat both key and text count as copies too."""
-    found = near_duplicates(df, key, text, size, percent)
-    extra = found.where(~F.col("component").eqNullSafe(F.col(key))).select(key).distinct()
-    return df.join(extra, key, "left_anti").select(*df.columns).dropDuplicates([key, text])
+    """The rows of ``df`` without near duplicates: of each group the document with the smallest key
+    stays, one with a null key only if no other has a key.  Rows that repeat both key and text
+    count as copies too.  Rows are told apart by key and text, so a key may stand for several texts."""
+    rows, owner = grouped(df, key, text, size, percent)
+    first = owner.groupBy("group").agg(F.min(F.struct(F.col("low").isNull().alias("unnamed"), "low", "id")).alias("first"))
+    stays = owner.join(first, "group").select("id", "first")
+    extra = rows.join(stays, "id").where(~(F.col("key").eqNullSafe(F.col("first.low")) & (F.col("id") == F.col("first.id"))))
+    extra = extra.select(F.col("key").alias("_key"), F.col("id").alias("_id")).distinct()
+    same = df[key].eqNullSafe(extra["_key"]) & (copy_key(F.coalesce(df[text], F.lit(""))) == extra["_id"])
+    return df.join(extra, same, "left_anti").select(*df.columns).dropDuplicates([key, text])

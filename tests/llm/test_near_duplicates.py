@@ -78,3 +78,14 @@ def test_odd_rows(spark):
     assert by_id[1, 0] == 1 and by_id[2, 0] == 2 and by_id[3, 0] == 3 and by_id[None, 1] is None
     assert dup.one_of_each(odd(spark)).count() == 8
     assert dup.near_duplicates(empty(spark)).count() == 0
+
+
+def test_one_of_each_tells_rows_apart_by_key_and_text(spark):
+    copied, near, other, lone = (" ".join(words(60, n)) for n in range(4))
+    rows = [(1, copied), (7, copied), (7, lone), (None, copied + " more"), (None, near), (None, near + " more"),
+            (8, other), (8, other + " more"), (9, ""), (None, None)]
+    kept = dup.one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(kept) == 6
+    assert {(1, copied), (7, lone), (9, ""), (None, None)} < set(map(tuple, kept))
+    assert sorted((r["doc_id"] or 0, r["text"].split()[0]) for r in kept if r["text"] and r["doc_id"] in (None, 8)) == [
+        (0, near.split()[0]), (8, other.split()[0])]
