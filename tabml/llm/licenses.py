@@ -13,6 +13,7 @@ from __future__ import annotations
 import math
 import re
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from tabml.llm.columns import copy_key, lowered
 
 NON_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-STEP = 32  # words between block starts; a block has twice as many, a template at most one more
+STEP = 32  # words between block starts; a block has twice as many, a template at most one more; longer ones get longer steps
 
 
 @dataclass(frozen=True)
@@ -35,8 +36,16 @@ class Template:
     def words(self) -> list[str]:
         return re.findall("[0-9a-z]+", self.text.lower())
 
+    @property
+    def step(self) -> int:
+        """``STEP``, doubled until the template lies whole in one block wherever it starts."""
+        step = STEP
+        while len(self.words) > step + 1:
+            step *= 2
+        return step
+
 
-# Names of licences, and opening sentences of their usual notices.
+# Names of licences, and sentences of their usual notices and disclaimers.
 TEMPLATES = (
     Template("mit", "mit license", exact=True),
     Template("apache", "apache license", exact=True),
@@ -44,12 +53,28 @@ TEMPLATES = (
     Template("mit", "Released under the MIT License"),
     Template("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
                     "software and associated documentation files"),
+    Template("mit", "The above copyright notice and this permission notice shall be included in all copies or "
+                    "substantial portions of the Software"),
+    Template("mit", "The software is provided \"as is\", without warranty of any kind, express or implied, including but "
+                    "not limited to the warranties of merchantability, fitness for a particular purpose and noninfringement"),
+    Template("mit", "In no event shall the authors or copyright holders be liable for any claim, damages or other "
+                    "liability, whether in an action of contract, tort or otherwise"),
     Template("apache", "Licensed under the Apache License, Version 2.0"),
     Template("apache", "you may not use this file except in compliance with the License"),
+    Template("apache", "Unless required by applicable law or agreed to in writing, software distributed under the License "
+                       "is distributed on an \"as is\" basis, without warranties or conditions of any kind, either express "
+                       "or implied"),
     Template("gpl", "This program is free software: you can redistribute it and/or modify it under the terms "
                     "of the GNU General Public License"),
+    Template("gpl", "This program is distributed in the hope that it will be useful, but without any warranty; without "
+                    "even the implied warranty of merchantability or fitness for a particular purpose"),
     Template("bsd", "Redistribution and use in source and binary forms, with or without modification, are "
                     "permitted provided that the following conditions are met"),
+    Template("bsd", "provided by the copyright holders and contributors \"as is\" and any express or implied warranties, "
+                    "including, but not limited to, the implied warranties of merchantability and fitness for a "
+                    "particular purpose"),
+    Template("bsd", "In no event shall the copyright holder or contributors be liable for any direct, indirect, "
+                    "incidental, special, exemplary, or consequential damages"),
     Template("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
     Template("cc-by-nc", "Licensed under CC BY-NC 4.0"),
     Template("cc-by-sa", "Licensed under CC BY-SA 4.0"),
@@ -63,9 +88,10 @@ def document_frequency(df: DataFrame, words: Column, vocabulary: list[str]) -> d
     return {r["word"]: r["count"] for r in rows}
 
 
-def matches(df: DataFrame, text: Column, templates: tuple[Template, ...], share: float) -> DataFrame:
+def matches(df: DataFrame, text: Column, templates: tuple[Template, ...], share: float, step: int) -> DataFrame:
     """``(copy, label, exact, start, score)``: each place of an exact template and each block that
-    contains enough of another one, with the word it starts at.  ``copy`` names the text."""
+    contains enough of another one, with the word it starts at.  ``copy`` names the text.  Blocks start every
+    ``step`` words, which no template exceeds by more than one."""
     words = F.array_remove(F.split(lowered(text), NON_WORDS), "")
     vocabulary = sorted({w for t in templates for w in t.words})
     held = document_frequency(df, words, vocabulary)
@@ -73,8 +99,6 @@ def matches(df: DataFrame, text: Column, templates: tuple[Template, ...], share:
 
     rows = []
     for number, t in enumerate(templates):
-        if len(t.words) > STEP + 1:
-            raise ValueError(f"a template has at most {STEP + 1} words: {t.text}")
         ranked = sorted(set(t.words), key=order.index)
         least = len(ranked) if t.exact else math.ceil(share * len(ranked))
         rows += [(number, t.label, t.exact, t.words, ranked, least, place, ranked[place])
@@ -88,8 +112,8 @@ def matches(df: DataFrame, text: Column, templates: tuple[Template, ...], share:
     for word in sorted({r[-1] for r in rows}):
         possible = possible | F.contains(plain, F.lit(word))
     blocks = (df.where(possible).select(copy_key(text).alias("copy"), words.alias("words")).where(F.size("words") > 0)
-              .select("copy", F.posexplode(F.transform(F.sequence(F.lit(0), F.expr(f"int((size(words) - 1) div {STEP})")),
-                                                       lambda b: F.slice("words", b * STEP + 1, 2 * STEP))).alias("b", "block"))
+              .select("copy", F.posexplode(F.transform(F.sequence(F.lit(0), F.expr(f"int((size(words) - 1) div {step})")),
+                                                       lambda b: F.slice("words", b * step + 1, 2 * step))).alias("b", "block"))
               .withColumn("known", F.array_intersect(F.array(*[F.lit(w) for w in order]), F.col("block"))))
     met = (blocks.select("*", F.posexplode("known").alias("at", "word")).join(F.broadcast(needed), "word")
            .where(F.size("known") >= F.col("least"))
@@ -97,9 +121,9 @@ def matches(df: DataFrame, text: Column, templates: tuple[Template, ...], share:
     common = F.size(F.array_intersect("known", "ranked"))
     found = met.withColumn("common", common).where(F.col("common") >= F.col("least"))
     # an exact phrase counts in the block in whose first half it starts
-    places = F.filter(F.sequence(F.lit(0), F.lit(STEP - 1)), lambda i: F.slice("block", i + 1, F.size("phrase")) == F.col("phrase"))
+    places = F.filter(F.sequence(F.lit(0), F.lit(step - 1)), lambda i: F.slice("block", i + 1, F.size("phrase")) == F.col("phrase"))
     starts = F.when(F.col("exact"), places).otherwise(F.array(F.lit(0)))
-    first = (F.col("b") * STEP).cast("long")
+    first = (F.col("b") * step).cast("long")
     return found.select("copy", "label", "exact", F.explode(F.transform(starts, lambda i: first + i)).alias("start"),
                         (F.col("common") / F.size("ranked")).alias("score")).distinct()
 
@@ -115,7 +139,9 @@ def license_scan(df: DataFrame, text: str = "text", into: str = "license", share
     """
     whole = F.coalesce(F.col(text), F.lit(""))
     exact = F.col("exact")
-    found = matches(df, whole, templates, share).groupBy("copy").agg(
+    steps = sorted({t.step for t in templates})
+    met = [matches(df, whole, tuple(t for t in templates if t.step == step), share, step) for step in steps]
+    found = reduce(DataFrame.unionByName, met).groupBy("copy").agg(
         F.count_if(exact).alias("n_exact"), F.min(F.when(exact, F.col("start"))).alias("first"),
         F.max(F.when(exact, F.col("start"))).alias("last"),
         F.sort_array(F.collect_set(F.when(exact, F.col("label")))).alias("exact_labels"),

@@ -35,3 +35,17 @@ def test_odd_rows_and_empty_tables(spark):
     rows = license_scan(odd(spark)).collect()
     assert len(rows) == 9 and all(r["license"]["score"] == 0 for r in rows)
     assert license_scan(empty(spark)).count() == 0
+
+
+def test_templates_of_any_length_are_found_wherever_blocks_begin(spark):
+    long, short = Template("long", " ".join(f"t{i}" for i in range(150))), Template("short", "one two three four")
+    texts = [" ".join([*words(n, n), *long.words, *words(40, 1)]) for n in (0, 31, 127, 128, 200)]
+    texts.append(" ".join([*short.words[:2], *words(80, 1), *short.words[2:]]))  # too far apart for a short template
+    rows = license_scan(documents(spark, texts), templates=(long, short)).orderBy("doc_id").collect()
+    assert [r["license"]["labels"] for r in rows] == [["long"]] * 5 + [[]]
+
+
+def test_a_disclaimer_alone_names_its_licence(spark):
+    text = ("THE SOFTWARE IS PROVIDED \"AS IS\", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT "
+            "LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT.")
+    assert license_scan(documents(spark, [text])).first()["license"]["labels"] == ["mit"]
