@@ -22,11 +22,13 @@ ASSIGN = (r"""(?:[Pp][Aa][Ss][Ss][Ww][Oo][Rr][Dd]|[Pp][Aa][Ss][Ss][Ww][Dd]|[Ss][
           r"""|[Tt][Oo][Kk][Ee][Nn]|[Aa][Pp][Ii]_?[Kk][Ee][Yy])["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 ACCESS = r"AKIA[A-Z0-9]+"
 HEX = r"[0-9a-f]{24,}"
-# A candidate holds a digit and a letter within 20 or more characters of base-64 text.
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{20,}"
+# A candidate is 20 or more characters of base-64 text that hold a digit and a letter, or letters or digits alone.
+CANDIDATE = (r"(?<![A-Za-z0-9+/_=-])(?:(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{20,}"
+             r"|(?:[A-Za-z]{20,}|[0-9]{20,})(?![A-Za-z0-9+/_=-]))")
 WINDOW = 20
 # Entropy limits in bits per character of a window, by the class of a candidate's characters.
-LIMITS = {"digits_and_hex": 3.0, "one_case": 3.5, "mixed": 3.7}
+# Letters alone may be a long word, which stays below their limit.
+LIMITS = {"letters": 3.9, "digits": 2.6, "digits_and_hex": 3.0, "one_case": 3.5, "mixed": 3.7}
 # Strings that are random by design but no secrets: checksums named as such, UUIDs, placeholders.
 ALLOWED = (r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$", r"(?i)example|sample|placeholder|dummy",
            r"^sha(256|384|512)-", r"^(.)\1+$")
@@ -107,7 +109,8 @@ def find_secrets(df: DataFrame, text: str = "text", into: str = "secrets",
     known = F.concat(_spans(assign, "assign"), _spans(access, "access"), _spans(located(whole, HEX), "hex"))
 
     def limit(match: Column) -> Column:
-        return (F.when(match.rlike("^[0-9a-fA-F-]+$"), LIMITS["digits_and_hex"])
+        return (F.when(match.rlike("^[A-Za-z]+$"), LIMITS["letters"]).when(match.rlike("^[0-9]+$"), LIMITS["digits"])
+                .when(match.rlike("^[0-9a-fA-F-]+$"), LIMITS["digits_and_hex"])
                 .when(match.rlike("[a-z]") & match.rlike("[A-Z]"), LIMITS["mixed"]).otherwise(LIMITS["one_case"]))
 
     def free(m: Column, spans: Column) -> Column:
