@@ -3,7 +3,7 @@
 Examples and documents are TF-IDF vectors over the words and word beginnings that tell the
 labels apart.  The
 nearest examples by exact cosine vote, each with its similarity as weight, and the vote is
-calibrated on the examples themselves, each judged by the others.  The search walks a
+calibrated on the examples themselves, each judged by the others in a Spark job.  The search walks a
 block-max inverted index: examples lie in blocks, each term keeps its largest weight per
 block, and a block is read only if the sum of those maxima can still beat the nearest
 examples found so far.
@@ -11,7 +11,6 @@ examples found so far.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Callable, Sequence
 from itertools import chain
 from statistics import NormalDist
@@ -23,6 +22,7 @@ from pyspark.sql.types import (ArrayType, DoubleType, IntegerType, LongType, Str
 
 from tabml.llm.batches import attach, document_counts
 from tabml.llm.columns import lowered
+from tabml.llm.examples import labelled_examples
 from tabml.llm.words import plain_words
 from tabml.sources.sinks import cut_lineage
 
@@ -32,10 +32,11 @@ VERDICT = StructType([
         StructField("id", LongType()), StructField("similarity", DoubleType()),
         StructField("label", IntegerType())]))),
     StructField("terms", ArrayType(StringType()))])
-BLOCK = 64
+BLOCK = 256
 # Words longer than this also count by their first letters, which joins inflected forms.
 STEM = 5
 REMEMBERED = 500_000
+Vector = tuple[np.ndarray, np.ndarray]
 
 
 class Terms(dict):
@@ -62,81 +63,97 @@ class Terms(dict):
 
 
 class BlockMaxIndex:
-    """Inverted lists of unit vectors, cut at block borders, with the largest weight of each part."""
+    """Inverted lists of unit vectors, cut at block borders, with the largest weight of each part.
 
-    def __init__(self, vectors: Sequence[dict[int, float]], terms: int):
+    A vector is a pair of arrays: its terms, ascending, and their weights.  Lists and maxima
+    exist only where a term occurs.
+    """
+
+    def __init__(self, vectors: Sequence[Vector], terms: int):
         # examples with the same strongest terms share blocks, which keeps the maxima telling
-        self.order = sorted(range(len(vectors)), key=lambda i: (sorted(vectors[i], key=lambda t: -vectors[i][t]), i))
-        self.blocks = -(-len(vectors) // BLOCK)
-        self.highest = np.zeros((terms, self.blocks))
-        lists: dict[tuple[int, int], tuple[list[int], list[float]]] = {}
-        for place, i in enumerate(self.order):
-            for term, weight in vectors[i].items():
-                slots, weights = lists.setdefault((term, place // BLOCK), ([], []))
-                slots.append(place % BLOCK)
-                weights.append(weight)
-                self.highest[term, place // BLOCK] = max(self.highest[term, place // BLOCK], weight)
-        self.lists = {k: (np.array(s), np.array(w)) for k, (s, w) in lists.items()}
-
-    def nearest(self, vector: dict[int, float], k: int) -> list[tuple[int, float]]:
+        self.order = sorted(range(len(vectors)), key=lambda i: (vectors[i][0][np.argsort(-vectors[i][1], kind="stable")].tolist(), i))
+        self.blocks, self.query = -(-len(vectors) // BLOCK), np.zeros(terms)
+        sizes = [len(vectors[i][0]) for i in self.order]
+        places = np.repeat(np.arange(len(vectors)), sizes)
+        self.edges = np.concatenate([[0], np.cumsum(np.bincount(places // BLOCK, minlength=self.blocks))]).astype(np.int64)
+        self.slots = places % BLOCK
+        self.terms = np.concatenate([vectors[i][0] for i in self.order] or [np.zeros(0, np.int64)])
+        self.weights = np.concatenate([vectors[i][1] for i in self.order] or [np.zeros(0)])
+        by_term = np.lexsort((places, self.terms))
+        parts, first = np.unique(self.terms[by_term] * max(1, self.blocks) + places[by_term] // BLOCK, return_index=True)
+        self.highest = np.maximum.reduceat(self.weights[by_term], first) if len(first) else np.zeros(0)
+        self.highest_in = parts % max(1, self.blocks)
+        self.term_edges = np.searchsorted(parts, np.arange(terms + 1) * max(1, self.blocks))
+
+    def nearest(self, vector: Vector, k: int) -> list[tuple[int, float]]:
         """The ``k`` examples of highest cosine above 0, as (example, cosine), nearest first.
         Of equally near examples any may be returned, always the same ones."""
-        if not vector or not self.blocks:
+        terms, weights = vector
+        if not len(terms) or not self.blocks:
             return []
-        terms = list(vector)
-        bounds = np.array([vector[t] for t in terms]) @ self.highest[terms]
-        best: list[tuple[float, int]] = []
+        parts = [slice(self.term_edges[t], self.term_edges[t + 1]) for t in terms.tolist()]
+        bounds = np.bincount(np.concatenate([self.highest_in[p] for p in parts]), np.concatenate(
+            [w * self.highest[p] for w, p in zip(weights.tolist(), parts, strict=True)]), minlength=self.blocks)
+        self.query[terms] = weights
+        scores, places = np.zeros(0), np.zeros(0, np.int64)
         for block in np.argsort(-bounds, kind="stable").tolist():
-            if bounds[block] <= 0 or len(best) == k and bounds[block] <= -best[-1][0]:
+            if bounds[block] <= 0 or len(scores) == k and bounds[block] <= scores[-1]:
                 break
-            scores = np.zeros(BLOCK)
-            for t in terms:
-                if (t, block) in self.lists:
-                    slots, weights = self.lists[t, block]
-                    scores[slots] += vector[t] * weights
-            best += [(-scores[s], block * BLOCK + s) for s in np.flatnonzero(scores).tolist()]
-            best = sorted(best)[:k]
-        return [(self.order[place], -score) for score, place in best]
+            own = slice(self.edges[block], self.edges[block + 1])
+            found = np.bincount(self.slots[own], self.query[self.terms[own]] * self.weights[own], minlength=BLOCK)
+            slots = np.flatnonzero(found > (scores[-1] if len(scores) == k else 0))
+            if not len(slots):
+                continue
+            scores, places = np.append(scores, found[slots]), np.append(places, block * BLOCK + slots)
+            best = np.lexsort((places, -scores))[:k]
+            scores, places = scores[best], places[best]
+        self.query[terms] = 0
+        return [(self.order[p], s) for p, s in zip(places.tolist(), scores.tolist(), strict=True)]
 
 
 class NearestExamples:
-    """Scores texts by their nearest labelled examples."""
+    """Scores texts by their nearest labelled examples.
+
+    ``documents`` counts the documents holding each term, ``total`` all of them, and an example
+    is ``(id, label, its terms, repeated as they are)``.  Votes become rates by :meth:`calibrate`.
+    """
 
     def __init__(self, terms: Sequence[str], documents: np.ndarray, total: int, k: int,
-                 examples: Sequence[tuple[int, int, dict[int, int]]]):
+                 examples: Sequence[tuple[int, int, Sequence[int]]]):
         self.terms, self.k = list(terms), k
         self.reader = Terms(terms)
         self.idf = np.log((1 + total) / (1 + documents)) + 1
         self.ids = [i for i, _, _ in examples]
         self.labels = np.array([y for _, y, _ in examples], np.float64)
-        vectors = [self._vector(counts) for _, _, counts in examples]
-        self.index = BlockMaxIndex(vectors, len(terms))
-        # An example's own copy is its first neighbour; the others judge it.
-        votes = [self._vote([n for n in self.index.nearest(v, k + 1) if n[0] != i][:k])
-                 for i, v in enumerate(vectors)]
-        bare = np.array([v is None for v in votes], bool)
-        # few or no examples without neighbours: the rate of all examples counts as one more of them
-        rate = (self.labels.sum() + 0.5) / (len(self.labels) + 1)
-        self.without_terms = float((self.labels[bare].sum() + rate) / (bare.sum() + 1))
-        self._calibrate(np.array([v for v in votes if v is not None]), self.labels[~bare])
+        self.index = BlockMaxIndex([self._vector(found) for _, _, found in examples], len(terms))
         self.remembered: dict[tuple, tuple[float, list[dict]]] = {}
+        self.calibrate([None] * len(examples))
 
-    def _vector(self, counts: dict[int, int]) -> dict[int, float]:
-        weights = {t: (1 + np.log(n)) * self.idf[t] for t, n in counts.items()}
-        length = np.sqrt(sum(w * w for w in weights.values()))
-        return {t: float(w / length) for t, w in weights.items()}
+    def _vector(self, found: Sequence[int]) -> Vector:
+        terms, counts = np.unique(np.array(found, np.int64), return_counts=True)
+        weights = (1 + np.log(counts)) * self.idf[terms]
+        return terms, weights / np.sqrt((weights * weights).sum()) if len(terms) else weights
 
     def _vote(self, neighbours: list[tuple[int, float]]) -> float | None:
         weight = sum(s for _, s in neighbours)
-        return sum(s * self.labels[i] for i, s in neighbours) / weight if weight else None
+        return float(sum(s * self.labels[i] for i, s in neighbours) / weight) if weight else None
 
-    def _calibrate(self, votes: np.ndarray, labels: np.ndarray) -> None:
-        """Rate of label 1 by size of the vote, made to rise with it."""
-        order = np.argsort(votes, kind="stable")
-        parts = [p for p in np.array_split(order, 20) if len(p)]
+    def vote_of_others(self, example: int, found: Sequence[int]) -> float | None:
+        """What the examples nearest to an example, itself left out, say about it."""
+        near = self.index.nearest(self._vector(found), self.k + 1)
+        return self._vote([n for n in near if self.ids[n[0]] != example][:self.k])
+
+    def calibrate(self, votes: Sequence[float | None]) -> None:
+        """Rate of label 1 by size of the vote, made to rise with it, from one vote per example."""
+        bare = np.array([v is None for v in votes], bool)
+        # few or no examples without neighbours: the rate of all examples counts as one more of them
+        rate = (self.labels.sum() + 0.5) / (len(self.labels) + 1) if len(self.labels) else 0.0
+        self.without_terms = float((self.labels[bare].sum() + rate) / (bare.sum() + 1))
+        given, labels = np.array([v for v in votes if v is not None]), self.labels[~bare]
         pools: list[list[float]] = []  # rows, labels, votes
-        for p in parts:
-            pools.append([len(p), labels[p].sum(), votes[p].sum()])
+        for p in np.array_split(np.argsort(given, kind="stable"), 20):
+            if len(p):
+                pools.append([len(p), labels[p].sum(), given[p].sum()])
             while len(pools) > 1 and pools[-2][1] * pools[-1][0] >= pools[-1][1] * pools[-2][0]:
                 last = pools.pop()
                 pools[-1] = [a + b for a, b in zip(pools[-1], last, strict=True)]
@@ -145,25 +162,24 @@ class NearestExamples:
         self.rates = [rates[0], *rates, rates[-1]] if rates else [0.0, 1.0]
 
     def __call__(self, text: str | None) -> dict:
-        counts = dict(sorted(Counter(self.reader.read(text)).items()))
-        key = tuple(counts.items())
+        found = sorted(self.reader.read(text))
+        key = tuple(found)
         if key not in self.remembered:
             if len(self.remembered) > REMEMBERED // 5:
                 self.remembered = {}
-            near = self.index.nearest(self._vector(counts), self.k)
+            near = self.index.nearest(self._vector(found), self.k)
             vote = self._vote(near)
             score = self.without_terms if vote is None else float(np.interp(vote, self.votes, self.rates))
             self.remembered[key] = score, [
                 {"id": self.ids[i], "similarity": s, "label": int(self.labels[i])} for i, s in near]
         score, near = self.remembered[key]
-        return {"score": score, "neighbours": near, "terms": [self.terms[t] for t in counts]}
+        return {"score": score, "neighbours": near, "terms": [self.terms[t] for t in dict.fromkeys(found)]}
 
 
-def telling_terms(examples: DataFrame, limit: int, least: int = 4, chance: float = 0.05) -> list[str]:
+def telling_terms(examples: DataFrame, least: int = 4, chance: float = 0.05) -> list[str]:
     """Words and stems (``STEM`` letters and a star) found in at least ``least`` examples whose
-    chi-squared association with the label is significant; the ``limit`` strongest, which bounds
-    the vectors.  ``chance`` is the level for all words together: how likely any word passes if none
-    has to do with the label."""
+    chi-squared association with the label is significant, the strongest first.  ``chance`` is the
+    level for all words together: how likely any word passes if none has to do with the label."""
     rows, positive = examples.agg(F.count("label"), F.sum("label")).first()
     if not positive or positive == rows:
         return []
@@ -175,45 +191,45 @@ def telling_terms(examples: DataFrame, limit: int, least: int = 4, chance: float
     gap = y * (rows - positive) - (n - y) * positive
     chi = rows * gap * gap / (n * (rows - n + 1e-9) * positive * (rows - positive))
     strength = NormalDist().inv_cdf(chance / 2 / max(1, held.count())) ** 2
-    strong = held.withColumn("chi", chi).where(F.col("chi") > strength)
-    return [r["word"] for r in strong.orderBy(F.desc("chi"), "word").limit(limit).collect()]
+    return [r["word"] for r in held.withColumn("chi", chi).where(F.col("chi") > strength).orderBy(F.desc("chi"), "word").collect()]
 
 
 def fit(documents: DataFrame, labels: DataFrame, label: str = "toxic", usable: Column | None = None,
-        max_examples: int = 20_000, max_terms: int = 4_000, k: int = 15) -> NearestExamples:
+        max_examples: int = 20_000, k: int = 15) -> NearestExamples:
     """A scorer from ``documents`` (doc_id, text) and ``labels`` (doc_id, ``label``).
 
-    Up to ``max_examples`` labelled documents, drawn by a hash of their id among those that
-    satisfy ``usable``, become examples; with that bound their term counts fit one machine.
-    Rows without an id or label are skipped and repeated ones count once (1 wins over 0).
-    How many documents hold a term is counted over all ``documents``.
+    The examples are bounded by ``max_examples`` (see :func:`labelled_examples`); with that bound
+    their terms fit one machine.  How many documents hold a term is counted over all ``documents``.
     """
-    chosen = labels.where(F.col("doc_id").isNotNull() & F.col(label).isNotNull())
-    chosen = (chosen if usable is None else chosen.where(usable)).groupBy("doc_id").agg(F.max(label).alias("label"))
-    chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
-    texts = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    examples = cut_lineage(texts.groupBy("doc_id").agg(F.max("text").alias("text"), F.first("label").alias("label")))
-    terms = telling_terms(examples, max_terms)
+    examples = labelled_examples(documents, labels, label, usable, max_examples)
+    terms = telling_terms(examples)
     reader = Terms(terms)
 
-    def counted() -> Callable[..., list[dict]]:
+    def read() -> Callable[..., list[dict]]:
         return lambda texts: [{"terms": reader.read(t)} for t in texts]
 
     held = document_counts(documents, "text", len(terms),
                            lambda: lambda text: np.array(sorted(set(reader.read(text))), np.int64))
-    total = documents.count()
-    rows = attach(examples, ["text"], "found", StructType([StructField("terms", ArrayType(IntegerType()))]), counted)
-    kept = [(r["doc_id"], int(r["label"]), dict(Counter(r["terms"])))
-            for r in rows.select("doc_id", "label", "found.terms").orderBy("doc_id").collect()]
-    return NearestExamples(terms, held, total, k, kept)
+    read_terms = attach(examples, ["text"], "found", StructType([StructField("terms", ArrayType(IntegerType()))]), read)
+    rows = cut_lineage(read_terms.select("doc_id", "label", "found.terms"))
+    kept = rows.orderBy("doc_id").collect()
+    scorer = NearestExamples(terms, held, documents.count(), k, [(r["doc_id"], int(r["label"]), r["terms"]) for r in kept])
+    shared = documents.sparkSession.sparkContext.broadcast(scorer)
+
+    def judge() -> Callable[..., list[dict]]:
+        return lambda ids, found: [{"vote": shared.value.vote_of_others(i, f)} for i, f in zip(ids, found, strict=True)]
+
+    judged = attach(rows, ["doc_id", "terms"], "others", StructType([StructField("vote", DoubleType())]), judge)
+    votes = {r["doc_id"]: r["vote"] for r in judged.select("doc_id", "others.vote").collect()}
+    scorer.calibrate([votes[i] for i in scorer.ids])
+    return scorer
 
 
 def toxicity(df: DataFrame, scorer: NearestExamples, text: str = "text", into: str = "toxicity") -> DataFrame:
     """``df`` with ``into``: a ``score`` from 0 to 1, the nearest examples and the telling terms found.
 
     Texts without telling terms, null and empty ones included, score as the examples without
-    such terms do, or as all examples if each has some.  Without any examples every score is 0.5,
-    which speaks for neither label.
+    such terms do, or as all examples if each has some.  Without any examples every score is 0.
     """
     shared = df.sparkSession.sparkContext.broadcast(scorer)
 

@@ -38,11 +38,14 @@ def test_search_finds_the_nearest_by_exact_cosine():
         length = sum(w * w for w in own.values()) ** 0.5
         return {t: w / length for t, w in own.items()}
 
+    def arrays(v):
+        return np.array(sorted(v), np.int64), np.array([v[t] for t in sorted(v)])
+
     vectors = [vector() for _ in range(1000)]
-    index = tox.BlockMaxIndex(vectors, 60)
+    index = tox.BlockMaxIndex([arrays(v) for v in vectors], 60)
     for query in [vector() for _ in range(50)]:
         exact = sorted((sum(w * v.get(t, 0) for t, w in query.items()) for v in vectors), reverse=True)
-        assert [s for _, s in index.nearest(query, 10)] == pytest.approx([s for s in exact if s > 0][:10])
+        assert [s for _, s in index.nearest(arrays(query), 10)] == pytest.approx([s for s in exact if s > 0][:10])
 
 
 def test_odd_rows_and_empty_tables(spark, labelled):
@@ -50,13 +53,14 @@ def test_odd_rows_and_empty_tables(spark, labelled):
     rows = tox.toxicity(odd(spark), tox.fit(docs, labels)).collect()
     assert len(rows) == 9 and all(r["toxicity"]["score"] < 0.5 for r in rows)
     nothing = tox.fit(empty(spark), labels.limit(0))
-    assert [r["toxicity"]["score"] for r in tox.toxicity(odd(spark), nothing).collect()] == [0.5] * 9
+    assert [r["toxicity"]["score"] for r in tox.toxicity(odd(spark), nothing).collect()] == [0.0] * 9
     assert tox.toxicity(empty(spark), nothing).count() == 0
 
 
 def test_texts_without_telling_terms_score_as_all_examples_if_each_has_some():
-    examples = [(i, int(i % 4 == 0), {int(i % 4 == 0): 1}) for i in range(100)]
+    examples = [(i, int(i % 4 == 0), [int(i % 4 == 0)]) for i in range(100)]
     scorer = tox.NearestExamples(["calm", "grumbug"], np.array([75, 25]), 100, 15, examples)
+    scorer.calibrate([scorer.vote_of_others(i, found) for i, _, found in examples])
     assert [scorer(t)["score"] for t in ("neither word", "", None)] == [pytest.approx(25.5 / 101)] * 3
     assert scorer("grumbug")["score"] > 0.5 > scorer("calm")["score"]
 
@@ -64,4 +68,4 @@ def test_texts_without_telling_terms_score_as_all_examples_if_each_has_some():
 def test_a_few_balanced_examples_are_enough_to_tell_words(spark):
     texts = [" ".join([*words(40, i, 3000), "grumbug" if i % 2 else "calm"]) for i in range(24)]
     examples = spark.createDataFrame([(t, i % 2) for i, t in enumerate(texts)], "text string, label int")
-    assert {"grumbug", "calm"} <= set(tox.telling_terms(examples, 100))
+    assert {"grumbug", "calm"} <= set(tox.telling_terms(examples))
