@@ -20,11 +20,11 @@ from tabml.sources import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that are not likelier toxic than harmless, by their nearest labelled examples.
+    """Documents that are likelier harmless than toxic, by their nearest labelled examples.
     Without usable examples all stay."""
     scorer = toxicity.fit(docs, read_table(spark, data_dir, "labels"), usable=~held_out())
     scored = toxicity.toxicity(docs, scorer, into="_toxicity")
-    return scored.where(F.col("_toxicity.score") <= 0.5).drop("_toxicity")
+    return scored.where(F.col("_toxicity.score") < 0.5).drop("_toxicity")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
