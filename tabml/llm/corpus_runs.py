@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabml.llm import personal_data as pii
-from tabml.llm import decontamination, licenses, quality, secrets, sharding, tokens
+from tabml.llm import decontamination, licenses, line_quality, quality, secrets, sharding, tokens
 from tabml.llm import near_duplicates as dup
 from tabml.llm import toxicity as tox
 from tabml.sources import read_table
@@ -80,9 +80,9 @@ def benchmark_hits(spark: SparkSession, data_dir: str) -> DataFrame:
                         F.sha2(F.array_join(items, ","), 256).alias("items_sha256"), (hits > 0).alias("contaminated"))
 
 
-def held_out(doc_id: str = "doc_id") -> Column:
-    """Whether a document is kept from training: one in five, by a checksum of its id."""
-    return F.crc32(F.coalesce(F.col(doc_id).cast("string"), F.lit("")).cast("binary")) % 5 == 0
+def held_out(parts: int = 5, part: int = 0) -> Column:
+    """Whether a document is kept from training: one part of several, by a checksum of its id."""
+    return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % parts == part
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,3 +132,14 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents linked by a Jaccard similarity of 0.85 or more over four-word shingles."""
     found = dup.near_duplicates(read_table(spark, data_dir, "documents").select("doc_id", "text"), size=4, percent=85)
     return found.select("doc_id", "n_shingles", F.col("component").alias("component_id"))
+
+
+def line_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document by its lines; a quarter of the ids is kept from training.
+    ``n_bad_lines`` counts the lines that are likelier bad than good."""
+    documents, unseen = read_table(spark, data_dir, "documents").select("doc_id", "text"), held_out(4, 2)
+    model = line_quality.fit(documents, read_table(spark, data_dir, "labels"), usable=~unseen)
+    score = F.col("line_quality.score")
+    return line_quality.line_quality(documents, model).select(
+        "doc_id", unseen.alias("held_out"), score, (score >= 0.7).cast("int").alias("predicted"),
+        F.size(F.filter("line_quality.lines", lambda p: p < 0.5)).cast("long").alias("n_bad_lines"))
