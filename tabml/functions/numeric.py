@@ -71,6 +71,12 @@ def calendar_day(text: Column | str) -> Column:
     return _date_or_fail(t, rolled)
 
 
+def calendar_seconds(text: Column | str) -> Column:
+    """Seconds from 1970 to ``yyyy-MM-dd HH:mm:ss`` wall-clock text, rolled over as in :func:`calendar_day`."""
+    t = _col(text)
+    return F.unix_date(calendar_day(t)).cast("long") * 86400 + _seconds(t) % 86400
+
+
 def date_parts(text: Column | str) -> dict[str, Column]:
     """Day of month (1-31), zero-based month (0-11) and hour (0-23) of
     ``yyyy-MM-dd HH:mm:ss`` wall-clock text, as doubles.

@@ -100,12 +100,13 @@ def assign_records(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES,
 def repair_csv(lines: DataFrame, max_open_lines: int = DEFAULT_MAX_OPEN_LINES,
                chunk_lines: int = DEFAULT_CHUNK_LINES, materialize: bool = False,
                materialize_judged: bool = False, line_break: str = "",
-               keep_inner_quotes: bool = False) -> RepairResult:
+               keep_inner_quotes: bool = False, keep_blank_lines: bool = False) -> RepairResult:
     """Reassemble multi-line records and validate them.
 
     Record text is the record's lines joined by ``line_break`` (by default nothing, which
     joins the words at a break too), then every ``""`` deleted unless
-    ``keep_inner_quotes``.  The final record of a file whose quote never closes is
+    ``keep_inner_quotes``.  Blank lines inside a record are dropped unless
+    ``keep_blank_lines``.  The final record of a file whose quote never closes is
     rejected as unfinished and not returned as a record.  With ``materialize``
     the narrow line tags are checkpointed once, so the text is scanned three
     times in all (chunk quote counts, tags, assembly).  With
@@ -128,12 +129,12 @@ def repair_csv(lines: DataFrame, max_open_lines: int = DEFAULT_MAX_OPEN_LINES,
         "file", "first_line", F.lit("open_too_long").alias("reason")
     )
 
-    # Text enters only here: non-empty lines joined with their record tags.
+    # Text enters only here: lines joined with their record tags.
     # A line that starts a record and ends outside quotes is the whole record.
-    record_of = tagged.where(F.col("nonempty")).select(
+    record_of = tagged.where(F.col("nonempty") | F.lit(keep_blank_lines)).select(
         "file", "line_no", "first_line",
         ((F.col("first_line") == F.col("line_no")) & ~F.col("open_end")).alias("alone"))
-    closed = (lines.where(F.length("line") > 0).select("file", "line_no", "line")
+    closed = (lines.where((F.length("line") > 0) | F.lit(keep_blank_lines)).select("file", "line_no", "line")
               .join(record_of, ["file", "line_no"])
               .join(unfinished.select("file", "first_line"), ["file", "first_line"], "left_anti"))
     too_long = too_long.join(unfinished.select("file", "first_line"), ["file", "first_line"], "left_anti")
@@ -187,10 +188,11 @@ def _assemble(lines: DataFrame, line_break: str, keep_inner_quotes: bool) -> Dat
     return records.where(F.length("record") > 0)
 
 
-def parse_records(records: DataFrame, names: list[str], types: dict[str, str]) -> DataFrame:
+def parse_records(records: DataFrame, names: list[str], types: dict[str, str],
+                  keep: tuple[str, ...] = ()) -> DataFrame:
     """Read repaired records as CSV rows: fields split at commas outside quotes,
-    outer quotes removed, inner pairs read as one quote, an empty field null, then
-    cast to ``types``."""
+    outer quotes removed, inner pairs read as one quote, an empty field (quoted or not)
+    null, then cast to ``types``.  The columns ``keep`` stay in front."""
     fields = split_outside_quotes("record")
     cols = []
     for i, name in enumerate(names):
@@ -198,6 +200,5 @@ def parse_records(records: DataFrame, names: list[str], types: dict[str, str]) -
         quoted = raw.startswith('"') & raw.endswith('"') & (F.length(raw) > 1)
         inner = F.replace(F.substring(raw, F.lit(2), F.length(raw) - 2), F.lit('""'), F.lit('"'))
         text = F.when(quoted, inner).otherwise(raw)
-        value = F.when(raw == "", F.lit(None)).otherwise(text)
-        cols.append(value.cast(types.get(name, "string")).alias(name))
-    return records.select(*cols)
+        cols.append(F.nullif(text, F.lit("")).cast(types.get(name, "string")).alias(name))
+    return records.select(*keep, *cols)

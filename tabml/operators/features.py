@@ -10,6 +10,7 @@ be saved and loaded.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark import keyword_only
 from pyspark.ml import Pipeline, PipelineModel, Transformer
@@ -206,14 +207,28 @@ def basic_pair_vectors(master: DataFrame, vocabulary: StringIndexerModel,
                         vectorize([c + "Indexed" for c in CATEGORICAL]).alias("features"))
 
 
-def rich_pair_vectors(master: DataFrame) -> DataFrame:
-    """``itemID_1, itemID_2, label, features``: 8 category codes, 4 flag codes and
-    10 numeric slots; codes fitted on ``master`` itself."""
+FLAG_TEXT = [f + "Text" for f in FLAGS]
+
+
+def _rich_columns(master: DataFrame) -> DataFrame:
     df = rich_numeric_columns(pair_match_flags(master))
-    flag_text = [f + "Text" for f in FLAGS]
     df = df.withColumns({c: F.col(c).cast("string") for c in CATEGORICAL})
-    df = df.withColumns({t: F.col(f).cast("string") for f, t in zip(FLAGS, flag_text)})
-    coded = index_columns(df, CATEGORICAL + flag_text).transform(df)
-    slots = [c + "Indexed" for c in CATEGORICAL + flag_text] + NUMERIC_SLOTS
-    return coded.select("itemID_1", "itemID_2", F.col("isDuplicate").alias("label"),
-                        vectorize(slots).alias("features"))
+    return df.withColumns({t: F.col(f).cast("string") for f, t in zip(FLAGS, FLAG_TEXT)})
+
+
+def rich_vocabulary(tables: Sequence[DataFrame]) -> StringIndexerModel:
+    """Codes for the categorical columns and match flags of all ``tables`` together."""
+    union = reduce(DataFrame.unionByName, [_rich_columns(t).select(*CATEGORICAL, *FLAG_TEXT) for t in tables])
+    return index_columns(union, CATEGORICAL + FLAG_TEXT)
+
+
+def rich_pair_vectors(master: DataFrame, vocabulary: StringIndexerModel | None = None,
+                      keep: Sequence[str] = ("itemID_1", "itemID_2"), label: str | None = "isDuplicate",
+                      measures: Sequence[str] = ()) -> DataFrame:
+    """``keep..., label, features``: 8 category codes, 4 flag codes, 10 numeric slots and the
+    columns ``measures`` (null as 0.0); codes are fitted on ``master`` itself unless a
+    ``vocabulary`` is given."""
+    df = _rich_columns(master).withColumns({m: F.coalesce(F.col(m).cast("double"), F.lit(0.0)) for m in measures})
+    coded = (vocabulary or index_columns(df, CATEGORICAL + FLAG_TEXT)).transform(df)
+    slots = [c + "Indexed" for c in CATEGORICAL + FLAG_TEXT] + NUMERIC_SLOTS + list(measures)
+    return coded.select(*keep, *([F.col(label).alias("label")] if label else []), vectorize(slots).alias("features"))

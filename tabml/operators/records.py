@@ -10,17 +10,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tabml.functions.numeric import date_parts, hour_bucket, weekend_flag
+from tabml.functions.numeric import calendar_seconds, date_parts, hour_bucket, weekend_flag
 from tabml.functions.text import (
     field_count_kept,
     field_count_trimmed,
     mask_quoted_delimiters,
     replace_tokens,
 )
-from tabml.sources.sinks import broadcast_if_small
+from tabml.sources.sinks import broadcast_if_small, cut_lineage
 from tabml.sources.text import file_headers
 
 # Column names of an incident export, as its header names them.
@@ -97,6 +97,48 @@ def labeled_fields(lines: DataFrame, label: str = INCIDENT_LABEL) -> DataFrame:
     )
 
 
+def address_history(lines: DataFrame, label: str = INCIDENT_LABEL) -> DataFrame:
+    """``file, line_no, label, earlierReports, topLabel, topShare`` for every labeled line: how many
+    reports its address had at strictly earlier times, their most frequent label (of equally
+    frequent ones the first in order) and its share.  Equal lines count once.
+
+    A label's running count never falls, so the most frequent label so far is the one with the
+    largest running count met so far.  Running counts and maxima are carried from day to day in
+    tables of one row per address and day, and windows run within a day, over one row per second
+    and label at most: an address with a large share of all reports is spread over its days.
+    """
+    rows = labeled_lines(lines, label, ("Dates", "Address")).select(
+        "file", "line_no", "label", "row", _field(F.col("row"), "pos_Address").alias("address"),
+        calendar_seconds(_field(F.col("row"), "pos_Dates")).alias("time"))
+    rows = cut_lineage(rows.withColumn("day", F.floor(F.col("time") / 86400)).withColumn("same", F.xxhash64("row", F.length("row"))).drop("row"))
+
+    def until(keys: list[str], order: str) -> WindowSpec:
+        return Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    def before(keys: list[str], order: str) -> WindowSpec:
+        return Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+
+    counted = rows.dropDuplicates(["same", "address", "time", "label"]).groupBy("address", "label", "day", "time").agg(
+        F.count("time").alias("n"))
+    daily = counted.groupBy("address", "label", "day").agg(F.sum("n").alias("n")).select(
+        "address", "label", "day", F.coalesce(F.sum("n").over(before(["address", "label"], "day")), F.lit(0)).alias("earlier"))
+    running = counted.join(daily, ["address", "label", "day"]).withColumn(
+        "count", F.col("earlier") + F.sum("n").over(until(["address", "label", "day"], "time")))
+    seconds = running.groupBy("address", "day", "time").agg(
+        F.sum("n").alias("n"), F.min(F.struct((-F.col("count")).alias("fewer"), "label")).alias("top"))
+    days = seconds.groupBy("address", "day").agg(F.sum("n").alias("n"), F.min("top").alias("top"))
+    carried = days.select("address", "day", F.sum("n").over(before(["address"], "day")).alias("day_n"),
+                          F.min("top").over(before(["address"], "day")).alias("day_top"))
+    within = before(["address", "day"], "time")
+    known = seconds.select("address", "day", "time", F.sum("n").over(within).alias("n"), F.min("top").over(within).alias("top")).join(
+        carried, ["address", "day"]).select(
+        "address", "time", (F.coalesce("n", F.lit(0)) + F.coalesce("day_n", F.lit(0))).alias("earlierReports"),
+        F.least("top", "day_top").alias("top"))
+    return rows.join(known, ["address", "time"]).select(
+        "file", "line_no", "label", "earlierReports", F.col("top.label").alias("topLabel"),
+        (-F.col("top.fewer") / F.col("earlierReports")).alias("topShare"))
+
+
 def extract_fields(lines: DataFrame, label: str = INCIDENT_LABEL) -> DataFrame:
     """``file, line_no, district, dayOfWeek, xCoord, yCoord`` by header position.
 

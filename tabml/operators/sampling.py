@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tabml.sources.sinks import cut_lineage
+
 
 def hash_unit(keys: Sequence[str], seed: int, salt: str = "") -> Column:
     """A number in [0, 1) from the first 8 hex digits of md5('<salt><seed>:<k1>:<k2>...')."""
@@ -36,6 +38,23 @@ def fold_column(keys: Sequence[str], num_folds: int, seed: int) -> Column:
     return F.floor(hash_unit(keys, seed, salt="fold:") * num_folds).cast("int")
 
 
+def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank") -> DataFrame:
+    """``df`` with its 1-based, gapless rank in ``order``, which must tell all rows apart.
+
+    Rows are range-partitioned, numbered within their partition and shifted by a table of one
+    count per partition; no window spans the table.  The sorted rows are saved in between,
+    since range borders are drawn from a sample.
+    """
+    sorted_rows = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    saved = cut_lineage(sorted_rows.withColumns({
+        "_part": F.spark_partition_id(), "_row": F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)}))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = saved.groupBy("_part").agg(F.count(F.lit(1)).alias("_n")).select(
+        "_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    return saved.join(F.broadcast(offsets), "_part").withColumn(
+        rank_col, F.col("_before") + F.col("_row") + 1).drop("_part", "_row", "_before")
+
+
 def assign_row_ids(df: DataFrame, file_col: str = "file", pos_col: str = "line_no",
                    id_col: str = "id", chunk_rows: int = 1 << 20) -> DataFrame:
     """Consecutive 0-based ids in order of ``(file_col, pos_col)``.

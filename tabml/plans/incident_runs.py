@@ -218,3 +218,8 @@ def incident_yearly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     year = F.year(calendar_day(dates))
     counts = df.groupBy(year.alias("year"), "label").agg(F.count(F.lit(1)).alias("reports"))
     return counts.withColumn("share", F.col("reports") / F.sum("reports").over(Window.partitionBy("year")))
+
+
+def job_incident_address_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What was known about each report's address before it happened."""
+    return records.address_history(_lines(spark, data_dir))

@@ -22,9 +22,11 @@ from tabml.operators.features import (
 from tabml.operators.metrics import area_under_pr as area_pr
 from tabml.operators.metrics import area_under_roc as area_roc
 from tabml.operators.features import vector_indexer
+from tabml.operators.graph import linked_groups
 from tabml.operators.models import DEFAULT_SEED, fit_forest, forest_grid
 from tabml.operators.profile import category_histogram, label_balance, match_shares
 from tabml.operators.reports import parameter_table
+from tabml.operators.similarity import MEASURES, similar_titles
 from tabml.plans import pairs as jobs
 from tabml.plans.common import out_path
 from tabml.session import fresh_folder
@@ -307,3 +309,38 @@ def pair_price_gap_profile(spark: SparkSession, d: str) -> DataFrame:
         *quartiles(F.abs("latDiff"), "lat_gap"),
         *quartiles(F.abs("lonDiff"), "lon_gap"),
     )
+
+
+def job_item_table(spark: SparkSession, d: str) -> DataFrame:
+    """Every valid record of the raw item export, typed, its texts whole."""
+    return jobs.job_item_table(spark, _t(spark, d, "ad_item_lines"), output=fresh_folder(spark, "item-table"))
+
+
+def _similar(spark: SparkSession, d: str) -> DataFrame:
+    return jobs.job_pair_similarity(_t(spark, d, "ad_pairs"), _t(spark, d, "ad_items"),
+                                    _t(spark, d, "ad_categories"), _t(spark, d, "ad_locations"))
+
+
+def job_pair_similarity(spark: SparkSession, d: str) -> DataFrame:
+    """How alike the two ads of every labeled pair are."""
+    return _similar(spark, d).select("itemID_1", "itemID_2", "isDuplicate", *MEASURES)
+
+
+def job_pair_rank(spark: SparkSession, d: str) -> DataFrame:
+    """The candidate pairs to be scored, the likeliest duplicates first."""
+    scoring = jobs.job_pair_similarity(
+        _t(spark, d, "ad_pairs_test"), jobs.job_item_table(spark, _t(spark, d, "ad_item_lines")),
+        _t(spark, d, "ad_categories"), _t(spark, d, "ad_locations"), key_columns=["id", "itemID_1", "itemID_2"])
+    return jobs.job_pair_rank(spark, _similar(spark, d), scoring, output=fresh_folder(spark, "pair-rank"))
+
+
+def job_candidate_pairs(spark: SparkSession, d: str) -> DataFrame:
+    """Ads of one category and location whose titles share at least half of their words."""
+    return similar_titles(_t(spark, d, "ad_items"))
+
+
+def job_duplicate_groups(spark: SparkSession, d: str) -> DataFrame:
+    """Groups of ads that labeled duplicates connect, directly or through other ads."""
+    links = _t(spark, d, "ad_pairs").where("isDuplicate = 1").select(F.col("itemID_1").alias("a"), F.col("itemID_2").alias("b"))
+    return linked_groups(links).select(F.col("node").alias("itemID"), F.col("component").alias("groupID"),
+                                       F.col("size").alias("ads"))

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from tabml.operators.csv_repair import DEFAULT_MAX_OPEN_LINES, parse_records
-from tabml.operators.features import basic_pair_vectors, basic_vocabulary, rich_pair_vectors
+from tabml.operators.csv_repair import DEFAULT_MAX_OPEN_LINES, parse_records, repair_csv
+from tabml.operators.features import basic_pair_vectors, basic_vocabulary, rich_pair_vectors, rich_vocabulary
+from tabml.operators.metrics import area_under_pr, area_under_roc
 from tabml.operators.models import (
     DEFAULT_SEED,
     ForestRun,
@@ -17,8 +19,10 @@ from tabml.operators.models import (
 )
 from tabml.operators.pairs import CATEGORICAL, ITEM_COLUMNS, pair_master
 from tabml.operators.reports import forest_description, metric_line, parameter_lines
+from tabml.operators.sampling import global_rank
+from tabml.operators.similarity import MEASURES, comparable, with_similarity
 from tabml.plans.cleaning import job_clean_item_csv
-from tabml.plans.common import out_path
+from tabml.plans.common import as_lines, out_path
 from tabml.sources.sinks import cut_lineage, sink_single_csv, sink_table, sink_text_report
 
 KEYS = ("itemID_1", "itemID_2")
@@ -72,6 +76,24 @@ def scoring_items(spark: SparkSession, item_lines, max_open_lines: int = DEFAULT
     return parse_records(cleaned.valid, ITEM_COLUMNS, ITEM_TYPES)
 
 
+def job_item_table(spark: SparkSession, item_lines, output: str | None = None, line_break: str = " ",
+                   max_open_lines: int = DEFAULT_MAX_OPEN_LINES) -> DataFrame:
+    """The raw item export as a typed table without loss: ``file``, ``first_line`` and the 11 item
+    columns, inner quotes kept and the lines of a text joined by ``line_break``.
+
+    With ``output``, ``items`` gets the table as CSV (read it back with :func:`read_pair_table`) and
+    ``quarantine`` the file, line and reason of every rejected record.
+    """
+    parts = repair_csv(as_lines(spark, item_lines), max_open_lines, materialize=True, materialize_judged=True,
+                       line_break=line_break, keep_inner_quotes=True, keep_blank_lines=True)
+    items = parse_records(parts.valid, ITEM_COLUMNS, ITEM_TYPES, keep=("file", "first_line"))
+    if output:
+        write_pair_table(items, out_path(output, "items"))
+        sink_table(parts.rejected.select("file", F.col("first_line").alias("line"), "reason"), out_path(output, "quarantine"),
+                   fmt="csv", options={"header": "true"})
+    return items
+
+
 def job_pair_master_scoring(spark: SparkSession, item_lines, pairs_test: DataFrame,
                             category: DataFrame, location: DataFrame, output: str | None = None,
                             max_open_lines: int = DEFAULT_MAX_OPEN_LINES,
@@ -192,3 +214,39 @@ def job_pair_submit(spark: SparkSession, master: DataFrame, scoring: DataFrame |
     if target:
         sink_single_csv(submission, target, order_by=["id"])
     return run, scored
+
+
+def job_pair_similarity(pairs: DataFrame, info: DataFrame, category: DataFrame, location: DataFrame,
+                        key_columns: list[str] | None = None) -> DataFrame:
+    """The pair table with the five similarity measures.  Titles, descriptions, images and
+    attributes are word sets, sets and maps here, made once per item."""
+    return with_similarity(pair_master(pairs, comparable(info), category, location, key_columns))
+
+
+def job_pair_rank(spark: SparkSession, master: DataFrame, scoring: DataFrame, output: str | None = None,
+                  train_ratio: float = 0.8, num_trees: int = 10, max_depth: int = 5, max_bins: int = 100,
+                  seed: int = DEFAULT_SEED) -> DataFrame:
+    """``id, probability, rank``: every pair to be scored by its probability of being a duplicate.
+
+    ``master`` and ``scoring`` are :func:`job_pair_similarity` tables; a forest learns from the 22 pair
+    features and the five measures.  Codes and categorical slots come from both tables.  Ranks are
+    gapless, equal probabilities in order of id.  With ``output``, ``ranking`` gets one CSV of id and
+    probability, and ``HoldoutAreas`` the areas under both curves on held-out pairs.
+    """
+    inputs = [c for c in RICH_INPUTS if c not in (*KEYS, "isDuplicate")] + MEASURES
+    master, scoring = narrow(master, [*KEYS, "isDuplicate", *inputs]), narrow(scoring, ["id", *inputs])
+    codes = rich_vocabulary([master, scoring])
+    vectors = rich_pair_vectors(scoring, codes, keep=("id",), label=None, measures=MEASURES)
+    run = fit_forest(rich_pair_vectors(master, codes, measures=MEASURES), KEYS, train_ratio, num_trees, max_depth,
+                     max_bins, seed, "areaUnderROC", index_on=vectors)
+    labels = list(run.label_model.labels)
+    chance = vector_to_array("probability")[labels.index("1")] if "1" in labels else F.lit(0.0)
+    scored = score_rows(run, vectors).select("id", chance.alias("probability"))
+    ranked = global_rank(scored, [F.desc("probability"), F.asc("id")])
+    held_out = run.test.select(chance.alias("score"), F.col("label").cast("double").alias("label"))
+    areas = [metric_line("areaUnderROC", area_under_roc(held_out)), metric_line("areaUnderPR", area_under_pr(held_out))]
+    print("\n".join(areas))
+    if output:
+        sink_text_report(spark, areas, out_path(output, "HoldoutAreas"))
+        sink_single_csv(ranked.select("id", "probability"), out_path(output, "ranking"), order_by=[F.desc("probability"), "id"])
+    return ranked
