@@ -21,3 +21,22 @@ def lowered(text: Column) -> Column:
 def copy_key(text: Column) -> Column:
     """A number that equal texts share."""
     return F.xxhash64(text, F.length(text))
+
+
+def running(values: Column, zero: Column, step: Callable[[Column, Column], Column], block: int = 128) -> Column:
+    """For each value what ``step``, which must be associative, makes of ``zero`` and all values before it.
+
+    Arrays grow by copying, so the values are taken in blocks: one pass over the blocks' totals,
+    then one within each block.
+    """
+    def before(items: Column, start: Column) -> Column:
+        empty = F.struct(start.alias("now"), F.slice(F.array(start), 1, F.lit(0)).alias("out"))
+        return F.aggregate(items, empty, lambda acc, x: F.struct(
+            step(acc["now"], x).alias("now"), F.concat(acc["out"], F.array(acc["now"])).alias("out")), lambda acc: acc["out"])
+
+    def scan(blocks: Column) -> Column:
+        totals = F.transform(blocks, lambda b: F.aggregate(b, zero, step))
+        return F.flatten(F.zip_with(blocks, before(totals, zero), before))
+
+    starts = F.when(F.size(values) > 0, F.sequence(F.lit(1), F.size(values), F.lit(block))).otherwise(F.array().cast("array<int>"))
+    return bind(F.transform(starts, lambda i: F.slice(values, i, F.lit(block))), scan)

@@ -28,7 +28,7 @@ from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, Str
 
 from tabml.llm.batches import attach, document_counts
 from tabml.llm.columns import copy_key
-from tabml.llm.components import components
+from tabml.operators.graph import components
 from tabml.sources.sinks import cut_lineage
 
 SETS = StructType([StructField("n", IntegerType()), StructField("shingles", ArrayType(LongType()))])

@@ -10,7 +10,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterator
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, DoubleType, IntegerType, StringType, StructField,
                                StructType)
@@ -138,16 +138,19 @@ def personal_data(df: DataFrame, text: str = "text", into: str = "personal_data"
     return attach(df, [text], into, SPANS, lambda: lambda texts: [{"spans": find_spans(t)} for t in texts])
 
 
-def mask(text: Column, spans: Column) -> Column:
-    """``text`` with every span replaced by its kind in angle brackets; of overlapping spans
-    the one that starts first (the longest, if several do) gives the name."""
-    ordered = F.array_sort(F.transform(spans, lambda s: F.struct(
-        s["start"].alias("start"), (-s["end"]).alias("back"), s["kind"].alias("kind"))))
-    start = F.struct(F.lit("").alias("done"), F.lit(0).alias("at"))
-    masked = F.aggregate(ordered, start, lambda acc, s: F.struct(
-        F.when(s["start"] < acc["at"], acc["done"]).otherwise(F.concat(
-            acc["done"], F.substring(text, acc["at"] + 1, s["start"] - acc["at"]),
-            F.lit("<"), s["kind"], F.lit(">"))).alias("done"),
-        F.greatest(acc["at"], -s["back"]).alias("at")),
-        lambda acc: F.concat(acc["done"], F.substring(text, acc["at"] + 1, F.length(text))))
-    return F.when(F.size(spans) > 0, masked).otherwise(text)
+def masked_text(text: str | None) -> str | None:
+    """A text with every span replaced by its kind in angle brackets; of overlapping spans the one
+    that starts first (the longest, if several do) gives the name."""
+    parts, at = [], 0
+    for span in sorted(find_spans(text), key=lambda s: (s["start"], -s["end"])):
+        if span["start"] >= at:
+            parts += [text[at:span["start"]], "<", span["kind"], ">"]
+        at = max(at, span["end"])
+    return "".join([*parts, text[at:]]) if parts else text
+
+
+def masked(df: DataFrame, text: str = "text") -> DataFrame:
+    """``df`` with personal data in ``text`` replaced (see :func:`masked_text`); null stays null."""
+    replaced = StructType([StructField("text", StringType())])
+    found = attach(df, [text], "_masked", replaced, lambda: lambda texts: [{"text": masked_text(t)} for t in texts])
+    return found.withColumn(text, F.col("_masked.text")).select(*df.columns)

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabml.llm.columns import bind
+from tabml.llm.columns import bind, running
 
 SPAN = "array<struct<start:int,rank:int,end:int,kind:string,score:double>>"
 KINDS = ("assign", "access", "hex", "random")
@@ -40,14 +40,36 @@ def located(text: Column, pattern: str) -> Column:
     The text between matches gives their positions: a match starts after all gaps and
     matches before it.
     """
+    def placed(found: Column) -> Column:
+        sizes = F.transform(found, lambda m: F.length(m["gap"]) + F.coalesce(F.length(m["match"]), F.lit(0)))
+        starts = bind(sizes, lambda x: running(x, F.lit(0), lambda total, size: total + size))
+        every = F.zip_with(found, starts, lambda m, at: F.struct((at + F.length(m["gap"])).alias("start"), m["match"].alias("match")))
+        return F.filter(every, lambda m: m["match"].isNotNull())
+
     found = F.arrays_zip(F.split(text, pattern).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,match:string>>").alias("out"))
-    walked = F.aggregate(found, start, lambda acc, m: F.struct(
-        (acc["at"] + F.length(m["gap"]) + F.coalesce(F.length(m["match"]), F.lit(0))).alias("at"),
-        F.when(m["match"].isNull(), acc["out"]).otherwise(F.concat(acc["out"], F.array(F.struct(
-            (acc["at"] + F.length(m["gap"])).alias("start"), m["match"].alias("match"))))).alias("out")),
-        lambda acc: acc["out"])
-    return F.when(text.rlike(pattern), walked).otherwise(F.array().cast("array<struct<start:int,match:string>>"))
+    return F.when(text.rlike(pattern), bind(found, placed)).otherwise(F.array().cast("array<struct<start:int,match:string>>"))
+
+
+def apart(candidates: Column, spans: Column) -> Column:
+    """The candidates ``(start, match)`` that overlap none of the spans.  Both lie in one order of
+    start, where the furthest end before and the nearest start after a candidate decide."""
+    far = F.lit((1 << 31) - 1)
+    marks = F.array_sort(F.concat(
+        F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), F.lit(None).cast("string").alias("match"))),
+        F.transform(candidates, lambda m: F.struct(m["start"].alias("start"), (m["start"] + F.length(m["match"])).alias("end"),
+                                                   m["match"].alias("match")))))
+
+    def free(marks: Column) -> Column:
+        ends = running(F.transform(marks, lambda m: F.when(m["match"].isNull(), m["end"]).otherwise(0)), F.lit(0), lambda a, b: F.greatest(a, b))
+        starts = F.reverse(running(F.reverse(F.transform(marks, lambda m: F.when(m["match"].isNull(), m["start"]).otherwise(far))),
+                                   far, lambda a, b: F.least(a, b)))
+        judged = F.zip_with(marks, F.arrays_zip(ends.alias("before"), starts.alias("after")), lambda m, near: F.struct(
+            m["start"].alias("start"), m["match"].alias("match"),
+            ((near["before"] <= m["start"]) & (near["after"] >= m["end"])).alias("free")))
+        return F.transform(F.filter(judged, lambda m: m["match"].isNotNull() & m["free"]),
+                           lambda m: F.struct(m["start"].alias("start"), m["match"].alias("match")))
+
+    return F.when((F.size(candidates) > 0) & (F.size(spans) > 0), bind(marks, free)).otherwise(candidates)
 
 
 def window_entropy(value: Column, window: int = WINDOW) -> Column:
@@ -113,16 +135,15 @@ def find_secrets(df: DataFrame, text: str = "text", into: str = "secrets",
                 .when(match.rlike("^[0-9a-fA-F-]+$"), LIMITS["digits_and_hex"])
                 .when(match.rlike("[a-z]") & match.rlike("[A-Z]"), LIMITS["mixed"]).otherwise(LIMITS["one_case"]))
 
-    def free(m: Column, spans: Column) -> Column:
+    def suspicious(m: Column) -> Column:
         suppressed = F.lit(False)
         for pattern in allowed:
             suppressed = suppressed | m["match"].rlike(pattern)
-        end = m["start"] + F.length(m["match"])
-        return ~suppressed & ~F.exists(spans, lambda s: (s["start"] < end) & (s["end"] > m["start"]))
+        return ~suppressed
 
     with_known = df.withColumn(into, F.struct(known.cast(SPAN).alias("known"), located(whole, CANDIDATE).alias("candidates")))
     spans, candidates = F.col(into)["known"], F.col(into)["candidates"]
-    scored = F.transform(F.filter(candidates, lambda m: free(m, spans)), lambda m: F.struct(
+    scored = F.transform(F.filter(apart(candidates, spans), suspicious), lambda m: F.struct(
         m["start"].alias("start"), F.lit(KINDS.index("random")).alias("rank"),
         (m["start"] + F.length(m["match"])).alias("end"), F.lit("random").alias("kind"),
         (window_entropy(m["match"]) - limit(m["match"])).alias("score")))

@@ -9,7 +9,6 @@ on any of them skips most files by their min/max statistics.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,32 +19,38 @@ from tabml.llm.columns import bind
 from tabml.sources.sinks import cut_lineage
 
 
-def _as_number(df: DataFrame, name: str) -> Column:
-    """An order-preserving number for a column: numbers as they are, text by the six bytes
-    after the prefix that all its values share."""
-    if isinstance(df.schema[name].dataType, NumericType):
-        return F.col(name).cast("double")
-    text = F.col(name).cast("string")
-    low, high = df.agg(F.min(F.substring(text, 1, 256)), F.max(F.substring(text, 1, 256))).first()
-    shared = len(os.path.commonprefix([low or "", high or ""]).encode("utf-8"))
-    head = F.rpad(F.hex(F.substring(text.cast("binary"), shared + 1, 6)), 12, "0")
-    return F.conv(head, 16, 10).cast("double")
+def text_cuts(df: DataFrame, name: str, parts: int) -> list[str]:
+    """Up to ``parts`` - 1 values of a text column, ascending, where its rows can be cut into runs of about
+    equal length.
+
+    The distinct values are counted, sorted over all partitions and numbered by how many rows
+    come before them; only the first value of each run reaches the driver.
+    """
+    counts = df.where(F.col(name).isNotNull()).groupBy(F.col(name).cast("string").alias("value")).agg(F.count(F.lit(1)).alias("n"))
+    placed = cut_lineage(counts.repartitionByRange("value").withColumn("part", F.spark_partition_id()))
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    # one row per partition of the sorted values
+    offsets = placed.groupBy("part").agg(F.sum("n").alias("rows")).select(
+        "part", F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("before"), F.sum("rows").over(Window.partitionBy()).alias("total"))
+    within = Window.partitionBy("part").orderBy("value").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.col("before") + F.coalesce(F.sum("n").over(within), F.lit(0))
+    runs = placed.join(F.broadcast(offsets), "part").select("value", F.floor(before * parts / F.col("total")).alias("run"))
+    return sorted(r["cut"] for r in runs.groupBy("run").agg(F.min("value").alias("cut")).collect() if r["run"])
 
 
 def levels(df: DataFrame, dimensions: Sequence[str], bits: int) -> list[Column]:
     """Per dimension the level 0..2^bits-1 of a row: how many of the column's quantiles lie
-    below its value.  Nulls take level 0."""
-    numbers = [_as_number(df, d) for d in dimensions]
-    parts = 1 << bits
-    cuts = df.agg(*[F.percentile_approx(x, [k / parts for k in range(1, parts)], 10000).alias(f"q{i}")
-                    for i, x in enumerate(numbers)]).first()
+    below its value, or, for text, at or below it.  Nulls take level 0."""
+    parts, numeric = 1 << bits, [d for d in dimensions if isinstance(df.schema[d].dataType, NumericType)]
+    quantiles = [F.percentile_approx(F.col(d).cast("double"), [k / parts for k in range(1, parts)], 10000) for d in numeric]
+    cuts = dict(zip(numeric, df.agg(*quantiles).first() if numeric else (), strict=True))
     out = []
-    for number, edges in zip(numbers, cuts, strict=True):
-        edges = sorted(set(edges or []))
-        below = F.lit(0)
-        for edge in edges:
-            below = below + F.when(number > edge, 1).otherwise(0)
-        out.append(below.cast("long"))
+    for name in dimensions:
+        if name in cuts:
+            reached = [F.col(name).cast("double") > edge for edge in sorted(set(cuts[name] or []))]
+        else:
+            reached = [F.col(name).cast("string") >= edge for edge in text_cuts(df, name, parts)]
+        out.append(sum((F.when(r, 1).otherwise(0) for r in reached), F.lit(0)).cast("long"))
     return out
 
 

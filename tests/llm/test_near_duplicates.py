@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from tabml.llm import near_duplicates as dup
-from tabml.llm.components import components
+from tabml.operators.graph import components
 from tests.llm.rows import documents, empty, odd, words
 
 

@@ -7,9 +7,8 @@ import re
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
-from tabml.llm.personal_data import find_spans, luhn, mask, mod97, personal_data
+from tabml.llm.personal_data import find_spans, luhn, masked, masked_text, mod97, personal_data
 from tests.llm.rows import documents, empty, odd
 
 
@@ -33,8 +32,7 @@ def test_kinds_context_and_masks(spark):
     assert set(found) == {"email", "card", "phone", "iban"}
     bare = find_spans("xx 4111111111111111 xx")[0]
     assert found["card"]["score"] > bare["score"]
-    rows = personal_data(documents(spark, [text])).select(mask(F.col("text"), F.col("personal_data.spans")).alias("t"))
-    assert rows.first()["t"] == "é mail <email>, card <card>, call <phone>, IBAN <iban>."
+    assert masked(documents(spark, [text])).first()["text"] == "é mail <email>, card <card>, call <phone>, IBAN <iban>."
 
 
 @pytest.mark.parametrize(("text", "accounts"), [
@@ -55,6 +53,11 @@ def test_very_long_runs_take_linear_time():
 
 
 def test_odd_rows(spark):
-    rows = personal_data(odd(spark)).select("text", mask(F.col("text"), F.col("personal_data.spans")).alias("masked")).collect()
-    assert len(rows) == 9 and all(r["text"] == r["masked"] for r in rows)
-    assert personal_data(empty(spark)).count() == 0
+    rows = odd(spark)
+    assert sorted(map(repr, masked(rows).collect())) == sorted(map(repr, rows.collect()))
+    assert not any(r["personal_data"]["spans"] for r in personal_data(rows).collect())
+    assert personal_data(empty(spark)).count() == masked(empty(spark)).count() == 0
+
+
+def test_many_spans_in_one_text_are_all_replaced():
+    assert masked_text("é a.b@c.example, " * 100_000) == "é <email>, " * 100_000

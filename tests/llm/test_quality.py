@@ -1,7 +1,9 @@
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -36,10 +38,28 @@ def test_documents_of_shared_lines_are_rejected(spark):
     own = [" ".join(words(60, i, 100_000)) for i in range(6)]
     texts = [f"{menu} page {i}" for i in range(6)]              # lines alike but for a digit
     texts += [f"{x}\n{menu} page 1" for x in own]                 # half boilerplate
-    texts += [own[0] + " copy"] * 8                               # copies of one text count once
+    texts += [own[0] + " copy"] * 8                               # copies are documents too
     rows = document_quality(documents(spark, texts).withColumn("source", F.lit("s")), max_documents=5).orderBy("doc_id").collect()
-    assert [r["quality"]["kept"] for r in rows] == [False] * 6 + [True] * 14
-    assert [r["quality"]["boilerplate_words"] for r in rows] == [62] * 12 + [0] * 8
+    assert [r["quality"]["kept"] for r in rows] == [False] * 6 + [True] * 6 + [False] * 8
+    assert [r["quality"]["boilerplate_words"] for r in rows] == [62] * 12 + [61] * 8
+    assert [r["quality"]["text_left"] for r in rows] == [""] * 6 + own + [""] * 8
+
+
+def test_shared_lines_equal_counting_documents(spark):
+    draw = random.Random(7)
+    texts = ["\n".join(draw.choice(["", " ", "Menu 1", "menu  2", "home", "é", "About us", f"own {draw.random()}".replace("0", "o")])
+                       for _ in range(draw.randrange(1, 7))) for _ in range(60)]
+    texts += [texts[0]] * 30
+
+    def plain(line: str) -> str:
+        return " ".join(re.sub("[1-9]", "0", line.lower()).split())
+
+    held = Counter((i % 2, x) for i, t in enumerate(texts) for x in {plain(x) for x in t.split("\n")} if x)
+    for r in document_quality(documents(spark, texts), max_documents=12).collect():
+        lines = r["text"].split("\n")
+        shared = [held[(r["doc_id"] - 1) % 2, plain(x)] > 12 for x in lines]
+        assert r["quality"]["boilerplate_words"] == sum(len(x.split()) for x, s in zip(lines, shared) if s)
+        assert r["quality"]["text_left"] == "\n".join(x for x, s in zip(lines, shared) if not s)
 
 
 def test_odd_rows_and_empty_tables(spark):

@@ -5,7 +5,7 @@ import itertools
 import pytest
 from pyspark.sql import functions as F
 
-from tabml.llm.sharding import hilbert_index, hilbert_shards, write_shards
+from tabml.llm.sharding import hilbert_index, hilbert_shards, levels, write_shards
 from tests.llm.rows import empty, odd
 
 DIMENSIONS = ["lang", "source", "n_chars"]
@@ -43,6 +43,16 @@ def test_a_filter_on_any_dimension_meets_few_shards(spark):
         assert spans.where("low <= 10 and high >= 10").count() <= 16
 
 
+def test_texts_that_differ_late_get_levels_of_their_own(spark):
+    name = F.concat(F.lit("https://example.org/" + "a" * 400), F.format_string("/%03d", F.col("id") % 100))
+    df = spark.range(1000).select("id", name.alias("url"))
+    level, = levels(df, ["url"], 3)
+    rows = df.groupBy("url").agg(F.countDistinct(level).alias("levels"), F.min(level).alias("level")).orderBy("url").collect()
+    assert all(r["levels"] == 1 for r in rows)
+    found = [r["level"] for r in rows]
+    assert found == sorted(found) and {found.count(x) for x in range(8)} == {12, 13}
+
+
 def test_odd_rows_and_empty_tables(spark, scratch):
     rows = hilbert_shards(odd(spark), DIMENSIONS, ["doc_id", "text"], 4)
     assert rows.count() == 9 and rows.select("shard").distinct().count() == 4
