@@ -40,9 +40,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, personal data in their text replaced by its kind."""
-    found = personal_data.personal_data(docs, into="_found")
-    masked = found.withColumn("text", personal_data.mask(F.col("text"), F.col("_found.spans"))).drop("_found")
-    return masked.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    return personal_data.masked(docs).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
