@@ -46,37 +46,37 @@ def repeated_words(words: Column, window: int = 3) -> Column:
         F.size(F.array_distinct(r)) < F.size(r), covered(r)).otherwise(F.lit(0)))
 
 
+def normalized(line: Column) -> Column:
+    """A line with letters lower-cased, digits read as 0 and blanks joined."""
+    return F.trim(F.regexp_replace(F.translate(lowered(line), "123456789", "000000000"), BLANK, " "))
+
+
 def normalized_lines(text: Column) -> Column:
-    """Lines with a word, in order, as ``array<struct<at, line, words>>``: the number of the line in the
-    text, the hash of the line with letters lower-cased, digits read as 0 and blanks joined, and its
-    number of words."""
-    plain = F.transform(F.split(lowered(text), "\n"), lambda x, i: F.struct(i.alias("at"), F.trim(F.regexp_replace(
-        F.translate(x, "123456789", "000000000"), BLANK, " ")).alias("text")))
-    return F.transform(F.filter(plain, lambda x: x["text"] != ""), lambda x: F.struct(
-        x["at"].alias("at"), F.xxhash64(x["text"]).alias("line"), F.size(F.split(x["text"], " ")).alias("words")))
+    """Lines with a word, in order, as ``array<struct<line, words>>``: the hash of the normalized line
+    and its number of words."""
+    plain = F.transform(F.split(text, "\n"), normalized)
+    return F.transform(F.filter(plain, lambda x: x != ""), lambda x: F.struct(
+        F.xxhash64(x).alias("line"), F.size(F.split(x, " ")).alias("words")))
 
 
 def boilerplate(df: DataFrame, host: Column, text: Column, max_documents: int) -> DataFrame:
     """``(host, copy, boilerplate_words, boilerplate_lines)`` of the texts that hold lines found in more than
-    ``max_documents`` documents of their host: the words in these lines, and their numbers.
+    ``max_documents`` documents of their host: the words in these lines, and their hashes.
     ``copy`` is the text's ``copy_key``."""
-    found = df.select(host.alias("host"), copy_key(text).alias("copy"), F.explode(normalized_lines(text)).alias("x"))
+    found = df.select(host.alias("host"), copy_key(text).alias("copy"), F.posexplode(normalized_lines(text)))
     # copies of a text fall together here; one very common line is still spread over its texts
-    placed = found.groupBy("host", "copy", "x").agg(F.count(F.lit(1)).alias("documents"))
-    lines = cut_lineage(placed.groupBy("host", "copy", "x.line").agg(
-        F.sum("x.words").alias("words"), F.collect_list("x.at").alias("at"), F.max("documents").alias("documents")))
+    placed = found.groupBy("host", "copy", "pos", "col").agg(F.count(F.lit(1)).alias("documents"))
+    lines = cut_lineage(placed.groupBy("host", "copy", "col.line").agg(
+        F.sum("col.words").alias("words"), F.max("documents").alias("documents")))
     common = lines.groupBy("host", "line").agg(F.sum("documents").alias("n")).where(F.col("n") > max_documents)
     return (lines.join(common.select("host", "line"), ["host", "line"]).groupBy("host", "copy").agg(
-        F.sum("words").alias("boilerplate_words"), F.flatten(F.collect_list("at")).alias("boilerplate_lines")))
-
+        F.sum("words").alias("boilerplate_words"), F.collect_list("line").alias("boilerplate_lines")))
 
-def without_lines(text: Column, numbers: Column) -> Column:
-    """A text without the lines of these numbers, counted from 0."""
-    def left(lines: Column) -> Column:
-        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers)
-        return F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n")
 
-    return F.when(F.size(numbers) > 0, bind(F.split(text, "\n"), left)).otherwise(text)
+def without_lines(text: Column, hashes: Column) -> Column:
+    """A text without the lines that, normalized, have one of these hashes."""
+    left = F.filter(F.split(text, "\n"), lambda x: ~F.array_contains(hashes, F.xxhash64(normalized(x))))
+    return F.when(F.size(hashes) > 0, F.array_join(left, "\n")).otherwise(text)
 
 
 def document_quality(df: DataFrame, host: str = "source", text: str = "text", into: str = "quality",
@@ -108,5 +108,5 @@ def document_quality(df: DataFrame, host: str = "source", text: str = "text", in
     return joined.select(*[df[c] for c in df.columns if c.lower() != into.lower()], F.struct(
         *[q[n].alias(n) for n in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")],
         failed.alias("base_failed"), lost.alias("boilerplate_words"),
-        without_lines(df[text], F.coalesce(removed["boilerplate_lines"], F.array().cast("array<int>"))).alias("text_left"),
+        without_lines(df[text], F.coalesce(removed["boilerplate_lines"], F.array().cast("array<bigint>"))).alias("text_left"),
         (~failed & (q["n_words"] - lost >= min_left * q["n_words"])).alias("kept")).alias(into))

@@ -35,7 +35,7 @@ VERDICT = StructType([
 BLOCK = 256
 # Words longer than this also count by their first letters, which joins inflected forms.
 STEM = 5
-REMEMBERED = 500_000
+REMEMBERED = 100_000
 Vector = tuple[np.ndarray, np.ndarray]
 
 
@@ -221,6 +221,7 @@ def fit(documents: DataFrame, labels: DataFrame, label: str = "toxic", usable: C
 
     judged = attach(rows, ["doc_id", "terms"], "others", StructType([StructField("vote", DoubleType())]), judge)
     votes = {r["doc_id"]: r["vote"] for r in judged.select("doc_id", "others.vote").collect()}
+    shared.destroy()
     scorer.calibrate([votes[i] for i in scorer.ids])
     return scorer
 
