@@ -80,14 +80,15 @@ def without_lines(text: Column, hashes: Column) -> Column:
 
 
 def document_quality(df: DataFrame, host: str = "source", text: str = "text", into: str = "quality",
-                     max_documents: int = 100, min_left: float = 0.3, min_words: int = 50) -> DataFrame:
+                     max_documents: int = 100, min_left: float = 0.3, min_words: int = 50, return_text: bool = False) -> DataFrame:
     """``df`` with ``into``, a struct of counts and verdicts for each row.
 
     * ``n_words``, ``word_chars`` (their characters), ``n_symbols``, ``n_dup_lines`` (lines with a
       word that equal an earlier line), ``n_repeat_words`` (see :func:`repeated_words`);
     * ``base_failed``: fewer than ``min_words`` words, or more than half of them repeated;
     * ``boilerplate_words``: words in lines that more than ``max_documents`` documents of the same
-      host hold, and ``text_left``, the text without these lines;
+      host hold; with ``return_text`` also ``text_left``, the text without these lines, for which
+      whole texts are shuffled;
     * ``kept``: not failed, and at least ``min_left`` of the words are left without boilerplate.
 
     A null text has no words and fails; rows without a host form a host of their own.
@@ -108,5 +109,6 @@ def document_quality(df: DataFrame, host: str = "source", text: str = "text", in
     return joined.select(*[df[c] for c in df.columns if c.lower() != into.lower()], F.struct(
         *[q[n].alias(n) for n in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")],
         failed.alias("base_failed"), lost.alias("boilerplate_words"),
-        without_lines(df[text], F.coalesce(removed["boilerplate_lines"], F.array().cast("array<bigint>"))).alias("text_left"),
+        *([without_lines(df[text], F.coalesce(removed["boilerplate_lines"], F.array().cast("array<bigint>"))).alias("text_left")]
+          if return_text else []),
         (~failed & (q["n_words"] - lost >= min_left * q["n_words"])).alias("kept")).alias(into))

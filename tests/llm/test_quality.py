@@ -39,7 +39,7 @@ def test_documents_of_shared_lines_are_rejected(spark):
     texts = [f"{menu} page {i}" for i in range(6)]              # lines alike but for a digit
     texts += [f"{x}\n{menu} page 1" for x in own]                 # half boilerplate
     texts += [own[0] + " copy"] * 8                               # copies are documents too
-    rows = document_quality(documents(spark, texts).withColumn("source", F.lit("s")), max_documents=5).orderBy("doc_id").collect()
+    rows = document_quality(documents(spark, texts).withColumn("source", F.lit("s")), max_documents=5, return_text=True).orderBy("doc_id").collect()
     assert [r["quality"]["kept"] for r in rows] == [False] * 6 + [True] * 6 + [False] * 8
     assert [r["quality"]["boilerplate_words"] for r in rows] == [62] * 12 + [61] * 8
     assert [r["quality"]["text_left"] for r in rows] == [""] * 6 + own + [""] * 8
@@ -55,7 +55,7 @@ def test_shared_lines_equal_counting_documents(spark):
         return " ".join(re.sub("[1-9]", "0", line.lower()).split())
 
     held = Counter((i % 2, x) for i, t in enumerate(texts) for x in {plain(x) for x in t.split("\n")} if x)
-    for r in document_quality(documents(spark, texts), max_documents=12).collect():
+    for r in document_quality(documents(spark, texts), max_documents=12, return_text=True).collect():
         lines = r["text"].split("\n")
         shared = [held[(r["doc_id"] - 1) % 2, plain(x)] > 12 for x in lines]
         assert r["quality"]["boilerplate_words"] == sum(len(x.split()) for x, s in zip(lines, shared) if s)
