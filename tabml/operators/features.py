@@ -99,12 +99,13 @@ class IncidentExtractor(Transformer, DefaultParamsReadable, DefaultParamsWritabl
         return incident_features(dataset, self.getOrDefault(self.labelName))
 
 
-def incident_chain(from_lines: bool = False) -> Pipeline:
+def incident_chain(from_lines: bool = False, unseen: str = "error") -> Pipeline:
     """District coding, weekday coding, then the 9-slot combiner, as one chain; ``from_lines``
-    puts the extraction of the features from raw lines before them."""
+    puts the extraction of the features from raw lines before them.  Values not seen while
+    fitting fail the job, or share one more code if ``unseen`` is ``keep``."""
     indexer = StringIndexer(inputCols=["district", "dayOfWeek"],
                             outputCols=["districtNum", "dayOfWeekNum"],
-                            stringOrderType="frequencyDesc", handleInvalid="error")
+                            stringOrderType="frequencyDesc", handleInvalid=unseen)
     combiner = FeatureCombiner(inputCols=[n for n, _ in INCIDENT_SLOTS],
                                nominal=[k for _, k in INCIDENT_SLOTS],
                                labelCol="label", keepCols=["file", "line_no"],

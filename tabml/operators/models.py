@@ -12,8 +12,11 @@ from __future__ import annotations
 
 import itertools
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import MultilayerPerceptronClassifier, RandomForestClassifier
 from pyspark.ml.evaluation import Evaluator
@@ -327,14 +330,34 @@ def tune_mlp(data: DataFrame, keys: Sequence[str], train_ratio: float = 0.8,
                             evaluator=multiclass_evaluator("accuracy", "label", "prediction"),
                             numFolds=num_folds, seed=seed, foldCol="fold", parallelism=parallelism)
         cvm = cv.fit(train.withColumn("fold", fold_column(keys, num_folds, seed)))
-        metrics = [float(m) for m in cvm.avgMetrics]
+        metrics, model = [float(m) for m in cvm.avgMetrics], cvm.bestModel
     else:
         v = hash_unit(keys, seed, salt="validation:")
         fit_side, val_side = train.where(v < F.lit(tv_ratio)), train.where(v >= F.lit(tv_ratio))
         metrics = [_accuracy(e.fit(fit_side).transform(val_side)) for e in ests]
+        model = ests[_first_best(metrics)].fit(train)
     cands, best = _candidate_table(spark, grid, metrics)
     chosen = ests[best]
-    model = chosen.fit(train)
     pred = model.transform(test)
     return MlpRun(model=model, estimator=chosen, test=pred, accuracy=_accuracy(pred),
                   candidates=cands, layers=list(chosen.getLayers()))
+
+
+def out_of_fold(data: DataFrame, keys: Sequence[str], classes: int, num_folds: int = 10, hidden: Sequence[int] = (64,),
+                max_iter: int = 100, block_size: int = 128, seed: int = DEFAULT_SEED, parallelism: int = 4) -> DataFrame:
+    """``data`` with the ``prediction`` and ``probability`` of a perceptron that never saw the row, nor
+    any row of equal features: those share a fold, and a fold is judged by a perceptron fitted to all
+    others.  ``parallelism`` of them are fitted at a time.  Needs two different rows at least."""
+    same = data.withColumn("_same", F.xxhash64(vector_to_array("features")))
+    folds = same.withColumn("_fold", fold_column(["_same"], num_folds, seed)).drop("_same")
+    saved = cut_lineage(stable_layout(folds, keys, MLP_LAYOUT))
+    width = saved.select(F.size(vector_to_array("features"))).first()[0]
+    perceptron = _mlp([width, *hidden, classes], max_iter, block_size, seed)
+
+    def judge(fold: int) -> DataFrame:
+        return perceptron.fit(saved.where(F.col("_fold") != fold)).transform(saved.where(F.col("_fold") == fold))
+
+    present = [r[0] for r in saved.select("_fold").distinct().orderBy("_fold").collect()]
+    with ThreadPoolExecutor(parallelism) as pool:
+        judged = list(pool.map(inheritable_thread_target(data.sparkSession)(judge), present))
+    return reduce(DataFrame.unionByName, judged).drop("_fold", "rawPrediction")

@@ -157,3 +157,32 @@ def price_similarity(master: DataFrame) -> DataFrame:
     df = with_price_logs(master)
     diff = F.coalesce(F.col("price1Log"), F.lit(0.0)) - F.coalesce(F.col("price2Log"), F.lit(0.0))
     return df.select((-F.abs(diff)).alias("score"), F.col("isDuplicate").cast("double").alias("label"))
+
+
+# Why a candidate pair has no score, in the order in which reasons are given.
+COVERAGE = ("missing_ad", "rejected_ad", "missing_location", "missing_category", "scored")
+
+
+def pair_coverage(pairs: DataFrame, items: DataFrame, rejected: DataFrame, categories: DataFrame,
+                  locations: DataFrame) -> DataFrame:
+    """``id, status`` for every row of ``pairs``: ``scored`` if :func:`pair_master` keeps the pair,
+    else the first reason in ``COVERAGE`` that holds for one of its ads.
+
+    ``items`` are the usable ads and ``rejected`` the ``itemID`` of unusable records; an ad with
+    both is judged by its usable ones, and by the best of these.
+    """
+    missing_ad, rejected_ad, missing_location, missing_category, scored = map(F.lit, range(len(COVERAGE)))
+    known_locations = bounded_broadcast(locations.select("locationID", F.lit(True).alias("_loc")).distinct())
+    known_categories = bounded_broadcast(categories.select("categoryID", F.lit(True).alias("_cat")).distinct())
+    usable = items.join(known_locations, "locationID", "left").join(known_categories, "categoryID", "left").select(
+        "itemID", F.when(F.col("_loc").isNull(), missing_location).when(F.col("_cat").isNull(), missing_category)
+        .otherwise(scored).alias("_state"))
+    states = usable.unionByName(rejected.select("itemID", rejected_ad.alias("_state"))).groupBy("itemID").agg(
+        F.max("_state").alias("best"), F.min(F.when(F.col("_state") > rejected_ad, F.col("_state"))).alias("first"))
+    ads = states.select("itemID", F.when(F.col("best") == scored, scored).otherwise(
+        F.coalesce("first", rejected_ad)).alias("_state"))
+    for k in (1, 2):
+        side = ads.select(F.col("itemID").alias(f"itemID_{k}"), F.col("_state").alias(f"_state_{k}"))
+        pairs = pairs.join(side, f"itemID_{k}", "left")
+    worst = F.least(*[F.coalesce(f"_state_{k}", missing_ad) for k in (1, 2)])
+    return pairs.select("id", F.element_at(F.array(*map(F.lit, COVERAGE)), worst + 1).alias("status"))

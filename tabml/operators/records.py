@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tabml.functions.numeric import calendar_seconds, date_parts, hour_bucket, weekend_flag
+from tabml.functions.numeric import calendar_day, calendar_seconds, date_parts, hour_bucket, weekend_flag
 from tabml.functions.text import (
     field_count_kept,
     field_count_trimmed,
@@ -156,10 +156,17 @@ def incident_date_parts(lines: DataFrame, label: str = INCIDENT_LABEL) -> DataFr
     return df.select("file", "line_no", *[c.alias(n) for n, c in parts.items()])
 
 
-def incident_features(lines: DataFrame, label: str = INCIDENT_LABEL) -> DataFrame:
+def blank_labels(lines: DataFrame, label: str = INCIDENT_LABEL) -> DataFrame:
+    """``file, line_no, line``: the labeled lines as they look before anyone has filled in their
+    ``label`` field, which may be any but the last."""
+    fields = F.transform(F.split("row", ",", -1), lambda x, i: F.when(i == F.col(f"pos_{label}"), F.lit("")).otherwise(x))
+    return labeled_lines(lines, label, ()).select("file", "line_no", F.array_join(fields, ",").alias("line"))
+
+
+def incident_features(lines: DataFrame, label: str = INCIDENT_LABEL, with_year: bool = False) -> DataFrame:
     """Raw time and place features of every labeled incident line:
     ``file, line_no, label, district, dayOfWeek, xCoord, yCoord, dayOfMonth,
-    month, hr, quarter, weekend``."""
+    month, hr, quarter, weekend``, and the ``year`` on request."""
     df = labeled_fields(lines, label)
     parts = date_parts("dates")
     return df.select(
@@ -169,6 +176,7 @@ def incident_features(lines: DataFrame, label: str = INCIDENT_LABEL) -> DataFram
         parts["hr"].alias("hr"),
         hour_bucket(parts["hr"]).alias("quarter"),
         weekend_flag("dayOfWeek").alias("weekend"),
+        *([F.year(calendar_day("dates")).alias("year")] if with_year else []),
     )
 
 

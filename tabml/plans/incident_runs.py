@@ -223,3 +223,13 @@ def incident_yearly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def job_incident_address_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """What was known about each report's address before it happened."""
     return records.address_history(_lines(spark, data_dir))
+
+
+def job_incident_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each category is for reports whose category is not known yet."""
+    return incidents.job_incident_score(spark, _lines(spark, data_dir), fresh_folder(spark, "report-scorer"))
+
+
+def job_incident_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each year's categories can be predicted from the years before."""
+    return incidents.job_incident_backtest(spark, _lines(spark, data_dir))

@@ -3,15 +3,24 @@ and train or tune the multiclass category forest."""
 
 from __future__ import annotations
 
-from pyspark.ml.feature import StringIndexer
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import IndexToString, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabml.operators import records
-from tabml.operators.features import fit_incident_chain, vector_text
-from tabml.operators.models import DEFAULT_SEED, ForestRun, cross_validate_forest, fit_forest
+from tabml.operators.features import IncidentExtractor, fit_incident_chain, incident_chain, vector_text
+from tabml.operators.models import (
+    DEFAULT_SEED,
+    ForestRun,
+    cross_validate_forest,
+    encode_for_forest,
+    fit_forest,
+    forest_estimator,
+)
 from tabml.operators.reports import forest_description, metric_line, parameter_lines
+from tabml.operators.sampling import train_test_split
 from tabml.plans.common import as_lines, out_path
 from tabml.sources.sinks import cut_lineage, sink_parquet, sink_single_csv, sink_text_report
 
@@ -148,3 +157,71 @@ def holdout_rows(run: ForestRun) -> DataFrame:
 
 def features_array(df: DataFrame) -> DataFrame:
     return df.withColumn("features", vector_to_array("features"))
+
+
+def fit_report_scorer(spark: SparkSession, data, train_ratio: float = 0.8, num_trees: int = 10, max_depth: int = 5,
+                      max_bins: int = 100, seed: int = DEFAULT_SEED) -> PipelineModel:
+    """One chain from raw report lines to the probability of every category.
+
+    Its forest learns from the training side only; the codes of districts, weekdays and
+    categories come from all lines.  Its last stage knows the categories by name.
+    """
+    prepared, codes = prepare(spark, data)
+    run = fit_forest(prepared, KEYS, train_ratio, num_trees, max_depth, max_bins, seed)
+    _, slots, forest, names = run.model.stages
+    return PipelineModel(stages=[IncidentExtractor(), *codes.stages, slots, forest, names])
+
+
+def score_reports(scorer: PipelineModel, lines: DataFrame) -> DataFrame:
+    """``file, line_no, category, probability``: one row per report line and category.  ``lines``
+    are exports as they arrive, each file with its header; a line is scored on its own."""
+    names = F.array(*[F.lit(name) for name in scorer.stages[-1].getLabels()])
+    return scorer.transform(lines).select(
+        "file", "line_no", F.posexplode(vector_to_array("probability")).alias("code", "probability")).select(
+        "file", "line_no", F.element_at(names, F.col("code") + 1).alias("category"), "probability")
+
+
+def job_incident_score(spark: SparkSession, data, model_path: str, train_ratio: float = 0.8,
+                       seed: int = DEFAULT_SEED) -> DataFrame:
+    """Fit a report scorer, save it in ``model_path``, reopen it and score the lines of the test side
+    with their category taken out, as reports that nobody has filed yet."""
+    lines = as_lines(spark, data)
+    fit_report_scorer(spark, lines, train_ratio, seed=seed).write().overwrite().save(model_path)
+    unfiled = train_test_split(records.blank_labels(lines), KEYS, train_ratio, seed)[1]
+    return score_reports(PipelineModel.load(model_path), lines.where("line_no = 1").unionByName(unfiled))
+
+
+def _predict_from_past(past: DataFrame, reports: DataFrame, num_trees: int, max_depth: int, max_bins: int,
+                       seed: int) -> tuple[DataFrame, str]:
+    """``reports`` with the ``predictedLabel`` of a forest that knows ``past`` alone, and the most
+    frequent label of the past.  Values that the past lacks share a code of their own."""
+    codes = incident_chain(unseen="keep").fit(past)
+    encoded, labels, slots = encode_for_forest(codes.transform(past), keys=KEYS)
+    if len(labels.labels) == 1:
+        return reports.withColumn("predictedLabel", F.lit(labels.labels[0])), labels.labels[0]
+    forest = forest_estimator(num_trees, max_depth, max_bins, seed).fit(encoded)
+    names = IndexToString(inputCol="prediction", outputCol="predictedLabel", labels=labels.labels)
+    tolerant = slots.copy({slots.handleInvalid: "keep"})
+    return PipelineModel(stages=[codes, tolerant, forest, names]).transform(reports), labels.labels[0]
+
+
+def job_incident_backtest(spark: SparkSession, data, num_trees: int = 10, max_depth: int = 5, max_bins: int = 100,
+                          seed: int = DEFAULT_SEED) -> DataFrame:
+    """How well the forest would have predicted each year from the years before it: ``year,
+    trainReports, testReports, accuracy, baselineAccuracy`` for every year but the first.  The
+    baseline always names the most frequent category of the earlier years.
+
+    Nothing of a year or of later ones reaches its forest, neither codes nor labels.  The loop runs
+    over calendar years; each turn is a Spark job that returns one row.
+    """
+    reports = cut_lineage(records.incident_features(as_lines(spark, data), with_year=True))
+    sizes = {r["year"]: r["count"] for r in reports.where("year is not null").groupBy("year").count().collect()}
+    rows = []
+    for year in sorted(sizes)[1:]:
+        past, present = reports.where(F.col("year") < year), reports.where(F.col("year") == year)
+        predicted, usual = _predict_from_past(past, present, num_trees, max_depth, max_bins, seed)
+        hits = predicted.agg(F.avg((F.col("label") == F.col("predictedLabel")).cast("int")),
+                             F.avg((F.col("label") == F.lit(usual)).cast("int"))).first()
+        rows.append((year, sum(n for y, n in sizes.items() if y < year), sizes[year], *hits))
+    return spark.createDataFrame(
+        rows, "year int, trainReports long, testReports long, accuracy double, baselineAccuracy double")

@@ -344,3 +344,9 @@ def job_duplicate_groups(spark: SparkSession, d: str) -> DataFrame:
     links = _t(spark, d, "ad_pairs").where("isDuplicate = 1").select(F.col("itemID_1").alias("a"), F.col("itemID_2").alias("b"))
     return linked_groups(links).select(F.col("node").alias("itemID"), F.col("component").alias("groupID"),
                                        F.col("size").alias("ads"))
+
+
+def job_pair_coverage(spark: SparkSession, d: str) -> DataFrame:
+    """Whether each candidate pair can be scored, and if not, the first reason why."""
+    return jobs.job_pair_coverage(spark, _t(spark, d, "ad_item_lines"), _t(spark, d, "ad_pairs_test"),
+                                  _t(spark, d, "ad_categories"), _t(spark, d, "ad_locations"))

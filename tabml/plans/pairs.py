@@ -17,7 +17,7 @@ from tabml.operators.models import (
     fit_forest,
     score_rows,
 )
-from tabml.operators.pairs import CATEGORICAL, ITEM_COLUMNS, pair_master
+from tabml.operators.pairs import CATEGORICAL, ITEM_COLUMNS, pair_coverage, pair_master
 from tabml.operators.reports import forest_description, metric_line, parameter_lines
 from tabml.operators.sampling import global_rank
 from tabml.operators.similarity import MEASURES, comparable, with_similarity
@@ -110,6 +110,18 @@ def job_pair_master_scoring(spark: SparkSession, item_lines, pairs_test: DataFra
     return master
 
 
+def job_pair_coverage(spark: SparkSession, item_lines, pairs_test: DataFrame, category: DataFrame, location: DataFrame,
+                      max_open_lines: int = DEFAULT_MAX_OPEN_LINES) -> DataFrame:
+    """What becomes of every pair to be scored: ``id`` and ``status``, ``scored`` or the first reason
+    why the pair can't be.  A rejected record still names its ad by the digits in its first field."""
+    lines = as_lines(spark, item_lines)
+    parts = repair_csv(lines, max_open_lines, materialize=True, materialize_judged=True)
+    named = F.regexp_extract("line", r'\A("?)([0-9]+)\1(,|\z)', 2).try_cast("bigint")
+    rejected = parts.rejected.select("file", F.col("first_line").alias("line_no")).join(lines, ["file", "line_no"]).select(
+        named.alias("itemID")).where(F.col("itemID").isNotNull())
+    return pair_coverage(pairs_test, parse_records(parts.valid, ITEM_COLUMNS, ITEM_TYPES), rejected, category, location)
+
+
 def forest_outputs(spark: SparkSession, run: ForestRun, output: str | None) -> None:
     """``RfModel``, ``RfModelParams``, ``TrainMetric_<m>``, ``TestMetric_<m>`` and
     ``TestPredictions`` under ``output``; nothing when no folder is given."""

@@ -134,3 +134,8 @@ def pixel_class_accuracy(spark: SparkSession, d: str) -> DataFrame:
         "label", "n", "predicted", "correct",
         (F.col("correct") / F.col("n")).alias("recall"),
         F.when(F.col("predicted") > 0, F.col("correct") / F.col("predicted")).otherwise(0.0).alias("precision"))
+
+
+def job_pixel_label_audit(spark: SparkSession, d: str) -> DataFrame:
+    """Every labeled pixel line, judged by a perceptron that never saw it, to find wrong labels."""
+    return pixels.job_pixel_label_audit(spark, _train(spark, d))

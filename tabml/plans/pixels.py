@@ -3,10 +3,19 @@ k folds, report holdout accuracy and optionally score unlabeled vectors."""
 
 from __future__ import annotations
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabml.operators.models import DEFAULT_SEED, MlpRun, parse_layers, parse_options, train_mlp, tune_mlp
+from tabml.operators.models import (
+    DEFAULT_SEED,
+    MlpRun,
+    out_of_fold,
+    parse_layers,
+    parse_options,
+    train_mlp,
+    tune_mlp,
+)
 from tabml.operators.reports import mlp_details
 from tabml.operators.sampling import assign_row_ids
 from tabml.plans.common import as_lines, out_path
@@ -77,3 +86,15 @@ def job_pixel_mlp_cv(spark: SparkSession, data, predict=None, output: str | None
     """Tune by k-fold grid search on the training side."""
     return _tuned(spark, data, predict, output, train_ratio, hidden_layer_opts, iteration_opts,
                   block_size_opts, seed, num_folds, 0.7)
+
+
+def job_pixel_label_audit(spark: SparkSession, data, num_folds: int = 10, classes: int = 10, layers: str = "64",
+                          iterations: int = 100, block_size: int = 128, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Labeled lines whose label a perceptron that never saw them doubts: ``file, line_no, label,
+    prediction, labelProbability, suspect``.  Labels are class numbers below ``classes``."""
+    judged = out_of_fold(labeled_vectors(spark, data), KEYS, classes, num_folds, parse_layers(layers),
+                         iterations, block_size, seed)
+    return judged.select(
+        "file", "line_no", "label", "prediction",
+        F.element_at(vector_to_array("probability"), F.col("label").cast("int") + 1).alias("labelProbability"),
+        (F.col("prediction") != F.col("label")).alias("suspect"))
