@@ -29,7 +29,7 @@ from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, Str
 from tabml.llm.batches import attach, document_counts
 from tabml.llm.columns import copy_key
 from tabml.operators.graph import components
-from tabml.sources.sinks import cut_lineage
+from tabml.sources.sinks import broadcast_if_small, cut_lineage
 
 SETS = StructType([StructField("n", IntegerType()), StructField("shingles", ArrayType(LongType()))])
 BLOCK_SETS = 4096
@@ -208,7 +208,7 @@ def candidates(df: DataFrame, text: Column, size: int, percent: int) -> DataFram
     # the smallest partner of a set is as large as their least overlap, and meets by its own size
     least = F.ceil(F.col("n") * percent / 100)
     likely = met.where(small | (F.col("met") >= 1 + F.floor(least / 10))).select("id")
-    whole = with_sets(texts.join(likely, "id", "left_semi"), "text", size, "s", lambda n: n, frequent).select(
+    whole = with_sets(texts.join(broadcast_if_small(likely), "id", "left_semi"), "text", size, "s", lambda n: n, frequent).select(
         "id", "s.*")
     ranked = shared(whole).groupBy("id", "n").agg(
         F.sort_array(F.collect_set(F.struct("documents", "shingle"))).alias("s"))
@@ -272,11 +272,21 @@ def one_of_each(df: DataFrame, key: str = "doc_id", text: str = "text", size: in
                 percent: int = 80) -> DataFrame:
     """The rows of ``df`` without near duplicates: of each group the document with the smallest key
     stays, one with a null key only if no other has a key.  Rows that repeat both key and text
-    count as copies too.  Rows are told apart by key and text, so a key may stand for several texts."""
+    count as copies too.  Rows are told apart by key and text, so a key may stand for several texts.
+
+    Only rows that repeat go through a shuffle with their texts, as long as the lists of repeated
+    and of removed rows are small enough to broadcast."""
     rows, owner = grouped(df, key, text, size, percent)
     first = owner.groupBy("group").agg(F.min(F.struct(F.col("low").isNull().alias("unnamed"), "low", "id")).alias("first"))
     stays = owner.join(first, "group").select("id", "first")
     extra = rows.join(stays, "id").where(~(F.col("key").eqNullSafe(F.col("first.low")) & (F.col("id") == F.col("first.id"))))
-    extra = extra.select(F.col("key").alias("_key"), F.col("id").alias("_id")).distinct()
-    same = df[key].eqNullSafe(extra["_key"]) & (copy_key(F.coalesce(df[text], F.lit(""))) == extra["_id"])
-    return df.join(extra, same, "left_anti").select(*df.columns).dropDuplicates([key, text])
+    repeated = rows.groupBy("key", "id").count().where("count > 1")
+    extra, repeated = (broadcast_if_small(t.select(F.col("key").alias("_key"), F.col("id").alias("_id")).distinct())
+                       for t in (extra, repeated))
+
+    def same(listed: DataFrame) -> Column:
+        return df[key].eqNullSafe(listed["_key"]) & (copy_key(F.coalesce(df[text], F.lit(""))) == listed["_id"])
+
+    kept = df.join(extra, same(extra), "left_anti")
+    again = kept.join(repeated, same(repeated), "left_semi").dropDuplicates([key, text])
+    return kept.join(repeated, same(repeated), "left_anti").unionByName(again).select(*df.columns)
