@@ -47,12 +47,12 @@ def coordinate_diff(a: Column | str, b: Column | str, missing: float = 0.0) -> C
     return F.coalesce(_col(a), fill) - F.coalesce(_col(b), fill)
 
 
-_DATE_PATTERN = r"\A\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
+DATE_PATTERN = r"\A\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 
 
 def _date_or_fail(text: Column, value: Column) -> Column:
     """``value`` where ``text`` is a ``yyyy-MM-dd HH:mm:ss`` date; other text fails the job."""
-    return F.when(text.rlike(_DATE_PATTERN), value).otherwise(
+    return F.when(text.rlike(DATE_PATTERN), value).otherwise(
         F.raise_error(F.concat(F.lit("not a yyyy-MM-dd HH:mm:ss date: "), F.coalesce(text, F.lit("null")))))
 
 
@@ -77,6 +77,11 @@ def calendar_seconds(text: Column | str) -> Column:
     return F.unix_date(calendar_day(t)).cast("long") * 86400 + _seconds(t) % 86400
 
 
+def calendar_time(text: Column | str) -> Column:
+    """Wall-clock timestamp of ``yyyy-MM-dd HH:mm:ss`` text, rolled over as in :func:`calendar_day`."""
+    return calendar_day(text).cast("timestamp_ntz") + F.make_dt_interval(secs=calendar_seconds(text) % 86400)
+
+
 def date_parts(text: Column | str) -> dict[str, Column]:
     """Day of month (1-31), zero-based month (0-11) and hour (0-23) of
     ``yyyy-MM-dd HH:mm:ss`` wall-clock text, as doubles.

@@ -53,3 +53,22 @@ def linked_groups(links: DataFrame) -> DataFrame:
     joined = nodes.join(components(links), "node", "left").select("node", F.coalesce("component", "node").alias("component"))
     sizes = joined.groupBy("component").agg(F.count("node").alias("size"))
     return joined.join(sizes, "component").select("node", "component", "size")
+
+
+def common_neighbours(pairs: DataFrame, links: DataFrame) -> DataFrame:
+    """``(a, b, common)`` for the distinct ``pairs`` ``(a, b)`` whose nodes have neighbours in common, and how
+    many.  ``links`` ``(a, b)`` name each link once, none from a node to itself.
+
+    The neighbours of the node that has fewer are looked up among those of the other, so a node
+    with very many neighbours is not walked through for each of its pairs.
+    """
+    around = cut_lineage(links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))))
+    degrees = around.groupBy("a").agg(F.count("b").alias("degree"))
+    of_b = degrees.select(F.col("a").alias("b"), F.col("degree").alias("degree_b"))
+    fewer = F.col("degree") <= F.col("degree_b")
+    asked = pairs.join(degrees, "a").join(of_b, "b").select(
+        "a", "b", F.when(fewer, F.col("a")).otherwise(F.col("b")).alias("walked"),
+        F.when(fewer, F.col("b")).otherwise(F.col("a")).alias("probed"))
+    third = asked.join(around.select(F.col("a").alias("walked"), F.col("b").alias("third")), "walked")
+    met = third.join(around.select(F.col("a").alias("probed"), F.col("b").alias("third")), ["probed", "third"])
+    return met.groupBy("a", "b").agg(F.count("third").alias("common"))

@@ -12,6 +12,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 # Names that mean overall accuracy, as older releases used them.
 ACCURACY_ALIASES = {"precision": "accuracy", "recall": "accuracy"}
@@ -27,18 +28,26 @@ def _binary_input(df: DataFrame, score_col: str, label_col: str) -> DataFrame:
                      F.col(label_col).cast("double").alias("label"))
 
 
+def _ranking_input(df: DataFrame, score_col: str, label_col: str) -> DataFrame:
+    """As :func:`_binary_input`, but only a number or a vector can be a score."""
+    kind = df.schema[score_col].dataType
+    if not isinstance(kind, (NumericType, VectorUDT)):
+        raise TypeError(f"a score must be a number or a probability vector, not {kind.simpleString()}")
+    return _binary_input(df, score_col, label_col)
+
+
 def area_under_roc(df: DataFrame, score_col: str = "score", label_col: str = "label") -> float:
     """ROC area of a score (a number or a probability vector) against a 0/1 label (ties count one half)."""
     ev = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label",
                                        metricName="areaUnderROC", numBins=0)
-    return float(ev.evaluate(_binary_input(df, score_col, label_col)))
+    return float(ev.evaluate(_ranking_input(df, score_col, label_col)))
 
 
 def area_under_pr(df: DataFrame, score_col: str = "score", label_col: str = "label") -> float:
     """Precision-recall area of a score (as above) against a 0/1 label."""
     ev = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label",
                                        metricName="areaUnderPR", numBins=0)
-    return float(ev.evaluate(_binary_input(df, score_col, label_col)))
+    return float(ev.evaluate(_ranking_input(df, score_col, label_col)))
 
 
 def multiclass_evaluator(metric: str, label_col: str = "indexedLabel",

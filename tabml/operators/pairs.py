@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabml.functions.numeric import coordinate_diff, log10_price
+from tabml.operators.graph import common_neighbours
+from tabml.sources.sinks import cut_lineage
 
 ITEM_COLUMNS = ["itemID", "categoryID", "title", "description", "images_array", "attrsJSON",
                 "price", "locationID", "metroID", "lat", "lon"]
@@ -186,3 +188,19 @@ def pair_coverage(pairs: DataFrame, items: DataFrame, rejected: DataFrame, categ
         pairs = pairs.join(side, f"itemID_{k}", "left")
     worst = F.least(*[F.coalesce(f"_state_{k}", missing_ad) for k in (1, 2)])
     return pairs.select("id", F.element_at(F.array(*map(F.lit, COVERAGE)), worst + 1).alias("status"))
+
+
+def label_conflicts(pairs: DataFrame) -> DataFrame:
+    """Pairs with a label 0 that other labels contradict: ``itemID_1, itemID_2`` (the smaller id first),
+    ``negativeRows``, ``positiveRows`` and ``commonDuplicates``, the ads that are duplicates of both.
+
+    The sides of a row may be in either order; rows that name one ad twice don't count.
+    """
+    counts = cut_lineage(pairs.where("itemID_1 != itemID_2").groupBy(
+        F.least("itemID_1", "itemID_2").alias("a"), F.greatest("itemID_1", "itemID_2").alias("b")).agg(
+        F.count_if(F.col("isDuplicate") == 0).alias("negativeRows"), F.count_if(F.col("isDuplicate") == 1).alias("positiveRows")))
+    negative = counts.where("negativeRows > 0")
+    common = common_neighbours(negative.select("a", "b"), counts.where("positiveRows > 0").select("a", "b"))
+    found = negative.join(common, ["a", "b"], "left").where("positiveRows > 0 or common is not null")
+    return found.select(F.col("a").alias("itemID_1"), F.col("b").alias("itemID_2"), "negativeRows", "positiveRows",
+                        F.coalesce("common", F.lit(0)).cast("long").alias("commonDuplicates"))

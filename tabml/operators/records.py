@@ -13,12 +13,22 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tabml.functions.numeric import calendar_day, calendar_seconds, date_parts, hour_bucket, weekend_flag
+from tabml.functions.numeric import (
+    DATE_PATTERN,
+    calendar_day,
+    calendar_seconds,
+    calendar_time,
+    date_parts,
+    hour_bucket,
+    weekend_flag,
+)
 from tabml.functions.text import (
+    count_char,
     field_count_kept,
     field_count_trimmed,
     mask_quoted_delimiters,
     replace_tokens,
+    split_outside_quotes,
 )
 from tabml.sources.sinks import broadcast_if_small, cut_lineage
 from tabml.sources.text import file_headers
@@ -26,6 +36,8 @@ from tabml.sources.text import file_headers
 # Column names of an incident export, as its header names them.
 INCIDENT_LABEL = "Category"
 INCIDENT_FIELDS = ("Dates", "DayOfWeek", "PdDistrict", "X", "Y")
+REPORT_COLUMNS = ("Dates", "Category", "Descript", "DayOfWeek", "PdDistrict", "Resolution", "Address", "X", "Y", "Id")
+NUMBER = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def with_headers(lines: DataFrame, names: Sequence[str] = ()) -> DataFrame:
@@ -258,3 +270,50 @@ def stage_row_counts(lines: DataFrame, label: str = INCIDENT_LABEL) -> DataFrame
             )
         ).alias("r")
     ).select("r.stage", "r.n")
+
+
+def judged_reports(lines: DataFrame) -> DataFrame:
+    """``file, line_no, line, values, reason`` for every line that is neither blank nor its file's header.
+
+    ``values`` are the line's fields without outer quotes, doubled quotes as one, empty ones null.
+    ``reason`` is null for a valid report; else the first of ``unclosed_quote``, ``quote_in_field`` (quotes
+    that neither enclose a field nor are doubled), ``field_count`` and ``bad_value`` that applies.
+    """
+    headers = broadcast_if_small(file_headers(lines))
+    rows = lines.join(headers, "file", "left").where(
+        (F.trim("line", F.lit(" \t\r")) != "") & ~F.col("line").eqNullSafe(F.col("header")))
+
+    def inner(field: Column) -> Column:
+        return F.substring(field, F.lit(2), F.length(field) - 2)
+
+    def enclosed(field: Column) -> Column:
+        return ((F.length(field) >= 2) & field.startswith('"') & field.endswith('"')
+                & ~F.contains(F.replace(inner(field), F.lit('""'), F.lit("")), F.lit('"')))
+
+    def value(field: Column) -> Column:
+        return F.nullif(F.when(field.startswith('"'), F.replace(inner(field), F.lit('""'), F.lit('"'))).otherwise(field), F.lit(""))
+
+    rows = rows.withColumn("fields", split_outside_quotes("line"))
+    rows = rows.withColumn("values", F.transform("fields", value))
+
+    def matches(name: str, pattern: str) -> Column:
+        return F.coalesce(F.get("values", F.lit(REPORT_COLUMNS.index(name))).rlike(pattern), F.lit(False))
+
+    whole = F.get("values", F.lit(REPORT_COLUMNS.index("Id"))).try_cast("bigint").isNotNull()
+    typed = matches("Dates", DATE_PATTERN) & matches("X", NUMBER) & matches("Y", NUMBER) & matches("Id", r"\A[+-]?[0-9]+\z") & whole
+    reason = (F.when(count_char("line", '"') % 2 == 1, "unclosed_quote")
+              .when(F.exists("fields", lambda f: F.contains(f, F.lit('"')) & ~enclosed(f)), "quote_in_field")
+              .when(F.size("fields") != len(REPORT_COLUMNS), "field_count")
+              .when(~typed, "bad_value"))
+    return rows.select("file", "line_no", "line", "values", reason.alias("reason"))
+
+
+def report_table(judged: DataFrame) -> DataFrame:
+    """The valid rows of :func:`judged_reports` as typed columns after ``file`` and ``line_no``; of equal
+    lines the first by file and line."""
+    first = judged.where("reason is null").groupBy("line").agg(
+        F.min(F.struct("file", "line_no", "values")).alias("r")).select("r.*")
+    readers = {"Dates": calendar_time, "X": lambda c: c.cast("double"), "Y": lambda c: c.cast("double"),
+               "Id": lambda c: c.cast("long")}
+    fields = [(name, F.get("values", F.lit(i))) for i, name in enumerate(REPORT_COLUMNS)]
+    return first.select("file", "line_no", *[readers.get(name, lambda c: c)(c).alias(name) for name, c in fields])

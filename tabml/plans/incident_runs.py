@@ -233,3 +233,8 @@ def job_incident_score(spark: SparkSession, data_dir: str) -> DataFrame:
 def job_incident_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each year's categories can be predicted from the years before."""
     return incidents.job_incident_backtest(spark, _lines(spark, data_dir))
+
+
+def job_incident_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every valid report of the raw export once, typed, its texts as written."""
+    return incidents.job_incident_table(spark, _lines(spark, data_dir), fresh_folder(spark, "incident-table"))

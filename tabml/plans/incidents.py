@@ -22,7 +22,7 @@ from tabml.operators.models import (
 from tabml.operators.reports import forest_description, metric_line, parameter_lines
 from tabml.operators.sampling import train_test_split
 from tabml.plans.common import as_lines, out_path
-from tabml.sources.sinks import cut_lineage, sink_parquet, sink_single_csv, sink_text_report
+from tabml.sources.sinks import cut_lineage, sink_parquet, sink_single_csv, sink_table, sink_text_report
 
 KEYS = ("file", "line_no")
 
@@ -225,3 +225,21 @@ def job_incident_backtest(spark: SparkSession, data, num_trees: int = 10, max_de
         rows.append((year, sum(n for y, n in sizes.items() if y < year), sizes[year], *hits))
     return spark.createDataFrame(
         rows, "year int, trainReports long, testReports long, accuracy double, baselineAccuracy double")
+
+
+def job_incident_table(spark: SparkSession, data, output: str | None = None) -> DataFrame:
+    """The raw incident export as a typed table, each report once: ``file, line_no`` and the ten columns.
+
+    With ``output``, ``reports`` gets the table as Parquet, partitioned by the year of ``Dates``, and
+    ``quarantine`` the file, line and reason of every rejected line.  A rerun replaces both.
+    """
+    judged = records.judged_reports(as_lines(spark, data))
+    if not output:
+        return records.report_table(judged)
+    judged = cut_lineage(judged)
+    reports = records.report_table(judged)
+    whole = {"partitionOverwriteMode": "static"}
+    (reports.withColumn("year", F.year("Dates")).hint("rebalance", "year").write.mode("overwrite").options(**whole)
+     .partitionBy("year").parquet(out_path(output, "reports")))
+    sink_table(judged.where("reason is not null").select("file", "line_no", "reason"), out_path(output, "quarantine"))
+    return spark.read.schema(reports.schema).parquet(out_path(output, "reports")).select(*reports.columns)

@@ -326,12 +326,17 @@ def job_pair_similarity(spark: SparkSession, d: str) -> DataFrame:
     return _similar(spark, d).select("itemID_1", "itemID_2", "isDuplicate", *MEASURES)
 
 
-def job_pair_rank(spark: SparkSession, d: str) -> DataFrame:
-    """The candidate pairs to be scored, the likeliest duplicates first."""
+def _ranking_tables(spark: SparkSession, d: str) -> tuple[DataFrame, DataFrame]:
+    """The labeled pairs and those to be scored, both with their similarity measures."""
     scoring = jobs.job_pair_similarity(
         _t(spark, d, "ad_pairs_test"), jobs.job_item_table(spark, _t(spark, d, "ad_item_lines")),
         _t(spark, d, "ad_categories"), _t(spark, d, "ad_locations"), key_columns=["id", "itemID_1", "itemID_2"])
-    return jobs.job_pair_rank(spark, _similar(spark, d), scoring, output=fresh_folder(spark, "pair-rank"))
+    return _similar(spark, d), scoring
+
+
+def job_pair_rank(spark: SparkSession, d: str) -> DataFrame:
+    """The candidate pairs to be scored, the likeliest duplicates first."""
+    return jobs.job_pair_rank(spark, *_ranking_tables(spark, d), output=fresh_folder(spark, "pair-rank"))
 
 
 def job_candidate_pairs(spark: SparkSession, d: str) -> DataFrame:
@@ -350,3 +355,13 @@ def job_pair_coverage(spark: SparkSession, d: str) -> DataFrame:
     """Whether each candidate pair can be scored, and if not, the first reason why."""
     return jobs.job_pair_coverage(spark, _t(spark, d, "ad_item_lines"), _t(spark, d, "ad_pairs_test"),
                                   _t(spark, d, "ad_categories"), _t(spark, d, "ad_locations"))
+
+
+def job_pair_label_conflicts(spark: SparkSession, d: str) -> DataFrame:
+    """Pairs labeled as different although other labels say that they are duplicates."""
+    return P.label_conflicts(_t(spark, d, "ad_pairs"))
+
+
+def pair_ranking_quality(spark: SparkSession, d: str) -> DataFrame:
+    """How well the ranking forest's hard labels and its probabilities order held-out pairs."""
+    return jobs.ranking_quality(spark, *_ranking_tables(spark, d))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -235,6 +235,31 @@ def job_pair_similarity(pairs: DataFrame, info: DataFrame, category: DataFrame,
     return with_similarity(pair_master(pairs, comparable(info), category, location, key_columns))
 
 
+def fit_ranking_forest(master: DataFrame, scoring: DataFrame, train_ratio: float = 0.8, num_trees: int = 10,
+                       max_depth: int = 5, max_bins: int = 100, seed: int = DEFAULT_SEED) -> tuple[ForestRun, DataFrame, Column]:
+    """A forest on the 22 pair features and the five measures of two :func:`job_pair_similarity` tables.
+    Codes and categorical slots come from both tables.  Returns the run, the vectors to be scored, and the
+    probability of being a duplicate as a column of scored rows."""
+    inputs = [c for c in RICH_INPUTS if c not in (*KEYS, "isDuplicate")] + MEASURES
+    master, scoring = narrow(master, [*KEYS, "isDuplicate", *inputs]), narrow(scoring, ["id", *inputs])
+    codes = rich_vocabulary([master, scoring])
+    vectors = rich_pair_vectors(scoring, codes, keep=("id",), label=None, measures=MEASURES)
+    run = fit_forest(rich_pair_vectors(master, codes, measures=MEASURES), KEYS, train_ratio, num_trees, max_depth,
+                     max_bins, seed, "areaUnderROC", index_on=vectors)
+    labels = list(run.label_model.labels)
+    return run, vectors, vector_to_array("probability")[labels.index("1")] if "1" in labels else F.lit(0.0)
+
+
+def ranking_quality(spark: SparkSession, master: DataFrame, scoring: DataFrame, **forest) -> DataFrame:
+    """``score, areaUnderROC, areaUnderPR`` on the held-out pairs of :func:`fit_ranking_forest`, once with the
+    predicted label as the score and once with the probability of being a duplicate."""
+    run, _, chance = fit_ranking_forest(master, scoring, **forest)
+    held_out = cut_lineage(run.test.select(F.col("label").cast("double").alias("label"), chance.alias("probability"),
+                                           F.col("predictedLabel").cast("double").alias("prediction")))
+    rows = [(score, area_under_roc(held_out, score), area_under_pr(held_out, score)) for score in ("prediction", "probability")]
+    return spark.createDataFrame(rows, "score string, areaUnderROC double, areaUnderPR double")
+
+
 def job_pair_rank(spark: SparkSession, master: DataFrame, scoring: DataFrame, output: str | None = None,
                   train_ratio: float = 0.8, num_trees: int = 10, max_depth: int = 5, max_bins: int = 100,
                   seed: int = DEFAULT_SEED) -> DataFrame:
@@ -245,14 +270,7 @@ def job_pair_rank(spark: SparkSession, master: DataFrame, scoring: DataFrame, ou
     gapless, equal probabilities in order of id.  With ``output``, ``ranking`` gets one CSV of id and
     probability, and ``HoldoutAreas`` the areas under both curves on held-out pairs.
     """
-    inputs = [c for c in RICH_INPUTS if c not in (*KEYS, "isDuplicate")] + MEASURES
-    master, scoring = narrow(master, [*KEYS, "isDuplicate", *inputs]), narrow(scoring, ["id", *inputs])
-    codes = rich_vocabulary([master, scoring])
-    vectors = rich_pair_vectors(scoring, codes, keep=("id",), label=None, measures=MEASURES)
-    run = fit_forest(rich_pair_vectors(master, codes, measures=MEASURES), KEYS, train_ratio, num_trees, max_depth,
-                     max_bins, seed, "areaUnderROC", index_on=vectors)
-    labels = list(run.label_model.labels)
-    chance = vector_to_array("probability")[labels.index("1")] if "1" in labels else F.lit(0.0)
+    run, vectors, chance = fit_ranking_forest(master, scoring, train_ratio, num_trees, max_depth, max_bins, seed)
     scored = score_rows(run, vectors).select("id", chance.alias("probability"))
     ranked = global_rank(scored, [F.desc("probability"), F.asc("id")])
     held_out = run.test.select(chance.alias("score"), F.col("label").cast("double").alias("label"))
