@@ -24,7 +24,7 @@ from tabml.operators.metrics import area_under_roc as area_roc
 from tabml.operators.features import vector_indexer
 from tabml.operators.graph import linked_groups
 from tabml.operators.models import DEFAULT_SEED, fit_forest, forest_grid
-from tabml.operators.profile import category_histogram, label_balance, match_shares
+from tabml.operators.profile import category_histogram, column_drift, label_balance, match_shares
 from tabml.operators.reports import parameter_table
 from tabml.operators.similarity import MEASURES, similar_titles
 from tabml.plans import pairs as jobs
@@ -365,3 +365,15 @@ def job_pair_label_conflicts(spark: SparkSession, d: str) -> DataFrame:
 def pair_ranking_quality(spark: SparkSession, d: str) -> DataFrame:
     """How well the ranking forest's hard labels and its probabilities order held-out pairs."""
     return jobs.ranking_quality(spark, *_ranking_tables(spark, d))
+
+
+def job_pair_drift(spark: SparkSession, d: str) -> DataFrame:
+    """How far the pairs to be scored differ from the labeled ones, column by column."""
+    codes, amounts = ([f"{c}_{side}" for c in names for side in (1, 2)] for names in (
+        ("categoryID", "locationID", "regionID", "parentCategoryID"), ("price", "lat", "lon")))
+    return column_drift(_master(spark, d), _scoring(spark, d), codes, amounts)
+
+
+def job_pair_unseen_ads(spark: SparkSession, d: str) -> DataFrame:
+    """How the duplicate forest does on pairs with ads that it never saw."""
+    return jobs.job_pair_unseen_ads(spark, _master(spark, d), output=fresh_folder(spark, "unseen-ads"))

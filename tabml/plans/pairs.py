@@ -14,12 +14,14 @@ from tabml.operators.models import (
     DEFAULT_SEED,
     ForestRun,
     cross_validate_forest,
+    encode_for_forest,
     fit_forest,
+    forest_estimator,
     score_rows,
 )
 from tabml.operators.pairs import CATEGORICAL, ITEM_COLUMNS, pair_coverage, pair_master
 from tabml.operators.reports import forest_description, metric_line, parameter_lines
-from tabml.operators.sampling import global_rank
+from tabml.operators.sampling import global_rank, hash_unit
 from tabml.operators.similarity import MEASURES, comparable, with_similarity
 from tabml.plans.cleaning import job_clean_item_csv
 from tabml.plans.common import as_lines, out_path
@@ -280,3 +282,34 @@ def job_pair_rank(spark: SparkSession, master: DataFrame, scoring: DataFrame, ou
         sink_text_report(spark, areas, out_path(output, "HoldoutAreas"))
         sink_single_csv(ranked.select("id", "probability"), out_path(output, "ranking"), order_by=[F.desc("probability"), "id"])
     return ranked
+
+
+def job_pair_unseen_ads(spark: SparkSession, master: DataFrame, output: str | None = None, known_ratio: float = 0.8,
+                        num_trees: int = 10, max_depth: int = 5, max_bins: int = 100, seed: int = DEFAULT_SEED) -> DataFrame:
+    """A forest tested on ads it never saw: ``itemID_1, itemID_2, label, new_1, new_2, probability`` per pair.
+
+    A share ``known_ratio`` of all ads, whichever side they are on, is known; the forest learns from
+    pairs of two known ads.  The others get their ``probability`` of being duplicates.  Codes and
+    slots cover all rows, labels only those learned from.  With ``output``, ``UnseenAdAreas`` gets the
+    areas under both curves, apart for pairs with one and with two new ads.
+    """
+    new = {f"new_{side}": hash_unit([f"itemID_{side}"], seed) >= known_ratio for side in (1, 2)}
+    rows = cut_lineage(rich_pair_vectors(narrow(master, RICH_INPUTS)).withColumns(new))
+    encoded, labels, slots = encode_for_forest(rows.where("not new_1 and not new_2"), index_on=rows, keys=KEYS)
+    names = list(labels.labels)
+    if len(names) > 1:
+        forest = forest_estimator(num_trees, max_depth, max_bins, seed).fit(encoded)
+        rows, chance = forest.transform(slots.transform(rows)), vector_to_array("probability")[names.index("1")]
+    else:  # nothing to tell apart
+        chance = F.lit(float(names == ["1"]))
+    scored = rows.select(*KEYS, F.col("label").cast("int").alias("label"), "new_1", "new_2",
+                         F.when(F.col("new_1") | F.col("new_2"), chance).alias("probability"))
+    if output:
+        scored, areas = cut_lineage(scored), []
+        for count in (1, 2):
+            tested = scored.where(F.col("new_1").cast("int") + F.col("new_2").cast("int") == count)
+            if tested.select("label").distinct().count() == 2:
+                areas += [f"new ads: {count}", metric_line("areaUnderROC", area_under_roc(tested, "probability")),
+                          metric_line("areaUnderPR", area_under_pr(tested, "probability"))]
+        sink_text_report(spark, areas, out_path(output, "UnseenAdAreas"))
+    return scored
