@@ -377,3 +377,8 @@ def job_pair_drift(spark: SparkSession, d: str) -> DataFrame:
 def job_pair_unseen_ads(spark: SparkSession, d: str) -> DataFrame:
     """How the duplicate forest does on pairs with ads that it never saw."""
     return jobs.job_pair_unseen_ads(spark, _master(spark, d), output=fresh_folder(spark, "unseen-ads"))
+
+
+def job_pair_feature_value(spark: SparkSession, d: str) -> DataFrame:
+    """How much the ranking forest relies on each of its features."""
+    return jobs.job_pair_feature_value(spark, *_ranking_tables(spark, d))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.ml.functions import vector_to_array
+import random
+
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -19,7 +21,7 @@ from tabml.operators.models import (
     forest_estimator,
     score_rows,
 )
-from tabml.operators.pairs import CATEGORICAL, ITEM_COLUMNS, pair_coverage, pair_master
+from tabml.operators.pairs import CATEGORICAL, FLAGS, ITEM_COLUMNS, NUMERIC_SLOTS, pair_coverage, pair_master
 from tabml.operators.reports import forest_description, metric_line, parameter_lines
 from tabml.operators.sampling import global_rank, hash_unit
 from tabml.operators.similarity import MEASURES, comparable, with_similarity
@@ -262,6 +264,37 @@ def ranking_quality(spark: SparkSession, master: DataFrame, scoring: DataFrame,
     return spark.createDataFrame(rows, "score string, areaUnderROC double, areaUnderPR double")
 
 
+def job_pair_feature_value(spark: SparkSession, master: DataFrame, scoring: DataFrame, seed: int = DEFAULT_SEED,
+                           **forest) -> DataFrame:
+    """How much the ranking forest relies on each feature: ``feature, areaUnderROC, shuffledAreaUnderROC, loss``.
+
+    The held-out pairs are put in one random order.  For each feature alone, every pair then takes the
+    value of the pair a random number of places further on, and all are scored again without
+    refitting.  A feature that no tree uses loses nothing and isn't tried.
+    """
+    run, _, chance = fit_ranking_forest(master, scoring, seed=seed, **forest)
+    rows = run.test.select(*KEYS, F.col("label").cast("double").alias("label"), vector_to_array("indexedFeatures").alias("values"))
+    order = [F.xxhash64(F.lit(seed), *KEYS), *map(F.col, (*KEYS, "label", "values"))]
+    ranked = cut_lineage(global_rank(rows, order, "place").select("place", "label", "values"))
+    n = ranked.count()
+
+    def area(df: DataFrame) -> float:
+        scored = run.forest.transform(df.withColumn("indexedFeatures", array_to_vector("values")))
+        return area_under_roc(scored.select("label", chance.alias("score")))
+
+    def moved(slot: int) -> DataFrame:
+        places = random.Random(f"{seed}:{slot}").randrange(1, max(2, n))
+        other = ranked.select((F.pmod(F.col("place") - 1 + places, F.lit(n)) + 1).alias("place"), F.col("values")[slot].alias("other"))
+        return ranked.join(other, "place").withColumn("values", F.transform(
+            "values", lambda value, i: F.when(i == slot, F.col("other")).otherwise(value)))
+
+    whole, used = area(ranked), run.forest.featureImportances.toArray() > 0
+    names = [*CATEGORICAL, *FLAGS, *NUMERIC_SLOTS, *MEASURES]
+    areas = [area(moved(slot)) if used[slot] else whole for slot in range(len(names))]
+    return spark.createDataFrame([(name, whole, a, whole - a) for name, a in zip(names, areas, strict=True)],
+                                 "feature string, areaUnderROC double, shuffledAreaUnderROC double, loss double")
+
+
 def job_pair_rank(spark: SparkSession, master: DataFrame, scoring: DataFrame, output: str | None = None,
                   train_ratio: float = 0.8, num_trees: int = 10, max_depth: int = 5, max_bins: int = 100,
                   seed: int = DEFAULT_SEED) -> DataFrame:
