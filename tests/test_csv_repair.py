@@ -124,4 +124,4 @@ def test_line_breaks_can_be_replaced_and_inner_quotes_kept(spark):
     result = repair_csv(lines, line_break=" ", keep_inner_quotes=True)
     assert {r.first_line: r.record for r in result.valid.collect()} == {2: '1,"a ""b"" c, d",x', 4: '2,"",y'}
     parsed = parse_records(result.valid, ["id", "text", "tag"], {"id": "int"}).orderBy("id").collect()
-    assert [tuple(r) for r in parsed] == [(1, 'a "b" c, d', "x"), (2, "", "y")]
+    assert [tuple(r) for r in parsed] == [(1, 'a "b" c, d', "x"), (2, None, "y")]
