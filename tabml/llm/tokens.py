@@ -25,8 +25,9 @@ SPACE = "▁"  # how the model writes a space
 INTS = ArrayType(IntegerType())
 ENCODED = StructType([StructField("ids", INTS), StructField("starts", INTS), StructField("ends", INTS)])
 DECODED = StructType([StructField("text", StringType())])
-# Words a Python worker remembers; beyond that it forgets them all and starts afresh.
-REMEMBERED_WORDS = 1_000_000
+# Words a Python worker remembers, about 20 MB; beyond that it forgets them all and starts afresh.
+# Most words beyond these are rare ones that do not come back.
+REMEMBERED_WORDS = 100_000
 
 
 class CharacterMap:

@@ -126,7 +126,7 @@ class NearestExamples:
         self.ids = [i for i, _, _ in examples]
         self.labels = np.array([y for _, y, _ in examples], np.float64)
         self.index = BlockMaxIndex([self._vector(found) for _, _, found in examples], len(terms))
-        self.remembered: dict[tuple, tuple[float, list[dict]]] = {}
+        self.remembered: dict[bytes, tuple[float, np.ndarray, np.ndarray]] = {}
         self.calibrate([None] * len(examples))
 
     def _vector(self, found: Sequence[int]) -> Vector:
@@ -163,16 +163,18 @@ class NearestExamples:
 
     def __call__(self, text: str | None) -> dict:
         found = sorted(self.reader.read(text))
-        key = tuple(found)
+        key = np.array(found, np.int32).tobytes()
         if key not in self.remembered:
             if len(self.remembered) > REMEMBERED // 5:
                 self.remembered = {}
             near = self.index.nearest(self._vector(found), self.k)
             vote = self._vote(near)
             score = self.without_terms if vote is None else float(np.interp(vote, self.votes, self.rates))
-            self.remembered[key] = score, [
-                {"id": self.ids[i], "similarity": s, "label": int(self.labels[i])} for i, s in near]
-        score, near = self.remembered[key]
+            # packed, since a worker keeps many of them
+            self.remembered[key] = score, np.array([i for i, _ in near], np.int32), np.array([s for _, s in near])
+        score, examples, similarities = self.remembered[key]
+        near = [{"id": self.ids[i], "similarity": s, "label": int(self.labels[i])}
+                for i, s in zip(examples.tolist(), similarities.tolist(), strict=True)]
         return {"score": score, "neighbours": near, "terms": [self.terms[t] for t in dict.fromkeys(found)]}
 
 

@@ -1,6 +1,8 @@
 from __future__ import annotations
 
 import os
+import sys
+from itertools import chain
 
 import pytest
 import sentencepiece as sp
@@ -50,3 +52,11 @@ def test_odd_rows_round_trip(spark, model):
     for r in rows:
         assert r["decoded"]["text"] == (r["text"] or "").replace("▁", " ")
     assert encode(empty(spark), model).count() == 0
+
+
+def test_words_that_do_not_come_back_take_little_room(model):
+    encoder = Encoder(model)
+    for start in range(0, 300_000, 10_000):
+        encoder([" ".join(f"x{i}" for i in range(start, start + 10_000))])  # made-up words, all different
+    held = sum(map(sys.getsizeof, chain(encoder.known, encoder.known.values())))
+    assert held + sys.getsizeof(encoder.known) < 32 << 20
