@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from tabml.plans import incidents, pairs
+from tabml.sources import sinks
 from tabml.sources.tables import read_table
 
 
@@ -34,3 +35,17 @@ def test_pair_table_takes_little_room(spark, scratch):
     assert back.exceptAll(master).isEmpty()
     written = spark.read.format("binaryFile").load(f"{scratch}/pairs").agg(F.sum("length")).first()[0]
     assert written < 400 * 4 * 2000 / 10
+
+
+def test_one_ordered_file_is_not_sorted_by_one_task(spark, scratch):
+    rows = spark.range(5000).select((F.col("id") * 7919 % 5000).alias("id"), F.lit("a").alias("text")).repartition(6)
+    assert "Sort" not in sinks._one_partition(rows, ["id"])._jdf.queryExecution().toString()
+    sinks.sink_single_csv(rows, f"{scratch}/one", order_by=[F.desc("id")])
+    written = spark.read.text(f"{scratch}/one")
+    assert len(written.inputFiles()) == 1
+    assert [r.value for r in written.collect()] == ["id,text", *[f"{i},a" for i in reversed(range(5000))]]
+
+
+def test_an_ordered_file_without_rows_has_its_header(spark, scratch):
+    sinks.sink_tsv(spark.range(0).select("id", F.lit("a").alias("text")), f"{scratch}/none", order_by=["id"])
+    assert [r.value for r in spark.read.text(f"{scratch}/none").collect()] == ["id\ttext"]
