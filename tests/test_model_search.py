@@ -7,6 +7,7 @@ import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
+from tabml.operators import models
 from tabml.operators.metrics import evaluate
 from tabml.operators.models import (
     DecodedEvaluator,
@@ -98,3 +99,14 @@ def test_forest_does_not_depend_on_the_shuffle_setting(spark, sf001):
 def test_partitions_follow_the_row_count():
     layout = Layout(least_rows=10, most_rows=100, spread=4)
     assert [layout.partitions(n) for n in (0, 10, 11, 400, 401, 4000)] == [1, 1, 2, 4, 5, 40]
+
+
+def test_folds_of_a_forest_search_read_saved_codes(spark, monkeypatch):
+    searched, fit = [], models.CrossValidator.fit
+    monkeypatch.setattr(models.CrossValidator, "fit", lambda self, rows: searched.append(rows) or fit(self, rows))
+    data = spark.range(400).select("id", F.when(F.col("id") % 3 == 0, "a").otherwise("b").alias("label"), array_to_vector(
+        F.array((F.col("id") % 3).cast("double"), F.col("id").cast("double"))).alias("features"))
+    run = cross_validate_forest(data, ["id"], num_folds=2, metric="precision")
+    assert run.test_metric > 0.9
+    plan = searched[0]._jdf.queryExecution().toString()
+    assert "md5" not in plan and "UDF" not in plan
