@@ -11,8 +11,10 @@ from collections.abc import Generator, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark import RDD, StorageLevel
 from pyspark.ml.classification import MultilayerPerceptronClassifier
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +22,10 @@ from pyspark.sql import functions as F
 CORRECTIONS = 10        # steps that L-BFGS remembers
 SEARCH_STEPS = 10       # tries to bracket a step, and again to narrow it down
 DECREASE, CURVATURE = 1e-4, 0.9
+# Rows multiplied at once.  Each product adds to the gradients of all perceptrons, which takes as
+# long for few rows as for many.
+MATRIX_ROWS = 4096
+MATRIX = "groups binary, labels binary, features binary, kind string"
 
 
 @dataclass(frozen=True)
@@ -30,20 +36,31 @@ class Task:
     groups: frozenset[int]
 
 
-def _blocks(rows: Iterable, block_rows: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """``(group, labels, features)`` of up to ``block_rows`` rows of one group each."""
-    waiting: dict[int, list] = {}
-    for group, label, features in rows:
-        block = waiting.setdefault(group, [])
-        block.append((label, features.toArray().astype(np.float32)))
-        if len(block) == block_rows:
-            yield _stack(group, waiting.pop(group))
-    for group, block in waiting.items():
-        yield _stack(group, block)
+def _smallest(values: np.ndarray) -> np.ndarray:
+    """``values`` in one byte each if that loses nothing, as for pixels."""
+    with np.errstate(invalid="ignore"):
+        short = values.astype(np.uint8)
+    return short if np.array_equal(short, values) else values
 
 
-def _stack(group: int, block: list) -> tuple[int, np.ndarray, np.ndarray]:
-    return group, np.array([label for label, _ in block], dtype=np.int64), np.stack([x for _, x in block])
+def _pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows of ``group, label, features`` as matrices of up to ``MATRIX_ROWS`` rows, see ``MATRIX``."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, MATRIX_ROWS):
+            groups, labels, features = batch.slice(at, MATRIX_ROWS).columns
+            values = _smallest(features.flatten().to_numpy())
+            yield pa.RecordBatch.from_pydict({
+                "groups": [groups.to_numpy().tobytes()],
+                "labels": [labels.to_numpy().tobytes()],
+                "features": [values.tobytes()], "kind": [values.dtype.str]})
+
+
+def _matrices(part: Iterable) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """``groups, labels, features`` of every packed matrix."""
+    for groups, labels, features, kind in part:
+        labels = np.frombuffer(labels, np.int32)
+        yield (np.frombuffer(groups, np.int32), labels,
+               np.frombuffer(features, kind).reshape(len(labels), -1).astype(np.float32, copy=False))
 
 
 def _parts(layers: Sequence[int], weights: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -57,23 +74,27 @@ def _parts(layers: Sequence[int], weights: np.ndarray) -> list[tuple[np.ndarray,
 
 
 def losses_and_gradients(layers: Sequence[Sequence[int]], weights: Sequence[np.ndarray], labels: np.ndarray,
-                         features: np.ndarray) -> list[tuple[float, np.ndarray]]:
+                         features: np.ndarray, learns: Sequence[np.ndarray] | None = None) -> list[tuple[float, np.ndarray]]:
     """Summed cross-entropy of each perceptron (sigmoid layers, softmax on top) and its gradient.  The
-    first layers of all perceptrons are multiplied as one matrix, which takes most of the time."""
+    first layers of all perceptrons are multiplied as one matrix, which takes most of the time.
+    ``learns`` tells, for each perceptron, which rows count; without it all do."""
     parts = [_parts(*one) for one in zip(layers, weights)]
     sides = np.cumsum([p[0][0].shape[1] for p in parts])[:-1]
     first = np.split(features @ np.hstack([p[0][0] for p in parts]), sides, axis=1)
     own, found, deltas = (np.arange(len(labels)), labels), [], []
-    for z, part, start in zip(first, parts, weights):
+    for k, (z, part, start) in enumerate(zip(first, parts, weights)):
         z, values = z + part[0][1], []
         for matrix, offsets in part[1:]:
             values.append(0.5 + 0.5 * np.tanh(0.5 * z))
             z = values[-1] @ matrix + offsets
         z -= z.max(axis=1, keepdims=True)
         total = np.log(np.exp(z).sum(axis=1, keepdims=True))
-        loss = float((total[:, 0] - z[own]).sum(dtype=np.float64))
+        lost = total[:, 0] - z[own]
         delta = np.exp(z - total)
         delta[own] -= 1
+        if learns is not None:
+            lost, delta[~learns[k]] = lost[learns[k]], 0
+        loss = float(lost.sum(dtype=np.float64))
         gradient = np.empty_like(start)
         slots = _parts([len(part[0][0]), *(len(offsets) for _, offsets in part)], gradient)
         for value, (matrix, _), (slope, shift) in zip(reversed(values), reversed(part), reversed(slots)):
@@ -167,15 +188,16 @@ def _pass(blocks: RDD, points: dict[int, np.ndarray], tasks: Sequence[Task]) ->
 
     def add_up(part: Iterable) -> Iterator[dict[int, tuple[int, float, np.ndarray]]]:
         sums: dict[int, tuple[int, float, np.ndarray]] = {}
-        for group, labels, features in part:
-            learners = [k for k, (_, groups) in shapes.items() if group in groups]
-            if learners:
-                results = losses_and_gradients([shapes[k][0] for k in learners], [sent.value[k] for k in learners],
-                                               labels, features)
-                for k, (loss, gradient) in zip(learners, results):
+        for groups, labels, features in _matrices(part):
+            learns = {k: np.isin(groups, list(own)) for k, (_, own) in shapes.items()}
+            learns = {k: rows for k, rows in learns.items() if rows.any()}
+            if learns:
+                results = losses_and_gradients([shapes[k][0] for k in learns], [sent.value[k] for k in learns],
+                                               labels, features, list(learns.values()))
+                for (k, rows), (loss, gradient) in zip(learns.items(), results):
                     n, total, whole = sums.get(k) or (0, 0.0, np.zeros(len(gradient)))
                     whole += gradient
-                    sums[k] = n + len(labels), total + loss, whole
+                    sums[k] = n + int(rows.sum()), total + loss, whole
         yield {k: (n, total, whole.astype(np.float32)) for k, (n, total, whole) in sums.items()}
 
     def merge(a: dict, b: dict) -> dict:
@@ -208,11 +230,9 @@ def fit_together(data: DataFrame, tasks: Sequence[Task], group: str, parallelism
     """The fitted model of every task, in order, ``parallelism`` of them in the same passes.  ``data`` has
     ``label``, ``features`` and the number ``group``."""
     spark = data.sparkSession
-    block_rows = max(t.estimator.getBlockSize() for t in tasks)
-    blocks = data.select(F.col(group).cast("int"), F.col("label").cast("double"), "features").rdd.mapPartitions(
-        lambda rows: _blocks(rows, block_rows)).persist(StorageLevel.MEMORY_AND_DISK)
-    # one sum per core and pass, however large the table is
-    shares = blocks.coalesce(spark.sparkContext.defaultParallelism)
+    # one share per core, kept where it is read and summed up in one piece, however large the table is
+    shares = data.select(F.col(group).cast("int"), F.col("label").cast("int"), vector_to_array("features", "float32")).coalesce(
+        spark.sparkContext.defaultParallelism).mapInArrow(_pack, MATRIX).rdd.persist(StorageLevel.MEMORY_AND_DISK)
 
     def model(estimator: MultilayerPerceptronClassifier, weights: np.ndarray | None = None):
         # without iterations, fitting returns the start: the seeded one or the given weights
@@ -223,10 +243,13 @@ def fit_together(data: DataFrame, tasks: Sequence[Task], group: str, parallelism
         one = spark.createDataFrame([(float(classes - 1), Vectors.sparse(width, {}))], ["label", "features"])
         return estimator.fit(one, settings)
 
-    models = []
+    models, seeded = [], {}
     for at in range(0, len(tasks), parallelism):
         turn = tasks[at:at + parallelism]
-        starts = [model(t.estimator).weights.toArray() for t in turn]
+        for estimator in (t.estimator for t in turn):
+            if estimator not in seeded:
+                seeded[estimator] = model(estimator).weights.toArray()
+        starts = [seeded[t.estimator] for t in turn]
         models += [model(t.estimator, best) for t, best in zip(turn, _search(shares, turn, starts))]
-    blocks.unpersist()
+    shares.unpersist()
     return models

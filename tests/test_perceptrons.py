@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.classification import MultilayerPerceptronClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from tabml.operators.models import tune_mlp
-from tabml.operators.perceptrons import Task, fit_together, losses_and_gradients
+from tabml.operators.perceptrons import Task, _matrices, _pack, fit_together, losses_and_gradients
 
 
 @pytest.fixture(scope="module")
@@ -34,6 +35,26 @@ def test_gradients_are_the_slopes_of_the_loss():
             assert gradient[i] == pytest.approx(slope, abs=1e-3)
 
 
+def test_rows_that_do_not_count_change_nothing():
+    draw, layers = np.random.default_rng(4), [[4, 5, 3], [4, 2, 3]]
+    features, labels, learns = draw.normal(size=(9, 4)), draw.integers(0, 3, 9), [np.arange(9) % 3 != k for k in (0, 1)]
+    weights = [draw.normal(size=sum((a + 1) * b for a, b in zip(n, n[1:]))) for n in layers]
+    for k, (loss, gradient) in enumerate(losses_and_gradients(layers, weights, labels, features, learns)):
+        alone = losses_and_gradients(layers[k:k + 1], weights[k:k + 1], labels[learns[k]], features[learns[k]])[0]
+        assert loss == pytest.approx(alone[0]) and gradient == pytest.approx(alone[1])
+
+
+@pytest.mark.parametrize("step, size", [(1.0, 1), (0.5, 4), (-1.0, 4)])
+def test_rows_of_all_groups_share_a_matrix(step, size):
+    values = np.arange(200, dtype=np.float32).reshape(100, 2) * step
+    rows = pa.RecordBatch.from_arrays([pa.array(np.arange(100) % 10, pa.int32()), pa.array(np.arange(100) % 3, pa.int32()),
+                                       pa.array(values.tolist(), pa.list_(pa.float32()))], ["group", "label", "features"])
+    packed = [tuple(row.values()) for batch in _pack([rows]) for row in batch.to_pylist()]
+    assert [len(row[2]) for row in packed] == [200 * size]
+    groups, labels, features = next(_matrices(packed))
+    assert (groups == np.arange(100) % 10).all() and (labels == np.arange(100) % 3).all() and (features == values).all()
+
+
 def test_each_learns_from_its_own_groups_as_if_alone(rows):
     one = MultilayerPerceptronClassifier(layers=[2, 6, 3], maxIter=40, blockSize=64, seed=5)
     parts = [frozenset((0, 1)), frozenset((1, 2)), frozenset((0, 1, 2))]
