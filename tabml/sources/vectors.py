@@ -6,22 +6,26 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabml.functions.text import field_count_trimmed
+from tabml.functions.text import count_char
 
 
-def _trimmed_fields(line: Column) -> Column:
-    return F.split(F.regexp_replace(line, r",+\z", ""), ",", -1)
+def _trimmed(line: Column) -> Column:
+    return F.rtrim(line, F.lit(","))
 
 
-def _numbers(fields: Column, start: int, length: int) -> Column:
+def _numbers(line: Column, start: int, length: int) -> Column:
+    fields = F.split(_trimmed(line), ",", -1)
     # ANSI casts fail the job on a field that is not a number.
     return F.transform(F.slice(fields, start, length), lambda x: x.cast("double"))
 
 
 def filter_field_count(lines: DataFrame, width: int, line_col: str = "line") -> DataFrame:
     """Keep lines with exactly ``width`` comma-separated fields, trailing empty fields
-    not counted.  Other widths are dropped silently."""
-    return lines.where(field_count_trimmed(F.col(line_col)) == width)
+    not counted.  Other widths are dropped silently.
+
+    Commas are counted: cutting a line into hundreds of fields takes longer, and is left to
+    whoever needs the fields."""
+    return lines.where(count_char(_trimmed(F.col(line_col)), ",") == width - 1)
 
 
 def scan_labeled_vectors(lines: DataFrame, width: int = 785, header_prefix: str = "label",
@@ -33,11 +37,10 @@ def scan_labeled_vectors(lines: DataFrame, width: int = 785, header_prefix: str
     the rest are the unscaled features.
     """
     kept = filter_field_count(lines.where(~F.col("line").startswith(header_prefix)), width)
-    fields = _trimmed_fields(F.col("line"))
     return kept.select(
         *keep,
-        fields.getItem(0).cast("double").alias("label"),
-        array_to_vector(_numbers(fields, 2, width - 1)).alias("features"),
+        F.substring_index("line", ",", 1).cast("double").alias("label"),
+        array_to_vector(_numbers(F.col("line"), 2, width - 1)).alias("features"),
     )
 
 
@@ -48,5 +51,5 @@ def scan_unlabeled_vectors(lines: DataFrame, width: int = 784, header_prefix: st
     return kept.select(
         *keep,
         F.lit(0).alias("label"),
-        array_to_vector(_numbers(_trimmed_fields(F.col("line")), 1, width)).alias("features"),
+        array_to_vector(_numbers(F.col("line"), 1, width)).alias("features"),
     )
