@@ -46,9 +46,13 @@ def job_pixel_mlp(spark: SparkSession, data, train_ratio: float = 0.7, layers: s
 
 
 def submission(run: MlpRun, vectors: DataFrame) -> DataFrame:
-    """``ImageId, Label``: consecutive ids in file and line order, predicted class."""
-    ided = assign_row_ids(vectors, id_col="ImageId")
-    return run.model.transform(ided).select("ImageId", F.col("prediction").alias("Label"))
+    """``ImageId, Label``: consecutive ids in file and line order, predicted class.
+
+    Rows are numbered after they are scored, when a row is a few bytes instead of a whole image:
+    the lines of one file are scored by many tasks, and no image is shuffled.
+    """
+    scored = run.model.transform(vectors).select(*KEYS, F.col("prediction").alias("Label"))
+    return assign_row_ids(scored, id_col="ImageId").select("ImageId", "Label")
 
 
 def _tuned(spark: SparkSession, data, predict, output, train_ratio, hidden_layer_opts,
