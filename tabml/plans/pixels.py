@@ -19,7 +19,7 @@ from tabml.operators.models import (
 from tabml.operators.reports import mlp_details
 from tabml.operators.sampling import assign_row_ids
 from tabml.plans.common import as_lines, out_path
-from tabml.sources.sinks import sink_text_report, sink_tsv
+from tabml.sources.sinks import cut_lineage, sink_text_report, sink_tsv
 from tabml.sources.vectors import scan_labeled_vectors, scan_unlabeled_vectors
 
 KEYS = ("file", "line_no")
@@ -69,6 +69,7 @@ def _tuned(spark: SparkSession, data, predict, output, train_ratio, hidden_layer
         sink_text_report(spark, [f"TestPrecision : {run.accuracy}"], out_path(output, "TestPrecision"))
         sink_tsv(run.test.select("prediction", "label"), out_path(output, "TestPredictions"))
         if sub is not None:
+            sub = cut_lineage(sub)  # scored once for the file and the caller
             sink_tsv(sub, out_path(output, "Predictions"), order_by=["ImageId"])
     return run, sub
 

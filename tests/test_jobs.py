@@ -130,6 +130,7 @@ def test_pixel_tvs_writes_reports_and_submission(spark, sf001, scratch):
                      "Prediction Col", "Tolerance", "Seed"]
     ids = sorted(r.ImageId for r in sub.collect())
     assert ids == list(range(len(ids)))
+    assert "UDF" not in sub._jdf.queryExecution().executedPlan().toString()  # images are not scored again
     with open(glob.glob(scratch + "/Predictions/part-*")[0]) as fh:
         assert fh.readline().strip() == "ImageId\tLabel"
 
