@@ -123,12 +123,11 @@ def pixel_class_accuracy(spark: SparkSession, d: str) -> DataFrame:
     """Per class, holdout rows, recall and precision of the tuned perceptron:
     ``label, n, predicted, correct, recall, precision`` (precision 0 when the
     class is never predicted)."""
-    run, _ = _tvs(spark, d, None)
-    test = run.test.select("label", "prediction")
-    actual = test.groupBy("label").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum(F.when(F.col("label") == F.col("prediction"), 1).otherwise(0)).cast("long").alias("correct"))
-    predicted = test.groupBy(F.col("prediction").alias("label")).agg(F.count(F.lit(1)).alias("predicted"))
+    counts = cut_lineage(pixel_confusion(spark, d))  # read twice, so the holdout is scored before
+    actual = counts.groupBy("label").agg(
+        F.sum("n").alias("n"),
+        F.sum(F.when(F.col("label") == F.col("prediction"), F.col("n")).otherwise(0)).alias("correct"))
+    predicted = counts.groupBy(F.col("prediction").alias("label")).agg(F.sum("n").alias("predicted"))
     out = actual.join(predicted, "label", "left").fillna(0, ["predicted"])
     return out.select(
         "label", "n", "predicted", "correct",

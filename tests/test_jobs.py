@@ -208,7 +208,9 @@ def test_prepare_reads_raw_text_files_like_the_line_table(spark, sf001, scratch)
 def test_class_accuracy_agrees_with_confusion(spark, sf001):
     from tabml.plans import pixel_runs
 
-    per_class = pixel_runs.pixel_class_accuracy(spark, sf001).collect()
+    accuracy = pixel_runs.pixel_class_accuracy(spark, sf001)
+    assert "UDF" not in accuracy._jdf.queryExecution().executedPlan().toString()  # scored once, for both counts
+    per_class = accuracy.collect()
     confusion = pixel_runs.pixel_confusion(spark, sf001).collect()
     for r in per_class:
         row = [c for c in confusion if c.label == r.label]
